@@ -1,0 +1,45 @@
+"""A stored weekly summary that can be corrected piece by piece."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marginbook.period import ReportPeriod
+from marginbook.plans.summaries import weekly
+from marginbook.sinks import KeyedTable
+
+
+class StoredWeeks:
+    """The weekly summary under ``root``, with the pieces that it adds up from.
+
+    Keeping the pieces lets a week be judged against a moved month plan without reading its plan
+    rows again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: ReportPeriod):
+        self.summary = KeyedTable(spark, f"{root}/summary", weekly.WEEK_KEY)
+        self._pieces = KeyedTable(spark, f"{root}/pieces", weekly.PIECE_KEY)
+        self._as_of = period.as_of
+
+    def replace(self, pieces: DataFrame) -> None:
+        """Start over from all pieces."""
+        self._pieces.replace(pieces)
+        self.summary.replace(self._report_rows(weekly.week_totals(self._pieces.read())))
+
+    def correct(self, pieces: DataFrame, touched: DataFrame | None = None) -> None:
+        """Store new totals for some pieces and rewrite the weeks that they bear on.
+
+        Those are a piece's own week and the article's weeks judged against its month. ``touched``
+        lists the keys of the changed pieces, where some of them have no rows any more. Repeating
+        a correction, also one that stopped halfway, gives the same tables.
+        """
+        self._pieces.upsert(pieces, clear=touched)
+        changed = (pieces if touched is None else touched).select(weekly.PIECE_KEY).alias("changed")
+        same_article = F.expr("stored.article <=> changed.article")
+        bears_on = F.expr("stored.week <=> changed.week OR stored.month = changed.month")
+        own_pieces = self._pieces.read().alias("stored").join(changed, same_article, "left_semi")
+        weeks = weekly.week_totals(own_pieces).alias("stored")
+        moved = weeks.join(changed, same_article & bears_on, "left_semi")
+        self.summary.upsert(self._report_rows(moved), clear=touched)
+
+    def _report_rows(self, totals: DataFrame) -> DataFrame:
+        return weekly.report_rows(totals.withColumn("as_of", F.lit(self._as_of)))
