@@ -4,25 +4,62 @@ Both readings drop everything but ASCII digits and separators, so units, spaces
 A blank cell reads as 0. A rest that is no number, or too large, reads as null: it is unreadable.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,4)"
 SPACES = " \N{NO-BREAK SPACE}"
 
+# The characters of a typed number that count.
+_KEPT = "0-9.,"
+
 
 def monthly_reading(text: Column | str) -> Column:
     """A comma is a decimal point and trailing dots are dropped: ``'1 234,5 руб.'`` is 1234.5."""
-    kept = F.regexp_replace(text, "[^0-9.,]+", "")
-    pointed = F.rtrim(F.replace(kept, F.lit(","), F.lit(".")), F.lit("."))
-    # The leading zero turns a null or empty rest into 0 without a second look at the text.
-    return F.concat_ws("", F.lit("0"), pointed).try_cast(AMOUNT)
+    return _monthly_amount(F.regexp_replace(text, f"[^{_KEPT}]+", ""))
 
 
 def weekly_reading(text: Column | str) -> Column:
     """A comma is dropped and every dot stays: ``'12,5'`` is 125, ``'1.5 шт.'`` is unreadable."""
-    kept = F.regexp_replace(text, "[^0-9.]+", "")
-    return F.coalesce(F.nullif(kept, F.lit("")), F.lit("0")).try_cast(AMOUNT)
+    return _weekly_amount(F.regexp_replace(text, f"[^{_KEPT}]+", ""))
+
+
+def with_monthly_readings(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add each measure as the `monthly_reading` of its column ``<measure>_text``."""
+    return _with_readings(rows, measures, _monthly_amount)
+
+
+def with_weekly_readings(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add each measure as the `weekly_reading` of its column ``<measure>_text``."""
+    return _with_readings(rows, measures, _weekly_amount)
+
+
+def _with_readings(
+    rows: DataFrame, measures: Sequence[str], amount: Callable[[Column], Column]
+) -> DataFrame:
+    """Clean all of a row's cells in one pass of the pattern.
+
+    With a pattern for each of a dozen cells, the code that Spark generates outgrows what the JVM
+    will compile, and the scan runs at half speed.
+    """
+    cells = ", ".join(f"replace(coalesce({name}_text, ''), ';')" for name in measures)
+    rests = F.split(F.regexp_replace(F.expr(f"concat_ws(';', {cells})"), f"[^{_KEPT};]+", ""), ";")
+    readings = {name: amount(F.get("_rests", index)) for index, name in enumerate(measures)}
+    return rows.withColumn("_rests", rests).withColumns(readings).drop("_rests")
+
+
+def _monthly_amount(rest: Column) -> Column:
+    return _amount(F.rtrim(F.replace(rest, F.lit(","), F.lit(".")), F.lit(".")))
+
+
+def _weekly_amount(rest: Column) -> Column:
+    return _amount(F.replace(rest, F.lit(",")))
+
+
+def _amount(digits: Column) -> Column:
+    return F.coalesce(F.nullif(digits, F.lit("")), F.lit("0")).try_cast(AMOUNT)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -56,3 +93,10 @@ def percent_of(amount: Column, percent: Column) -> Column:
 def doubles(*names: str) -> list[Column]:
     """Exact decimal columns as the doubles that reports show."""
     return [F.expr(f"CAST({name} AS DOUBLE) AS {name}") for name in names]
+
+
+def decimals_as_doubles(totals: DataFrame) -> DataFrame:
+    """Convert all exact sums once, ahead of formulas that each use several of them."""
+    return totals.selectExpr(
+        *(f"DOUBLE({name}) AS {name}" if "decimal" in kind else name for name, kind in totals.dtypes)
+    )

@@ -81,7 +81,7 @@ def track_month_by_weeks(plan: DataFrame, period: ReportPeriod) -> DataFrame:
 
 def iso_week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly figures across years: full ISO weeks, losses kept and closing stock."""
-    return summarize_iso_weeks(read_table(spark, data_dir, SALES_PLAN))
+    return summarize_iso_weeks(read_table(spark, data_dir, SALES_PLAN, spread=True))
 
 
 def split_week_attainment(

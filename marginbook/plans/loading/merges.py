@@ -56,7 +56,7 @@ def _merge(table: KeyedTable, base: DataFrame, changes: DataFrame) -> DataFrame:
 def plan_changes_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the log of edits into a stored copy of the plan, and return that copy."""
     return merge_plan_changes(
-        read_table(spark, data_dir, SALES_PLAN),
+        read_table(spark, data_dir, SALES_PLAN, spread=True),
         read_table(spark, data_dir, PLAN_CHANGES),
         f"{output_folder(spark, target)}/merged_plan",
     )

@@ -93,7 +93,7 @@ def sheets_to_monthly_summary(
     strict: bool = False,
 ) -> DataFrame:
     """Upsert uploaded spreadsheets into a copy of the plan and publish its monthly summary."""
-    plan = read_table(spark, data_dir, SALES_PLAN)
+    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
     sheets = read_table(spark, data_dir, PLAN_SHEETS)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
     target = output_folder(spark, target)

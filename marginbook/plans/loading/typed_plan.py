@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.dates import iso_year, parse_date
-from marginbook.functions.numbers import monthly_reading, or_zero
+from marginbook.functions.numbers import or_zero, with_monthly_readings
 from marginbook.sinks import PartitionedTable, output_folder
 from marginbook.sources import SALES_PLAN, read_table
 from marginbook.sources.schemas import DECIMAL_MEASURES, TEXT_MEASURES
@@ -14,12 +14,12 @@ from marginbook.sources.schemas import DECIMAL_MEASURES, TEXT_MEASURES
 
 def typed_rows(plan: DataFrame) -> DataFrame:
     """Every plan row with calendar keys, decimal measures and a count of its unreadable cells."""
-    readings = {name: monthly_reading(f"{name}_text") for name in TEXT_MEASURES}
+    readings = with_monthly_readings(plan, TEXT_MEASURES)
     unreadable = [
         "INT(date_text IS NOT NULL AND plan_date IS NULL)",
         *(f"INT({name} IS NULL)" for name in TEXT_MEASURES),
     ]
-    return plan.withColumns({"plan_date": parse_date("date_text")} | readings).select(
+    return readings.withColumn("plan_date", parse_date("date_text")).select(
         "article",
         "plan_date",
         "plan_year",
@@ -52,5 +52,5 @@ def plan_typed_load(
     years: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """Store the plan as a typed daily table, partitioned by year, and return that table."""
-    plan = read_table(spark, data_dir, SALES_PLAN)
+    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
     return load_typed_plan(plan, f"{output_folder(spark, target)}/typed_plan", years)

@@ -52,4 +52,4 @@ def stock_balance_check(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Check stock against its locations, and money in goods against stock times unit cost."""
-    return check_stock_balances(read_table(spark, data_dir, SALES_PLAN), period.year)
+    return check_stock_balances(read_table(spark, data_dir, SALES_PLAN, spread=True), period.year)

@@ -31,10 +31,11 @@ def compare_readings(plan: DataFrame, year: int) -> DataFrame:
     def by_kind(of_amount: Column, of_text: Column) -> Column:
         return F.when(F.isnull("text"), of_amount).otherwise(of_text)
 
+    has_minus = F.col("text").contains("-") & F.col("text").rlike(_MINUS_BEFORE_FIRST_DIGIT)
     readings = {
         "monthly": by_kind(F.col("amount"), typed_number("text")),
         "weekly": by_kind(unsigned("amount"), or_zero(weekly_reading("text"))),
-        "signed": by_kind(F.col("amount") < 0, F.col("text").rlike(_MINUS_BEFORE_FIRST_DIGIT)),
+        "signed": by_kind(F.col("amount") < 0, has_minus),
     }
     compared = (
         plan.where(F.col("plan_year") == year)
@@ -98,7 +99,7 @@ def number_reading_conflicts(
     spark: SparkSession, data_dir: str, period: ReportPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
     """Show per column how often and by how much the two summaries read a number differently."""
-    return compare_readings(read_table(spark, data_dir, SALES_PLAN), period.year)
+    return compare_readings(read_table(spark, data_dir, SALES_PLAN, spread=True), period.year)
 
 
 def monthly_weekly_reconciliation(

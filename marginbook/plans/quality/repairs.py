@@ -6,17 +6,18 @@ plain cells on neighbouring days and suits its habit of typing commas or dots. A
 credible number is given the neighbours' value.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.dates import parse_date
+from marginbook.functions.dates import parse_date, week_start
 from marginbook.functions.evaluation import once_per_row
 from marginbook.functions.numbers import AMOUNT, monthly_reading
-from marginbook.operators.grains import DAY_KEY, dated_rows, with_article
+from marginbook.operators.grains import dated_rows, with_article
 from marginbook.sources import SALES_PLAN, read_table
 from marginbook.sources.schemas import TEXT_MEASURES
 
 CELLS = [f"{name}_text" for name in TEXT_MEASURES]
+CELL_KEY = ["article", "date_text", "column_name", "cell_text"]
 # Plain cells further away than this many days say nothing about a cell.
 NEIGHBOUR_DAYS = 7
 # Costs are distances between logarithms. Going against an unbroken habit costs as much as being
@@ -24,6 +25,7 @@ NEIGHBOUR_DAYS = 7
 HABIT_COST = 1.0
 DOUBT_COST = 0.5
 
+_WEEK_KEY = ["article", "column_name", "week_start"]
 _UNIT = r"(?:₽|%|(?:руб|шт|проц)\.?)"
 _PLAIN = rf"\A-?[0-9]{{1,12}}(?:\h[0-9]{{3}}){{0,3}}(?:[.,][0-9]{{1,2}})?\h?{_UNIT}?\z"
 _BLANK = r"\A[\h\v]*+[-–—]?[\h\v]*+\z"
@@ -34,79 +36,53 @@ _OTHER_DIGITS = "０１２３４５６７８９٠١٢٣٤٥٦٧٨٩"
 
 def odd_cells(plan: DataFrame) -> DataFrame:
     """The typed cells that are neither plain nor blank, with the number of rows that hold each."""
-    cells = ", ".join(f"'{name}', {name}" for name in CELLS)
-    return (
-        plan.selectExpr(
-            "article", "date_text", f"stack({len(CELLS)}, {cells}) AS (column_name, cell_text)"
-        )
-        .where(~F.col("cell_text").rlike(f"{_PLAIN}|{_BLANK}"))
-        .groupBy("article", "date_text", "column_name", "cell_text")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("plan_date", parse_date("date_text"))
-    )
-
+    odd = _cells(plan, "date_text").where(~F.col("cell_text").rlike(f"{_PLAIN}|{_BLANK}"))
+    return odd.groupBy(CELL_KEY).agg(F.count("*").alias("row_count"))
 
-def cell_contexts(plan: DataFrame) -> DataFrame:
-    """For each article, day and column with an odd cell, what the article's plain cells suggest.
 
-    ``expected`` is the size of that day's plain cells, or else lies between those of the nearest
-    days. ``comma_share`` is the share of the column's decimal marks that are commas.
-    """
-    per_day = [
-        F.expr(aggregate)
-        for name in CELLS
-        for aggregate in (
-            f"DOUBLE(avg({name}_value)) AS {name}_value",
-            f"count_if({name}_plain AND contains({name}, ',')) AS {name}_commas",
-            f"count_if({name}_plain AND contains(rtrim('.', {name}), '.')) AS {name}_points",
-            f"max(NOT {name}_plain AND {name} NOT RLIKE r'{_BLANK}') AS {name}_odd",
-        )
-    ]
-    values = {f"{name}_value": F.when(F.col(f"{name}_plain"), monthly_reading(name)) for name in CELLS}
-    days = (
-        dated_rows(with_article(plan))
-        .withColumns({f"{name}_plain": F.col(name).rlike(_PLAIN) for name in CELLS})
-        .withColumns(values)
-        .groupBy(DAY_KEY)
-        .agg(*per_day)
+def plain_weeks(plan: DataFrame) -> DataFrame:
+    """Per article, column and week: each weekday's mean plain cell, and the decimal marks used."""
+    sizes = ", ".join(f"avg(size) FILTER (WHERE weekday = {weekday})" for weekday in range(7))
+    days = dated_rows(with_article(plan)).withColumns(
+        {"week_start": week_start("plan_date"), "weekday": F.weekday("plan_date")}
     )
     return (
-        days.select(*DAY_KEY, *map(_surroundings, CELLS))
-        .unpivot(DAY_KEY, CELLS, "column_name", "around")
-        .where("around IS NOT NULL")
-        .select(*DAY_KEY, "column_name", _interpolated().alias("expected"), "around.comma_share")
+        _cells(days, "week_start", "weekday")
+        .where(F.col("cell_text").rlike(_PLAIN))
+        .withColumn("size", monthly_reading("cell_text").cast("double"))
+        .groupBy(_WEEK_KEY)
+        .agg(
+            F.expr(f"array({sizes}) AS sizes"),
+            F.expr("count_if(contains(cell_text, ',')) AS commas"),
+            F.expr("count_if(instr(cell_text, '.') BETWEEN 1 AND length(cell_text) - 1) AS points"),
+        )
     )
 
 
-def _surroundings(name: str) -> Column:
-    """The nearest plain days on both sides and the habit, on days when the column is odd."""
-    article = Window.partitionBy("article")
-    plain_day = F.expr(
-        f"IF({name}_value IS NULL, NULL, struct(plan_date AS day, {name}_value AS value))"
-    )
-
-    def nearest(order: Column) -> Column:
-        so_far = article.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.last(plain_day, ignorenulls=True).over(so_far)
+def _cells(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.unpivot(["article", *kept], CELLS, "column_name", "cell_text")
 
-    commas, points = (F.sum(f"{name}_{marks}").over(article) for marks in ("commas", "points"))
-    around = F.struct(
-        nearest(F.asc("plan_date")).alias("earlier"),
-        nearest(F.desc("plan_date")).alias("later"),
-        F.try_divide(commas, commas + points).alias("comma_share"),
-    )
-    return F.when(F.col(f"{name}_odd"), around).alias(name)
 
+def _with_context(odd: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Add what the plain cells around each odd one suggest; null where there are none.
 
-def _interpolated() -> Column:
-    """The neighbours' values, weighted by nearness; null if neither is near enough."""
-    total = weights = F.lit(0.0)
-    for side in ("around.earlier", "around.later"):
-        days_away = F.abs(F.datediff(f"{side}.day", "plan_date"))
-        weight = F.when(days_away <= NEIGHBOUR_DAYS, 1 / F.greatest(days_away, F.lit(1)))
-        weights += F.coalesce(weight, F.lit(0.0))
-        total += F.coalesce(weight * F.col(f"{side}.value"), F.lit(0.0))
-    return F.try_divide(total, weights)
+    ``expected`` is their size, in which the nearest days count most. ``comma_share`` is the share
+    of their decimal marks that are commas.
+    """
+    days_away = F.abs(F.datediff("week_start", "plan_date") + F.col("weekday"))
+    weight = F.when(F.isnotnull("size") & (days_away <= NEIGHBOUR_DAYS), F.pow(1 + days_away, -3))
+    weeks_around = F.array(*(F.date_add(week_start("plan_date"), days) for days in (-7, 0, 7)))
+    return (
+        odd.withColumn("plan_date", parse_date("date_text"))
+        .withColumn("week_start", F.explode(weeks_around))
+        .join(weeks, _WEEK_KEY, "left")
+        .select("*", F.posexplode_outer("sizes").alias("weekday", "size"))
+        .groupBy(*CELL_KEY, "row_count")
+        .agg(
+            (F.sum(weight * F.col("size")) / F.sum(weight)).alias("expected"),
+            F.expr("try_divide(sum(commas), sum(commas + points)) AS comma_share"),
+        )
+    )
 
 
 def _readings() -> dict[str, Column]:
@@ -162,8 +138,7 @@ def suggest_repairs(plan: DataFrame) -> DataFrame:
         .otherwise("ambiguous")
     )
     judged = (
-        odd_cells(plan)
-        .join(cell_contexts(plan), [*DAY_KEY, "column_name"], "left")
+        _with_context(odd_cells(plan), plain_weeks(plan))
         # The digit in an error mark such as #ДЕЛ/0! is no figure.
         .withColumn("compact", F.when(~F.col("cell_text").startswith("#"), compact))
         .withColumn("number", F.regexp_substr("compact", F.lit(_FIRST_NUMBER)))
@@ -172,10 +147,7 @@ def suggest_repairs(plan: DataFrame) -> DataFrame:
         .withColumn("problem", problem)
     )
     return judged.where("problem != 'ambiguous' OR NOT abs(best.value) <=> current_value").select(
-        "article",
-        "date_text",
-        "column_name",
-        "cell_text",
+        *CELL_KEY,
         "row_count",
         "problem",
         "current_value",
@@ -187,4 +159,4 @@ def suggest_repairs(plan: DataFrame) -> DataFrame:
 
 def number_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the value meant by each unreadable or ambiguous typed number."""
-    return suggest_repairs(read_table(spark, data_dir, SALES_PLAN))
+    return suggest_repairs(read_table(spark, data_dir, SALES_PLAN, spread=True))

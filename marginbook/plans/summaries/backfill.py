@@ -103,7 +103,7 @@ def monthly_summary_backfill(
     spark: SparkSession, data_dir: str, target: str | None = None, redo: Collection[int] = ()
 ) -> DataFrame:
     """Store the monthly summary of every request in ``report_runs``, and return all runs."""
-    plan = read_table(spark, data_dir, SALES_PLAN)
+    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
     root = f"{output_folder(spark, target)}/monthly_summary_runs"
     return backfill(
@@ -118,7 +118,7 @@ def weekly_summary_backfill(
     spark: SparkSession, data_dir: str, target: str | None = None, redo: Collection[int] = ()
 ) -> DataFrame:
     """Store the weekly summary of every request in ``report_runs``, and return all runs."""
-    plan = read_table(spark, data_dir, SALES_PLAN)
+    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
     root = f"{output_folder(spark, target)}/weekly_summary_runs"
     return backfill(
         PartitionedTable(spark, root, "run_id"),

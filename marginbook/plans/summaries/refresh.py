@@ -49,6 +49,6 @@ def refresh_both_summaries(
     strict: bool = False,
 ) -> DataFrame:
     """Check the sources, publish both summaries and return control totals per period."""
-    plan = read_table(spark, data_dir, SALES_PLAN)
+    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
     return refresh_summaries(plan, directory, period, output_folder(spark, target), strict)

@@ -13,6 +13,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a longer method, so Spark had better split the stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Micro-batches repeat the same plans, whose compiled code should still be there.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,16 +9,29 @@ from marginbook.sources.schemas import MOMENT, TEXT, Field, SourceTable
 
 # Bounds the work of one micro-batch when a stream starts behind a long backlog.
 FILES_PER_BATCH = 1000
+# Spark doesn't cut files into smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class SourceSchemaError(ValueError):
     """A source lacks a declared column, or holds it in a type that can't stand for it."""
 
 
-def read_table(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared columns."""
+def read_table(
+    spark: SparkSession, data_dir: str, table: SourceTable, spread: bool = False
+) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared columns.
+
+    Jobs that parse many typed columns ask to ``spread`` the rows. Parsing costs far more than
+    reading, so a table of a few megabytes would keep one or two cores busy while the rest idle. A
+    table that is large enough to give every core a split of its own is never shuffled for this.
+    """
     path = _path(data_dir, table)
-    return conform(spark.read.schema(_schema_to_read(spark, path, table)).parquet(path), table)
+    rows = spark.read.schema(_schema_to_read(spark, path, table)).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and _stored_bytes(rows) < cores * SMALLEST_SPLIT_BYTES:
+        rows = rows.repartition(cores, "_metadata.file_size", F.expr("_metadata.row_index DIV 256"))
+    return conform(rows, table)
 
 
 def stream_table(
@@ -48,6 +61,10 @@ def _path(data_dir: str, table: SourceTable) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def _stored_bytes(files: DataFrame) -> int:
+    return files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def _find_columns(schema: T.StructType, table: SourceTable) -> dict[Field, T.StructField]:
     by_name = {column.name: column for column in schema}
     found = {field: by_name.get(field.name, by_name.get(field.title)) for field in table.fields}

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.dates import parse_date
 from marginbook.functions.evaluation import once_per_row
-from marginbook.functions.numbers import SPACES
-from marginbook.sources.schemas import DECIMAL, INTEGER, SALES_PLAN, TEXT, Field
+from marginbook.functions.numbers import AMOUNT, SPACES
+from marginbook.sources.schemas import DECIMAL_MEASURES, SALES_PLAN
 
 ACCEPTED = "accepted"
 BAD_SHAPE = "bad_shape"
@@ -25,7 +25,7 @@ UPLOAD_ORDER = ("uploaded_at", "file_id", "line_no")
 # The quantifiers are possessive, so that a long note in a cell costs no backtracking.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^;"]*+)'
 _WELL_QUOTED_LINE = rf"\A{_CELL}(?:;{_CELL})*+\z"
-_NUMBER_PATTERNS = {INTEGER: r"\A[0-9]{1,4}\z", DECIMAL: r"\A-?[0-9]{1,14}(?:\.[0-9]{1,4})?\z"}
+_INTEGER_COLUMNS = ["plan_year", "plan_month"]
 
 
 def sheet_lines(sheets: DataFrame) -> DataFrame:
@@ -36,35 +36,36 @@ def sheet_lines(sheets: DataFrame) -> DataFrame:
     The plan's columns are to be trusted on accepted lines only.
     """
     line = ["file_id", "uploaded_at", "line_no", "line_text"]
+    in_plan_order = F.expr("transform(positions, position -> nullif(get(cells, position), ''))")
     as_typed = (
         _data_lines(sheets)
         .withColumn("cells", _cells(F.col("line_text")))
+        .withColumn("plan_cells", in_plan_order)
         .selectExpr(
             *line,
             "coalesce(array_size(cells) = width, false) AS well_shaped",
-            *(
-                f"nullif(get(cells, positions[{index}]), '') AS {name}"
-                for index, name in enumerate(SALES_PLAN.columns)
-            ),
+            *(f"get(plan_cells, {at}) AS {name}" for at, name in enumerate(SALES_PLAN.columns)),
         )
     )
-    numeric = [field for field in SALES_PLAN.fields if field.type != TEXT]
     parsed = as_typed.withColumns(
-        {"plan_date": parse_date("date_text")}
-        | {f"{field.name}_value": _number(field) for field in numeric}
+        {
+            "plan_date": parse_date("date_text"),
+            "integers": F.transform(F.array(_INTEGER_COLUMNS), _integer),
+            "decimals": F.transform(F.array(DECIMAL_MEASURES), _decimal),
+        }
     )
-    unparsed = " OR ".join(f"{name} IS NOT NULL AND {name}_value IS NULL" for name, *_ in numeric)
+    numbers = {name: f"get(integers, {at})" for at, name in enumerate(_INTEGER_COLUMNS)}
+    numbers |= {name: f"get(decimals, {at})" for at, name in enumerate(DECIMAL_MEASURES)}
+    unparsed = (f"{name} IS NOT NULL AND {value} IS NULL" for name, value in numbers.items())
     verdict = (
         F.when(~F.col("well_shaped"), BAD_SHAPE)
         .when(F.isnull("article") | F.isnull("plan_date"), BAD_KEY)
-        .when(F.expr(unparsed), BAD_NUMBER)
+        .when(F.expr(" OR ".join(unparsed)), BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
-    values = [
-        F.expr(f"{field.name}_value AS {field.name}") if field in numeric else field.name
-        for field in SALES_PLAN.fields
-    ]
-    return parsed.select(*line, "plan_date", *values, once_per_row(verdict).alias("verdict"))
+    values = (f"{numbers.get(name, name)} AS {name}" for name in SALES_PLAN.columns)
+    judged = parsed.withColumn("verdict", once_per_row(verdict))
+    return judged.selectExpr(*line, "plan_date", *values, "verdict")
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -112,9 +113,12 @@ def _cells(line: Column) -> Column:
     )
 
 
-def _number(field: Field) -> Column:
-    """The value of a numeric cell; null if it is empty or no number of the field's kind."""
-    text = F.col(field.name)
-    if field.type == DECIMAL:
-        text = F.translate(text, "," + SPACES, ".")
-    return F.when(text.rlike(_NUMBER_PATTERNS[field.type]), text.cast(field.type.simpleString()))
+def _integer(cell: Column) -> Column:
+    """The value of a year or month cell; null if it is empty or no such number."""
+    return F.when(cell.rlike(r"\A[0-9]{1,4}\z"), cell.cast("int"))
+
+
+def _decimal(cell: Column) -> Column:
+    """The value of an amount cell; null if it is empty or doesn't fit the type exactly."""
+    text = F.translate(cell, "," + SPACES, ".")
+    return F.when(text.rlike(r"\A-?[0-9]{1,14}(?:\.[0-9]{1,4})?\z"), text.cast(AMOUNT))
