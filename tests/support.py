@@ -7,14 +7,18 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marginbook import crosscheck, sources
+from marginbook.sinks.versions import Version, Versions
 from marginbook.sources.schemas import DECIMAL, SourceTable
 
 Row = dict[str, Any]
@@ -132,6 +136,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_commit(root_suffix: str, after: bool = False) -> Iterator[None]:
+    """Expect the job inside to die just before, or ``after``, it commits to a certain table."""
+    commit = Versions.commit
+
+    def dying_commit(versions: Versions, version: Version) -> None:
+        is_fatal = version.folder.rpartition("/")[0].endswith(root_suffix)
+        if after or not is_fatal:
+            commit(versions, version)
+        if is_fatal:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Versions, "commit", dying_commit):
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
 def _zoneless(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
