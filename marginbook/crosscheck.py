@@ -20,24 +20,31 @@ def statements() -> dict[str, str]:
 
 def statement(name: str) -> str:
     """The SQL of one file, preceded by all that it uses."""
+    return with_used_tables(_text(name))
+
+
+def with_used_tables(sql: str) -> str:
+    """A single statement that defines what ``sql`` uses and returns its rows."""
     tables: dict[str, str] = {}
-    _add_used(name, tables)
-    text = _files()[name].read_text(encoding="utf-8")
+    _add_used(sql, tables)
     if not tables:
-        return text
-    definitions = ",\n".join(f"{alias} AS (\n{sql})" for alias, sql in tables.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{text})"
+        return sql
+    definitions = ",\n".join(f"{alias} AS (\n{text})" for alias, text in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{sql})"
 
 
-def _add_used(name: str, tables: dict[str, str]) -> None:
-    """Add what a file uses, each table after those that it uses. A name's first meaning holds."""
-    text = _files()[name].read_text(encoding="utf-8")
-    for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+def _add_used(sql: str, tables: dict[str, str]) -> None:
+    """Add each used table after those that it uses in turn. A name's first meaning holds."""
+    for line in re.findall(r"^ *-- uses: (.+)$", sql, re.MULTILINE):
         for used in line.split(", "):
             source, _, alias = used.partition(" as ")
             if (alias or source) not in tables:
-                _add_used(source, tables)
-                tables[alias or source] = _files()[source].read_text(encoding="utf-8")
+                _add_used(_text(source), tables)
+                tables[alias or source] = _text(source)
+
+
+def _text(name: str) -> str:
+    return _files()[name].read_text(encoding="utf-8")
 
 
 @cache

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.aggregates import sums
-from marginbook.operators.grains import by_article_day, filled_measure, measure_sums
+from marginbook.operators.grains import by_article_day, dated_rows, filled_measure, measure_sums
 from marginbook.operators.subjects import with_subject
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.plans.assortment.analogs import find_analogs
@@ -54,7 +54,8 @@ def draft_quarter(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -
     days = materialize(_recent_days(plan, directory, period))
     calendars = materialize(_subject_calendars(days, order_cells(plan, directory, period)))
     articles = materialize(_article_levels(days, calendars))
-    peers = _peer_rates(articles, find_analogs(plan, directory, period))
+    analogs = find_analogs(dated_rows(plan, before=period.as_of), directory, period)
+    peers = _peer_rates(articles, analogs)
 
     trust = F.col("history_days") / (F.col("history_days") + HALF_TRUST_DAYS)
 
@@ -101,31 +102,40 @@ def _recent_days(plan: DataFrame, directory: DataFrame, period: ReportPeriod) ->
 
 
 def _subject_calendars(days: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per subject, maps of ``seasons`` by month and of ``weekdays``, drawn towards 1 where thin."""
-
-    def as_map(key: str, factor: Column, evidence: str, half_trust: int) -> Column:
-        drawn_in = 1 + (factor - 1) * F.col(evidence) / (F.col(evidence) + half_trust)
-        return F.map_from_entries(F.collect_list(F.struct(key, drawn_in)))
+    """Per subject, maps of ``seasons`` by month and of ``weekdays``, drawn towards 1 where thin.
 
+    ``ordinary_season`` stands in for months without history. It is the median, which peaks don't
+    inflate.
+    """
     seasons = (
         fit_seasons(cells)
+        .withColumn("factor", _drawn_to_one("seasonal_index", "articles", HALF_TRUST_ARTICLES))
         .groupBy(F.struct("subject").alias("kind"))
-        .agg(as_map("month", F.col("seasonal_index"), "articles", HALF_TRUST_ARTICLES).alias("seasons"))
+        .agg(_factors_by("month").alias("seasons"), F.median("factor").alias("ordinary_season"))
     )
-    of_week = F.try_divide("revenue", F.avg("revenue").over(Window.partitionBy("kind")))
+    mean_weekday = F.avg("revenue").over(Window.partitionBy("kind"))
     weekdays = (
         days.where("revenue_fact >= 0")
         .groupBy("kind", F.weekday("plan_date").alias("weekday"))
         .agg(F.avg("revenue_fact").cast("double").alias("revenue"), F.count("*").alias("days"))
-        .withColumn("factor", of_week)
+        .withColumn("factor", F.try_divide("revenue", mean_weekday))
+        .withColumn("factor", _drawn_to_one("factor", "days", HALF_TRUST_WEEKDAYS))
         .groupBy("kind")
-        .agg(as_map("weekday", F.col("factor"), "days", HALF_TRUST_WEEKDAYS).alias("weekdays"))
+        .agg(_factors_by("weekday").alias("weekdays"))
     )
     return seasons.join(weekdays, "kind", "full")
 
 
+def _drawn_to_one(factor: str, evidence: str, half_trust: int) -> Column:
+    return 1 + (F.col(factor) - 1) * F.col(evidence) / (F.col(evidence) + half_trust)
+
+
+def _factors_by(key: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, "factor")))
+
+
 def _season(month: Column | str) -> Column:
-    return F.coalesce(F.try_element_at("seasons", month), F.lit(1.0))
+    return F.coalesce(F.try_element_at("seasons", month), "ordinary_season", F.lit(1.0))
 
 
 def _article_levels(days: DataFrame, calendars: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.dates import parse_date, week_start
 from marginbook.functions.evaluation import once_per_row
-from marginbook.functions.numbers import AMOUNT, monthly_reading
+from marginbook.functions.numbers import AMOUNT, monthly_reading, weekly_reading
 from marginbook.operators.grains import dated_rows, with_article
 from marginbook.sources import SALES_PLAN, read_table
 from marginbook.sources.schemas import TEXT_MEASURES
@@ -27,7 +27,9 @@ DOUBT_COST = 0.5
 
 _WEEK_KEY = ["article", "column_name", "week_start"]
 _UNIT = r"(?:₽|%|(?:руб|шт|проц)\.?)"
-_PLAIN = rf"\A-?[0-9]{{1,12}}(?:\h[0-9]{{3}}){{0,3}}(?:[.,][0-9]{{1,2}})?\h?{_UNIT}?\z"
+_WHOLE = r"(?:[0-9]{1,12}|[0-9]{1,3}(?:\h[0-9]{3}){1,3})"
+# The weekly summary can't read a decimal point that is followed by a unit's dot.
+_PLAIN = rf"\A-?{_WHOLE}(?:(?:,|\.(?!.*\.))[0-9]{{1,2}})?\h?{_UNIT}?\z"
 _BLANK = r"\A[\h\v]*+[-–—]?[\h\v]*+\z"
 _FIRST_NUMBER = r"-?[0-9]++(?:[.,][0-9]++)*+"
 # Full-width and Arabic-Indic digits, which some keyboards produce.
@@ -96,11 +98,13 @@ def _readings() -> dict[str, Column]:
     low, high = (F.substring_index("compact", "-", end).try_cast("double") for end in (1, -1))
     is_range = F.col("compact").rlike(r"\A[0-9]{1,12}-[0-9]{1,12}\z") & (low < high)
     is_power = F.col("compact").rlike(r"\A-?[0-9](?:[.,][0-9]+)?[Ee][-+]?[0-9]{1,2}\z")
+    is_single, has_marks = ~is_range & ~is_power, F.col("number").rlike("[.,]")
     return {
         "exponent": F.when(is_power, F.translate("compact", ",", ".").try_cast(AMOUNT)),
         "middle_of_range": F.when(is_range, (low + high) / 2),
-        "decimal_comma": F.when(~is_range & ~is_power, with_marks(",", ".")),
-        "decimal_point": F.when(~is_range & ~is_power, with_marks(".", ",")),
+        "whole_number": F.when(is_single & ~has_marks, F.col("number").try_cast(AMOUNT)),
+        "decimal_comma": F.when(is_single & has_marks, with_marks(",", ".")),
+        "decimal_point": F.when(is_single & has_marks, with_marks(".", ",")),
     }
 
 
@@ -126,14 +130,14 @@ def _best_reading() -> Column:
 def suggest_repairs(plan: DataFrame) -> DataFrame:
     """One row per odd cell that the reports can't read, or probably read as something else.
 
-    ``current_value`` is the monthly reading. The ``problem`` is 'unreadable' if there is none,
-    'no_number' for error marks and notes, and otherwise 'ambiguous'. ``basis`` names the reading
-    behind ``suggested_value``; both are null where neither the cell nor its neighbours give one.
+    ``current_value`` is the monthly reading. The ``problem`` is 'unreadable' if either summary has
+    no reading, 'no_number' for error marks and notes, and otherwise 'ambiguous'. ``basis`` names
+    what is behind ``suggested_value``; both are null if neither cell nor neighbours give one.
     """
     ascii_digits = F.translate("cell_text", _OTHER_DIGITS, "0123456789" * 2)
     compact = F.regexp_replace(ascii_digits, r"(?<=[0-9])\h(?=[0-9]{3}(?![0-9]))", "")
     problem = (
-        F.when(F.isnull("current_value"), "unreadable")
+        F.when(F.isnull("current_value") | F.isnull(weekly_reading("cell_text")), "unreadable")
         .when(F.isnull("number"), "no_number")
         .otherwise("ambiguous")
     )

@@ -103,6 +103,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement that may use the library's SQL."""
+    columns = run_sql(crosscheck.with_used_tables(sql), data_dir).columns
+    return list(zip(*(column.to_pylist() for column in columns)))
+
+
 def expected(name: str, data_dir: str) -> pa.Table:
     """What the SQL of that name returns for a folder."""
     return run_sql(crosscheck.statement(name), data_dir)
