@@ -3,9 +3,9 @@
 A job whose result can be stated exactly has ``sql/<job>.sql`` beside its code, written over views
 that are named after the source tables. The tests compare each job with it.
 
-A line ``-- uses: a, b`` makes the statements of ``a.sql`` and ``b.sql`` available as tables of those
-names, and ``a as c`` makes the first available as ``c``. Files in a ``parts`` folder are only used
-that way and belong to no job.
+A line ``-- uses: a, b`` makes the statements of ``a.sql`` and ``b.sql`` available as tables of
+those names, and ``a as c`` makes the first available as ``c``. Files in a ``parts`` folder are only
+used that way and belong to no job.
 """
 
 import re

@@ -1,6 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
-import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -9,23 +9,21 @@ class SharedPath:
     """A path on local disk, HDFS or an object store, reached through Hadoop's client."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._hadoop_path)
 
+    def holds(self, name: str) -> bool:
+        """Whether this is a folder with an entry of that name."""
+        return self._files.exists(self._hadoop_path.suffix(f"/{name}"))
+
     def uri(self) -> str:
         """The path in full, as a catalog needs it."""
         return self._files.makeQualified(self._hadoop_path).toString()
 
-    def names(self, pattern: str) -> list[str]:
-        """Sorted names of the folder's entries that match a pattern; none if it is absent."""
-        if not self.is_folder():
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
-        return sorted(name for name in names if re.fullmatch(pattern, name))
-
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:
@@ -33,17 +31,27 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
-        """Write a new file. It is an error if the file exists."""
-        stream = self._files.create(self._hadoop_path, False)
+    def create(self, text: str) -> None:
+        """Make a new file that appears complete or not at all. It is an error if it exists."""
+        unfinished = self._hadoop_path.suffix(f".{uuid4().hex}.unfinished")
+        stream = self._files.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        is_taken = self._files.exists(self._hadoop_path)
+        if is_taken or not self._files.rename(unfinished, self._hadoop_path):
+            raise FileExistsError(self.path)
+
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that goes when the application ends. It is an error if it exists."""
-        if self._files.exists(self._hadoop_path):
-            raise FileExistsError(self.uri())
+class ScratchFolder(SharedPath):
+    """A folder that is made here under a new name, and goes with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
         self._files.mkdirs(self._hadoop_path)
         self._files.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._hadoop_path)
+        self._files.delete(self._hadoop_path, True)

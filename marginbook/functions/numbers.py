@@ -97,6 +97,7 @@ def doubles(*names: str) -> list[Column]:
 
 def decimals_as_doubles(totals: DataFrame) -> DataFrame:
     """Convert all exact sums once, ahead of formulas that each use several of them."""
+    decimals = {name for name, kind in totals.dtypes if kind.startswith("decimal")}
     return totals.selectExpr(
-        *(f"DOUBLE({name}) AS {name}" if "decimal" in kind else name for name, kind in totals.dtypes)
+        *(f"DOUBLE({name}) AS {name}" if name in decimals else name for name in totals.columns)
     )

@@ -45,7 +45,12 @@ def forecast_examples(plan: DataFrame, trial: Trial) -> DataFrame:
     ``revenue_fact`` is the outcome. The ``features`` use nothing from the origin on but the
     horizon's plan and its number of rows.
     """
-    amounts = {"planned": "abs(revenue_plan)", "earned": "revenue_fact", "ordered": "abs(orders_fact)"}
+    # Only refunds make an amount negative; a minus before a plan or before orders is a slip.
+    amounts = {
+        "planned": "abs(revenue_plan)",
+        "earned": "revenue_fact",
+        "ordered": "abs(orders_fact)",
+    }
     weeks = (
         dated_rows(with_article(plan), before=trial.end)
         .groupBy("article", week_start("plan_date").alias("week_start"))
@@ -110,7 +115,8 @@ def forecast_revenue(plan: DataFrame, trial: Trial, model_root: str) -> DataFram
         learner = LinearRegression(
             labelCol="revenue_fact", weightCol="weight", fitIntercept=False, solver="normal"
         )
-        scored = save_and_load(plan.sparkSession, learner.fit(training), model_root).transform(scored)
+        model = save_and_load(plan.sparkSession, learner.fit(training), model_root)
+        scored = model.transform(scored)
     predicted = at_least_zero("prediction").alias("predicted")
     return scored.select("article", "origin", "revenue_plan", "revenue_fact", predicted)
 
@@ -132,6 +138,7 @@ def revenue_forecast_model(
 ) -> DataFrame:
     """Train and save the revenue forecast, try it on the last nine Mondays and log its error."""
     root = f"{output_folder(spark, target)}/revenue_forecast_model"
-    forecasts = forecast_revenue(read_table(spark, data_dir, SALES_PLAN), Trial.ending(period), root)
+    plan = read_table(spark, data_dir, SALES_PLAN)
+    forecasts = forecast_revenue(plan, Trial.ending(period), root)
     log.info("absolute error: model %(model).0f, plan %(plan).0f", absolute_errors(forecasts))
     return forecasts

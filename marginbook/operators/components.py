@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import materialize
 
 
@@ -35,7 +36,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _with_lowest_parent_of(links: DataFrame, end: str) -> DataFrame:
     lowest = links.groupBy(F.col("node").alias(end)).agg(F.min(links["parent"]).alias("lowest"))
-    return links.join(materialize(lowest), end, "left")
+    return join_hot_keys(links, materialize(lowest), [end], "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.ordering import top_rows
+from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import materialize
 
 CELL_SIZE = 2048
@@ -84,7 +85,7 @@ def _cut_into_cells(
         cells = points.groupBy(_CELL_KEY).agg(F.count("*").alias("size"), widest)
         crowded = cells.where(F.col("size") > cell_size)
         cuts_by_depth.append(materialize(crowded.select(*_CELL_KEY, "widest.axis", "widest.cuts")))
-        with_cuts = points.join(cuts_by_depth[-1], _CELL_KEY, "left")
+        with_cuts = join_hot_keys(points, cuts_by_depth[-1], _CELL_KEY, "left")
         points = with_cuts.withColumn("cell", _child_cell(child)).drop("axis", "cuts")
 
 
@@ -97,9 +98,9 @@ def _visits(searchers: DataFrame, cuts_by_depth: list[DataFrame], dimensions: in
     position = _position(F.col("axis"))
     below = F.get("cuts", F.col("child") - 1) - position
     above = position - F.get("cuts", "child")
+    outside = F.greatest(below, above)
     narrowed = F.transform(
-        "gaps",
-        lambda gap, axis: F.when(axis == F.col("axis"), F.greatest(gap, below, above)).otherwise(gap),
+        "gaps", lambda gap, axis: F.greatest(gap, F.when(axis == F.col("axis"), outside))
     )
     children = F.when(F.isnotnull("cuts"), F.lit(list(range(_CHILDREN))))
     could_beat = 1 - _sum_of_squares("gaps") / 2 > F.col("to_beat") + _JITTER
@@ -108,7 +109,7 @@ def _visits(searchers: DataFrame, cuts_by_depth: list[DataFrame], dimensions: in
     )
     for cuts in cuts_by_depth:
         visits = (
-            visits.join(cuts, _CELL_KEY, "left")
+            join_hot_keys(visits, cuts, _CELL_KEY, "left")
             .withColumn("child", F.explode_outer(children))
             .withColumns({"gaps": narrowed, "cell": _child_cell(F.col("child"))})
             .where(could_beat)

@@ -31,9 +31,9 @@ def closest_within_one_edit(queries: DataFrame, known: DataFrame) -> DataFrame:
     is_equal = is_hit & (F.col("space") == _WHOLE) & (F.col("position") == 0)
 
     def summary(hits: Column, distance: int) -> Column:
-        match = F.min(F.when(hits, F.col("match")))
+        match = F.min(F.when(hits, F.col("match"))).alias("match")
         candidates = F.sum(F.when(hits, F.col("candidates")))
-        fields = [match.alias("match"), F.lit(distance).alias("distance"), candidates.alias("count")]
+        fields = [match, F.lit(distance).alias("distance"), candidates.alias("count")]
         return F.when(candidates > 0, F.struct(*fields))
 
     return (

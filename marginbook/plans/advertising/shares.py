@@ -56,10 +56,11 @@ def ad_share_quantiles(plan: DataFrame, directory: DataFrame, year: int) -> Data
     Shares are sketched per article-month and the sketches merged, so that single rows never meet
     the directory and no task holds a subject's values.
     """
+    share = ratio("ads_fact", "revenue_fact")
     months = (
         where_positive(year_rows(plan, year).where("revenue_fact > 0"), "ads_fact")
         .groupBy(MONTH_KEY)
-        .agg(F.kll_sketch_agg_double(ratio("ads_fact", "revenue_fact"), SKETCH_SIZE).alias("shares"))
+        .agg(F.kll_sketch_agg_double(share, SKETCH_SIZE).alias("shares"))
     )
     percentiles = [
         F.kll_sketch_get_quantile_double("shares", F.lit(percent / 100)).alias(f"p{percent}")

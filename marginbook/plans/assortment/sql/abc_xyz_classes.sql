@@ -11,6 +11,7 @@ SELECT article, total::DOUBLE AS revenue, row_number() OVER ranking AS place,
     (sum(total) OVER ranking - total)::DOUBLE / sum(total) OVER () AS share_before,
     CASE WHEN share_before < 0.8 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS abc,
     months, variation,
-    CASE WHEN variation <= 0.25 THEN 'X' WHEN variation <= 0.5 THEN 'Y' WHEN variation > 0.5 THEN 'Z'
+    CASE WHEN variation <= 0.25 THEN 'X' WHEN variation <= 0.5 THEN 'Y'
+        WHEN variation > 0.5 THEN 'Z'
         END AS xyz
 FROM articles WINDOW ranking AS (ORDER BY total DESC, article)

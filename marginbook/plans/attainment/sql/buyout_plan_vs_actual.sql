@@ -6,6 +6,7 @@ WITH months AS (
 )
 SELECT *, 100 * revenue_forecast / orders_fact AS buyout_plan,
     100 * revenue_fact / orders_fact AS buyout_actual,
-    100 * sum(revenue_fact) OVER three_months / sum(orders_fact) OVER three_months AS buyout_trailing
+    100 * sum(revenue_fact) OVER three_months
+        / sum(orders_fact) OVER three_months AS buyout_trailing
 FROM months WHERE orders_fact > 0
 WINDOW three_months AS (PARTITION BY article ORDER BY plan_month RANGE 2 PRECEDING)

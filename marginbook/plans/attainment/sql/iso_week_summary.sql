@@ -4,7 +4,8 @@ WITH weeks AS (
         isoyear(week_start)::INT AS iso_year, week(week_start)::INT AS iso_week,
         count(DISTINCT plan_date)::INT AS days,
         sum(margin_plan)::DOUBLE AS margin_plan, sum(margin_forecast)::DOUBLE AS margin_forecast,
-        sum(revenue_plan)::DOUBLE AS revenue_plan, sum(revenue_forecast)::DOUBLE AS revenue_forecast,
+        sum(revenue_plan)::DOUBLE AS revenue_plan,
+        sum(revenue_forecast)::DOUBLE AS revenue_forecast,
         sum(revenue_fact) AS revenue_fact, sum(sales_units)::DOUBLE AS sales,
         sum(ads_fact)::DOUBLE AS ads_fact,
         (sum(stock) FILTER (plan_date = latest))::DOUBLE AS closing_stock

@@ -1,6 +1,7 @@
 -- uses: day_rows
 WITH pieces AS (
-    SELECT article, month(plan_date)::INT AS month, date_trunc('week', plan_date)::DATE AS week_start,
+    SELECT article, month(plan_date)::INT AS month,
+        date_trunc('week', plan_date)::DATE AS week_start,
         count(DISTINCT plan_date)::INT AS days,
         sum(revenue_plan) AS planned, sum(revenue_forecast) AS forecast
     FROM day_rows WHERE year(plan_date) = 2025 GROUP BY ALL

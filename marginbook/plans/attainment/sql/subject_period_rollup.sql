@@ -3,7 +3,8 @@ WITH totals AS (
     SELECT if(grouping(subject) = 1, 'all', 'subject') AS scope, subject, period,
         count(DISTINCT article) AS articles,
         sum(margin_plan)::DOUBLE AS margin_plan, sum(margin_forecast)::DOUBLE AS margin_forecast,
-        sum(revenue_plan)::DOUBLE AS revenue_plan, sum(revenue_forecast)::DOUBLE AS revenue_forecast,
+        sum(revenue_plan)::DOUBLE AS revenue_plan,
+        sum(revenue_forecast)::DOUBLE AS revenue_forecast,
         sum(revenue_fact)::DOUBLE AS revenue_fact, sum(ads_fact)::DOUBLE AS ads_fact
     FROM (
         SELECT *, unnest(

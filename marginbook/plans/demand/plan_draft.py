@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.aggregates import sums
 from marginbook.operators.grains import by_article_day, dated_rows, filled_measure, measure_sums
+from marginbook.operators.skew import join_hot_keys
 from marginbook.operators.subjects import with_subject
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.plans.assortment.analogs import find_analogs
@@ -68,17 +69,17 @@ def draft_quarter(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -
     }
     first, last = next_quarter(period.as_of)
     weekday_factor = F.coalesce(F.try_element_at("weekdays", F.weekday("plan_date")), F.lit(1.0))
+    is_live = F.col("last_day") >= period.days_ago(WITHDRAWN_AFTER_DAYS)
+    is_real = F.isnotnull("subject") | (F.col("days") >= MIN_DAYS_IF_UNLISTED)
     return (
-        peers.where(F.col("last_day") >= period.days_ago(WITHDRAWN_AFTER_DAYS))
-        .where(F.isnotnull("kind.subject") | (F.col("days") >= MIN_DAYS_IF_UNLISTED))
+        join_hot_keys(peers.where(is_live & is_real), calendars, ["subject"], "left")
         .withColumns(estimates)
-        .join(calendars, "kind", "left")
         .withColumn("plan_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn("revenue", F.col("level") * _season(F.month("plan_date")) * weekday_factor)
         .selectExpr(
             "article",
             "plan_date",
-            "kind.subject",
+            "subject",
             "round(revenue, 2) AS revenue_plan",
             "round(revenue * margin_rate, 2) AS margin_plan",
             "round(revenue * ad_share, 2) AS ads_plan",
@@ -89,16 +90,13 @@ def draft_quarter(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -
 
 
 def _recent_days(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -> DataFrame:
-    """Article-days from the history on. ``revenue_fact`` is null unless it is past and filled in.
-
-    ``kind`` wraps the subject, so that the articles without one join like a subject of their own.
-    """
+    """Article-days from the history on. ``revenue_fact`` is null unless it is past and filled."""
     known_revenue = F.when(F.col("plan_date") < period.as_of, filled_measure("revenue_fact"))
     days = by_article_day(plan, since=period.days_ago(HISTORY_DAYS)).agg(
         F.sum(known_revenue).alias("revenue_fact"),
         *measure_sums("revenue_plan", "margin_forecast", "ads_fact"),
     )
-    return with_subject(days, directory).withColumn("kind", F.struct("subject")).drop("subject")
+    return with_subject(days, directory)
 
 
 def _subject_calendars(days: DataFrame, cells: DataFrame) -> DataFrame:
@@ -110,20 +108,22 @@ def _subject_calendars(days: DataFrame, cells: DataFrame) -> DataFrame:
     seasons = (
         fit_seasons(cells)
         .withColumn("factor", _drawn_to_one("seasonal_index", "articles", HALF_TRUST_ARTICLES))
-        .groupBy(F.struct("subject").alias("kind"))
+        .groupBy("subject")
         .agg(_factors_by("month").alias("seasons"), F.median("factor").alias("ordinary_season"))
     )
-    mean_weekday = F.avg("revenue").over(Window.partitionBy("kind"))
+    mean_weekday = F.avg("revenue").over(Window.partitionBy("subject"))
     weekdays = (
         days.where("revenue_fact >= 0")
-        .groupBy("kind", F.weekday("plan_date").alias("weekday"))
+        .groupBy("subject", F.weekday("plan_date").alias("weekday"))
         .agg(F.avg("revenue_fact").cast("double").alias("revenue"), F.count("*").alias("days"))
         .withColumn("factor", F.try_divide("revenue", mean_weekday))
         .withColumn("factor", _drawn_to_one("factor", "days", HALF_TRUST_WEEKDAYS))
-        .groupBy("kind")
+        .groupBy("subject")
         .agg(_factors_by("weekday").alias("weekdays"))
     )
-    return seasons.join(weekdays, "kind", "full")
+    both = seasons.unionByName(weekdays, allowMissingColumns=True).groupBy("subject")
+    parts = ("seasons", "ordinary_season", "weekdays")
+    return both.agg(*(F.first(name, ignorenulls=True).alias(name) for name in parts))
 
 
 def _drawn_to_one(factor: str, evidence: str, half_trust: int) -> Column:
@@ -139,9 +139,9 @@ def _season(month: Column | str) -> Column:
 
 
 def _article_levels(days: DataFrame, calendars: DataFrame) -> DataFrame:
-    """Each article's rates, and its earned and planned revenue per day with the season taken out."""
+    """Each article's rates, and its earned and planned daily revenue without the season."""
     is_known = F.isnotnull("revenue_fact")
-    months = days.groupBy("article", "kind", F.month("plan_date").alias("month")).agg(
+    months = days.groupBy("article", "subject", F.month("plan_date").alias("month")).agg(
         F.count("*").alias("days"),
         F.count_if(is_known).alias("history_days"),
         F.max("plan_date").alias("last_day"),
@@ -154,8 +154,8 @@ def _article_levels(days: DataFrame, calendars: DataFrame) -> DataFrame:
         return F.try_divide(F.sum(amount), F.sum(F.col(day_count) * _season("month")))
 
     return (
-        months.join(calendars, "kind", "left")
-        .groupBy("article", "kind")
+        join_hot_keys(months, calendars, ["subject"], "left")
+        .groupBy("article", "subject")
         .agg(
             F.max("last_day").alias("last_day"),
             level("revenue_fact", "history_days").alias("own_level"),
@@ -187,10 +187,10 @@ def _peer_rates(articles: DataFrame, analogs: DataFrame) -> DataFrame:
         .groupBy("article")
         .agg(F.count("*").alias("analogs"), *_pooled_rates("analog_"))
     )
-    of_subjects = materialize(articles.groupBy("kind").agg(*_pooled_rates("subject_")))
+    of_subjects = materialize(articles.groupBy("subject").agg(*_pooled_rates("subject_")))
     chosen = {f"peer_{name}": F.coalesce(f"analog_{name}", f"subject_{name}") for name in RATES}
     return (
-        articles.join(of_subjects, "kind", "left")
+        join_hot_keys(articles, of_subjects, ["subject"], "left")
         .join(of_analogs, "article", "left")
         .withColumns(chosen)
         .fillna(0, "analogs")

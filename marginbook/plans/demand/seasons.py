@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.aggregates import sums
 from marginbook.operators.grains import dated_rows, with_article
+from marginbook.operators.skew import join_hot_keys
 from marginbook.operators.subjects import with_subject
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.sinks import materialize
@@ -23,7 +24,7 @@ MAX_CELLS_IN_TASK = 500_000
 
 
 def order_cells(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -> DataFrame:
-    """Positive ``orders`` and ``row_count`` per article and month number, over all closed months."""
+    """Positive ``orders`` and ``row_count`` per article and month number, over closed months."""
     cells = (
         dated_rows(with_article(plan).where("orders_fact >= 0"), before=period.month_start)
         .groupBy("article", F.month("plan_date").alias("month"))
@@ -41,16 +42,15 @@ def fit_seasons(
     Subjects don't affect each other. Those measured to be small do all sweeps in one task each.
     The others take a pass of joins and sums per sweep, in which no task holds a whole subject.
     """
-    # Wrapped in a struct, the null subject joins like any other.
-    cells = materialize(cells).withColumn("subject", F.struct("subject"))
+    cells = materialize(cells)
     large = cells.groupBy("subject").count().where(F.col("count") > max_cells_in_task)
     if large.isEmpty():
         factors = _fit_in_tasks(cells, sweeps)
     else:
         large = materialize(large)
-        factors = _fit_in_tasks(cells.join(large, "subject", "left_anti"), sweeps).unionByName(
-            _fit_across_cluster(cells.join(large, "subject", "left_semi"), sweeps)
-        )
+        of_small = join_hot_keys(cells, large, ["subject"], "left_anti")
+        of_large = join_hot_keys(cells, large, ["subject"], "left_semi")
+        factors = _fit_in_tasks(of_small, sweeps).unionByName(_fit_across_cluster(of_large, sweeps))
     index = F.col("factor") / F.avg("factor").over(Window.partitionBy("subject"))
     return factors.select("subject", "month", "articles", index.alias("seasonal_index"))
 
@@ -67,8 +67,8 @@ def _fit_in_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
         fitted = {"month": months, "articles": np.bincount(month), "factor": factor}
         return pd.DataFrame({"subject": subject[0], **fitted})
 
-    subjects = cells.withColumn("subject", F.col("subject.subject")).groupBy("subject")
-    return subjects.applyInPandas(fit, "subject string, month int, articles bigint, factor double")
+    schema = "subject string, month int, articles bigint, factor double"
+    return cells.groupBy("subject").applyInPandas(fit, schema)
 
 
 def _fit_across_cluster(cells: DataFrame, sweeps: int) -> DataFrame:
@@ -93,8 +93,8 @@ def _fit_across_cluster(cells: DataFrame, sweeps: int) -> DataFrame:
     factors = sweep(articles.withColumn("factors", flat))
     for _ in range(sweeps - 1):
         per_subject = materialize(factors.groupBy("subject").agg(by_month))
-        factors = sweep(articles.join(per_subject, "subject"))
-    return factors.withColumn("subject", F.col("subject.subject"))
+        factors = sweep(join_hot_keys(articles, per_subject, ["subject"]))
+    return factors
 
 
 def seasonal_indices(

@@ -7,10 +7,12 @@ WITH RECURSIVE sweeps AS (
     GROUP BY subject, article, month HAVING y > 0
     UNION ALL
     SELECT sweep + 1, subject, article, month, y, n,
-        sum(y) OVER (PARTITION BY subject, month) / sum(n * level) OVER (PARTITION BY subject, month)
+        sum(y) OVER (PARTITION BY subject, month)
+            / sum(n * level) OVER (PARTITION BY subject, month)
     FROM (
         SELECT *,
-            sum(y) OVER (PARTITION BY article) / sum(n * factor) OVER (PARTITION BY article) AS level
+            sum(y) OVER (PARTITION BY article)
+                / sum(n * factor) OVER (PARTITION BY article) AS level
         FROM sweeps WHERE sweep < 20)
 )
 SELECT subject, month, count(*) AS articles,

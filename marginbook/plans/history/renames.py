@@ -7,6 +7,7 @@ from marginbook.functions.aggregates import sums
 from marginbook.functions.numbers import doubles
 from marginbook.operators.components import connected_components
 from marginbook.operators.grains import MONTH_KEY, measure_sums, with_article, year_rows
+from marginbook.operators.skew import join_hot_keys
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.sinks import StoredTable, materialize, output_folder
 from marginbook.sources import ARTICLE_RENAMES, SALES_PLAN, read_table
@@ -32,7 +33,7 @@ def current_codes(renames: DataFrame) -> DataFrame:
             F.count("*").alias("family_size"),
         )
     )
-    mapping = members.join(materialize(families), "component")
+    mapping = join_hot_keys(members, materialize(families), ["component"])
     return mapping.select(F.col("node").alias("article"), "current_article", "family_size")
 
 

@@ -9,5 +9,6 @@ WITH moments AS (
 )
 SELECT article, (row_number() OVER (PARTITION BY article ORDER BY changed_at))::INT AS version,
     subject, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
-FROM (SELECT *, lead(changed_at) OVER (PARTITION BY article ORDER BY changed_at) valid_to FROM turns)
+FROM (SELECT *, lead(changed_at) OVER (PARTITION BY article ORDER BY changed_at) valid_to
+    FROM turns)
 WHERE op = 'upsert'

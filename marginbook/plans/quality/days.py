@@ -48,8 +48,12 @@ def find_repeated_days(plan: DataFrame) -> DataFrame:
     """Article-days with several rows, and the revenue that their exact copies add.
 
     ``versions`` counts the different rows. A day is 'copies' if it has one version, a 'conflict'
-    if no two rows agree, and 'mixed' otherwise.
+    if no two rows agree, and 'mixed' otherwise. Rows are told apart by a 128-bit fingerprint, so
+    that their texts needn't be shuffled.
     """
+    # The hash skips nulls, so it is also told where they are.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in PLAN_VALUES)
+    fingerprint = [F.expr(f"xxhash64({half}, {cells}) AS half_{half}") for half in range(2)]
     kind = (
         F.when(F.col("versions") == 1, "copies")
         .when(F.col("versions") == F.col("row_count"), "conflict")
@@ -58,7 +62,7 @@ def find_repeated_days(plan: DataFrame) -> DataFrame:
     excess = {f"excess_{name}": F.sum(or_zero(name) * (F.col("count") - 1)) for name in REVENUES}
     return (
         dated_rows(with_article(plan))
-        .groupBy(*DAY_KEY, *PLAN_VALUES)
+        .groupBy(*DAY_KEY, *REVENUES, *fingerprint)
         .count()
         .groupBy(DAY_KEY)
         .agg(

@@ -5,7 +5,8 @@ WITH cells AS (
 ), checked AS (
     SELECT 'weekly' AS report, regexp_replace(cell_text, '[^0-9.]', '', 'g') AS rest, * FROM cells
     UNION ALL
-    SELECT 'monthly', rtrim(regexp_replace(replace(cell_text, ',', '.'), '[^0-9.]', '', 'g'), '.'), *
+    SELECT 'monthly',
+        rtrim(regexp_replace(replace(cell_text, ',', '.'), '[^0-9.]', '', 'g'), '.'), *
     FROM cells
     WHERE plan_month BETWEEN 1 AND 12
         AND column_name NOT IN ('run_rate_text', 'margin_month_fact_text', 'cash_in_plan_text')

@@ -50,8 +50,9 @@ def unreadable_cells(
     target: str | None = None,
 ) -> DataFrame:
     """Store and return every cell that would stop a strict run, and log each report's verdict."""
+    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
     table = StoredTable(spark, f"{output_folder(spark, target)}/unreadable_cells")
-    table.replace(find_unreadable_cells(read_table(spark, data_dir, SALES_PLAN, spread=True), period.year))
+    table.replace(find_unreadable_cells(plan, period.year))
     findings = table.read()
     for report, verdict in verdicts(findings).items():
         level = logging.INFO if verdict == "pass" else logging.WARNING

@@ -12,6 +12,15 @@ from marginbook.sinks import StoredTable, point_table_at
 
 SCHEMA = "analytics"
 
+# What the planners call the summaries' key columns.
+KEY_TITLES = {
+    "plan_year": "год",
+    "plan_month": "мес",
+    "week": "нед",
+    "article": "артикул",
+    "subject": "предмет",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -63,26 +72,33 @@ def publish(
     """Replace each draft's table in ``schema``, and return the tables ordered by their keys.
 
     No table is switched before all are written and checked. Unreadable cells count as blank and
-    are logged; if ``strict``, they raise `UnreadableCellsError` and the old tables stay.
+    their numbers are logged and kept with the version; if ``strict``, they raise
+    `UnreadableCellsError` instead, and the old tables stay.
 
     Each file is sorted, which lets lookups skip pages. A total order can't be stored in a folder
     of files, so it is paid for only when a table is read in order.
     """
     spark = drafts[0].rows.sparkSession
-    stores = [StoredTable(spark, f"{target}/{draft.table}") for draft in drafts]
-    staged = []
-    for draft, store in zip(drafts, stores):
-        staged.append(store.stage(draft.rows.sortWithinPartitions(draft.order)))
-        _report_unreadable(draft, strict)
-    for draft, store, version in zip(drafts, stores, staged):
-        store.versions.commit(version)
-        point_table_at(spark, f"{schema}.{draft.table}", version, home=target)
+    checked = []
+    for draft in drafts:
+        store = StoredTable(spark, f"{target}/{draft.table}")
+        version = store.stage(draft.rows.sortWithinPartitions(draft.order))
+        checked.append((draft.table, store, version, _check_readable(draft, strict)))
+    for table, store, version, unreadable in checked:
+        store.versions.commit(version, unreadable_cells=unreadable)
+        point_table_at(spark, f"{schema}.{table}", version, home=target)
     return [spark.table(f"{schema}.{draft.table}").orderBy(draft.order) for draft in drafts]
 
 
-def _report_unreadable(draft: Draft, strict: bool) -> None:
+def _check_readable(draft: Draft, strict: bool) -> dict[str, int]:
     counts = draft.unreadable.counts()
     if counts and strict:
         raise UnreadableCellsError(draft.table, counts)
     if counts:
         log.warning("%s took unreadable cells as blank: %s", draft.table, counts)
+    return counts
+
+
+def with_titles(summary: DataFrame) -> DataFrame:
+    """A summary with its keys under the `KEY_TITLES`, for dashboards that are built on those."""
+    return summary.withColumnsRenamed(KEY_TITLES)

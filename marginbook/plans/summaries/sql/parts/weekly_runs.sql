@@ -24,7 +24,8 @@ WITH weeks AS (
         coalesce(sum(unit_cost * stock) / nullif(sum(stock), 0), 0) AS mean_cost
     FROM weekly_rows GROUP BY plan_year, week, article
 ), month_plans AS (
-    SELECT plan_year, article, month, sum(margin_plan)::DOUBLE AS mm, sum(revenue_plan)::DOUBLE AS rm
+    SELECT plan_year, article, month, sum(margin_plan)::DOUBLE AS mm,
+        sum(revenue_plan)::DOUBLE AS rm
     FROM weekly_rows GROUP BY ALL
 )
 SELECT run_id, plan_year, week, article,

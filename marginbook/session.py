@@ -7,7 +7,6 @@ SETTINGS = {
     # Joins that meet the catch-all article row by row rely on Spark splitting their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams accept rows however late, so their state has to live outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

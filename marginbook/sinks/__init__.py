@@ -3,7 +3,7 @@
 from marginbook.sinks.catalog import point_table_at
 from marginbook.sinks.tables import KeyedTable, PartitionedTable, StoredTable
 from marginbook.sinks.versions import Versions
-from marginbook.sinks.workspace import materialize, output_folder
+from marginbook.sinks.workspace import materialize, output_folder, scratch_scope
 
 __all__ = [
     "KeyedTable",
@@ -13,4 +13,5 @@ __all__ = [
     "materialize",
     "output_folder",
     "point_table_at",
+    "scratch_scope",
 ]

@@ -1,11 +1,12 @@
 """Replacing an output without a moment in which it is missing or half written.
 
-Each write goes to a new folder and counts only once an empty marker file names it. A job that
-stops early leaves a folder that nobody reads. Nothing is overwritten or deleted, so a reader that
-began on an older version can finish. An output has one writer at a time.
+Each write goes to a new folder and counts only once a numbered file in ``commits`` names it. A job
+that stops early leaves a folder that nobody reads. Nothing is overwritten or deleted, so a reader
+that began on an older version can finish. An output has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -14,18 +15,20 @@ from pyspark.sql import SparkSession
 
 from marginbook.files import SharedPath
 
-_FOLDER_NAME = r"v-[0-9a-f]{32}"
-_MARKER_NAME = rf"[0-9]{{10}}\.{_FOLDER_NAME}"
-
 
 @dataclass(frozen=True)
 class Version:
     """One write: the whole output, or a patch on the versions before it."""
 
-    folder: str
+    root: str
+    name: str
     is_patch: bool
     details: dict[str, Any]
 
+    @property
+    def folder(self) -> str:
+        return f"{self.root}/{self.name}"
+
     @property
     def data(self) -> str:
         """Where the version's content is written."""
@@ -38,44 +41,55 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root.rstrip("/")
+        self._commits = SharedPath(spark, f"{self._root}/commits")
 
     def begin(self, is_patch: bool = False, **details: Any) -> Version:
         """Name a new version, to be written by the caller and then committed."""
-        return Version(f"{self._root}/v-{uuid4().hex}", is_patch, details)
+        return Version(self._root, f"v-{uuid4().hex}", is_patch, details)
 
-    def commit(self, version: Version) -> None:
-        """Make a fully written version the newest."""
-        description = json.dumps({"is_patch": version.is_patch, "details": version.details})
-        SharedPath(self._spark, f"{version.folder}/version.json").create(description)
-        number = max((int(marker.partition(".")[0]) for marker in self._markers()), default=0) + 1
-        name = version.folder.rpartition("/")[2]
-        SharedPath(self._spark, f"{self._root}/commits/{number:010d}.{name}").create()
+    def commit(self, version: Version, **details: Any) -> None:
+        """Make a fully written version the newest, with any details learned while writing it."""
+        record = {
+            "name": version.name,
+            "is_patch": version.is_patch,
+            "details": version.details | details,
+        }
+        self._commit_file(self._count()).create(json.dumps(record))
 
     def current(self) -> list[Version]:
         """The last whole version and the patches since, oldest first; none before any commit."""
         versions: list[Version] = []
-        for marker in reversed(self._markers()):
-            folder = self._folder_of(marker)
-            description = SharedPath(self._spark, f"{folder}/version.json").read_text()
-            versions.insert(0, Version(folder, **json.loads(description)))
+        for number in reversed(range(self._count())):
+            versions.insert(0, self._read(number))
             if not versions[0].is_patch:
                 break
         return versions
 
     def newest(self) -> Version:
-        versions = self.current()
-        if not versions:
+        count = self._count()
+        if not count:
             raise FileNotFoundError(f"nothing has been published at {self._root}")
-        return versions[-1]
+        return self._read(count - 1)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer open, for a retention policy to remove."""
-        committed = [self._folder_of(marker) for marker in self._markers()]
-        in_use = {version.folder for version in self.current()}
-        return [folder for folder in committed if folder not in in_use]
+        committed = [self._read(number) for number in range(self._count())]
+        whole = [number for number, version in enumerate(committed) if not version.is_patch]
+        return [version.folder for version in committed[: max(whole, default=0)]]
+
+    def _count(self) -> int:
+        """Commits are numbered from 0 without gaps, so a stream's many needn't be listed."""
+
+        def is_free(number: int) -> bool:
+            return not self._commits.holds(f"{number}.json")
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_free)
 
-    def _markers(self) -> list[str]:
-        return SharedPath(self._spark, f"{self._root}/commits").names(_MARKER_NAME)
+    def _commit_file(self, number: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._commits.path}/{number}.json")
 
-    def _folder_of(self, marker: str) -> str:
-        return f"{self._root}/{marker.partition('.')[2]}"
+    def _read(self, number: int) -> Version:
+        return Version(self._root, **json.loads(self._commit_file(number).read_text()))

@@ -1,11 +1,16 @@
 """Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.files import SharedPath
+from marginbook.files import ScratchFolder
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,14 +31,23 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back; the files go with the application.
+    """Write rows to the shared folder and read them back.
 
     The result outlives any executor, has no lineage and is the same on every read. Its size is
     known too, so that Spark broadcasts it in a join if it is small, and otherwise shuffles it in a
-    way that lets a skewed join be split.
+    way that lets a skewed join be split. The files go with the application or the `scratch_scope`.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/marginbook/scratch-{uuid4().hex}"
-    SharedPath(spark, folder).create_temporary_folder()
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    scratch = ScratchFolder(spark, f"{shared_folder(spark)}/marginbook")
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(scratch.remove)
+    rows.write.parquet(f"{scratch.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{scratch.path}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what `materialize` writes inside the block, for applications that run for long."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

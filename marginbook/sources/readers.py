@@ -1,5 +1,6 @@
 """Reading a source table, in a batch or as a stream, into its declared schema."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,7 @@ def read_table(
     rows = spark.read.schema(_schema_to_read(spark, path, table)).parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and _stored_bytes(rows) < cores * SMALLEST_SPLIT_BYTES:
+        # Runs of a file's rows stay together, so that they can still be summed before a shuffle.
         rows = rows.repartition(cores, "_metadata.file_size", F.expr("_metadata.row_index DIV 256"))
     return conform(rows, table)
 
@@ -37,9 +39,17 @@ def read_table(
 def stream_table(
     spark: SparkSession, data_dir: str, table: SourceTable, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Like `read_table`, but as a stream of the files that are there and of those that arrive."""
+    """Like `read_table`, but as a stream of the files that are there and of those that arrive.
+
+    Later files must name their columns like the first; as declared, if the folder is still empty.
+    """
     path = _path(data_dir, table)
-    reader = spark.readStream.schema(_schema_to_read(spark, path, table))
+    try:
+        reader = spark.readStream.schema(_schema_to_read(spark, path, table))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        reader = spark.readStream.schema(table.schema)
     if not SharedPath(spark, path).is_folder():
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{table.name}.parquet}}"

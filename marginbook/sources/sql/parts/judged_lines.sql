@@ -2,7 +2,8 @@
 WITH numbered AS (
     SELECT file_id, uploaded_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM (
-        SELECT *, regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') AS lines
+        SELECT *,
+            regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n') AS lines
         FROM plan_sheets)
 ), cut AS (
     SELECT *, CASE WHEN regexp_full_match(line || ';', '(("([^"]|"")*"|[^;"]*);)*') THEN [

@@ -15,6 +15,7 @@ from marginbook.functions.dates import (
     time_slot,
     utc_hour,
 )
+from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import KeyedTable, materialize, output_folder
 from marginbook.sources import PLAN_CHANGES, stream_table
 from marginbook.streaming.live import LiveTable, keep_current, with_cached_batch
@@ -27,7 +28,7 @@ _SLOT_KEY = ["editor_id", "slot"]
 
 
 def follow_activity(changes: DataFrame, root: str, interval: str | None = None) -> LiveTable:
-    """Count changes per UTC hour and kind, with those logged late and those without a usable key."""
+    """Count changes per UTC hour and kind, with those logged late or without a usable key."""
     delay = F.floor(micros_between("changed_at", "logged_at") / MICROS_PER_SECOND)
     hours = (
         changes.select(
@@ -82,8 +83,8 @@ def follow_sessions(changes: DataFrame, root: str, interval: str | None = None)
         stored = sessions.read()
         since = materialize(_rebuild_since(stored, changed))
         outdated = stored.join(since, "editor_id").where("session_start >= since")
-        recent = stored_activity.read().join(since, "editor_id").where("first_at >= since")
-        sessions.upsert(_sessions(recent), clear=outdated)
+        of_editors = join_hot_keys(stored_activity.read(), since, ["editor_id"])
+        sessions.upsert(_sessions(of_editors.where("first_at >= since")), clear=outdated)
 
     def store(changed: DataFrame, batch_number: int) -> None:
         if batch_number == 0:
@@ -118,7 +119,7 @@ def _sessions(activity: DataFrame) -> DataFrame:
         .select(*_SLOT_KEY, F.max("opened_at").over(in_time).alias("session_start"))
     )
     return (
-        activity.join(slots, _SLOT_KEY)
+        join_hot_keys(activity, slots, _SLOT_KEY)
         .groupBy(_SESSION_KEY)
         .agg(
             F.max("last_at").alias("session_end"),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marginbook.sinks import KeyedTable
+from marginbook.sinks import KeyedTable, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -38,12 +38,17 @@ def keep_current(
     the last one stopped. The batch that was under way is then delivered again, and ``apply`` must
     leave the same tables for it.
     """
+
+    def process(batch: DataFrame, batch_number: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.root}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(apply)
+        .foreachBatch(process)
         .start()
     )
     return LiveTable(table, query)

@@ -1,6 +1,7 @@
 -- uses: dated_changes
 WITH marked AS (
-    SELECT *, changed_at - lag(changed_at) OVER (PARTITION BY editor_id ORDER BY changed_at) AS pause
+    SELECT *,
+        changed_at - lag(changed_at) OVER (PARTITION BY editor_id ORDER BY changed_at) AS pause
     FROM dated_changes WHERE editor_id IS NOT NULL
 )
 SELECT editor_id, min(changed_at) AS session_start, max(changed_at) AS session_end,

@@ -15,6 +15,7 @@ REGULAR = ["МИКС", "ТОР-1", "top-2", "КОТ-11", "A;\"B\"", "idle", "lat
 STRAY = [None, "", " ", "TOP-1", "тор-", "КОТ-111", "КОТ-1", "top-3", "a\nb", "😀x", "￥x", "x"]
 SUBJECTS = ["Кружки", "Кружки", "кружки", "Ножи, наборы", "", None]
 ODD_DATES = [None, "", "31.02.2025", "1.1.25", "01.02.2025\n", " 1.2.2025", "итого", "٠١.٠١.2025"]
+ODD_AMOUNTS = [None, None, 0, -2, -0.5, 0.0001, 90]
 ODD_CELLS = [
     *(None, "", " ", "—", ".", ",", "н/д", "#ДЕЛ/0!", "４２", "ждём, пока. " * 900),
     *("12,5", "1 234,56 ₽", "12.50 шт.", "12.", ".5", "..5", "1.234,56", "-7", "(3.5)", "р.-9"),
@@ -57,12 +58,12 @@ class _Maker(random.Random):
 
     def row(self, article: str | None, day: date) -> Row:
         row = plan_row(article, day)
-        unpadded = f"{day.day}.{day.month}.{day.year}"
-        row["date_text"] = self.sometimes(0.04, ODD_DATES, self.choice([row["date_text"], unpadded]))
+        spellings = [row["date_text"], f"{day.day}.{day.month}.{day.year}"]
+        row["date_text"] = self.sometimes(0.04, ODD_DATES, self.choice(spellings))
         row["plan_year"] = self.sometimes(0.05, [None, 25, 2024, 2025], row["plan_year"])
         row["plan_month"] = self.sometimes(0.05, [None, 0, 13, 3, 10], row["plan_month"])
         for name in DECIMAL_MEASURES:
-            row[name] = self.sometimes(0.3, [None, None, 0, -2, -0.5, 0.0001, 90], self.randint(1, 6))
+            row[name] = self.sometimes(0.3, ODD_AMOUNTS, self.randint(1, 6))
         for name in TEXT_MEASURES:
             row[f"{name}_text"] = self.sometimes(0.2, ODD_CELLS, str(self.randint(0, 3)))
         if article == "idle":
@@ -83,7 +84,8 @@ class _Maker(random.Random):
 
     def directory(self) -> list[Row]:
         articles = [*REGULAR[:6], *REGULAR[:3], None, "", "unused", "😀y", "xx", "TOP-2"]
-        return self.with_copies([{"article": a, "subject": self.choice(SUBJECTS)} for a in articles])
+        entries = [{"article": article, "subject": self.choice(SUBJECTS)} for article in articles]
+        return self.with_copies(entries)
 
     def op(self) -> str:
         return self.sometimes(0.35, ["delete", "delete", "comment", "UPSERT"], "upsert")

@@ -23,9 +23,7 @@ from marginbook.sources.schemas import DECIMAL, SourceTable
 
 Row = dict[str, Any]
 
-TABLES = {
-    table.name: table for table in vars(sources).values() if isinstance(table, SourceTable)
-}
+TABLES = {table.name: table for table in vars(sources).values() if isinstance(table, SourceTable)}
 
 
 def plan_row(article: str | None, day: date | str | None, **cells: Any) -> Row:
@@ -147,16 +145,18 @@ def stop_at_commit(root_suffix: str, after: bool = False) -> Iterator[None]:
     """Expect the job inside to die just before, or ``after``, it commits to a certain table."""
     commit = Versions.commit
 
-    def dying_commit(versions: Versions, version: Version) -> None:
-        is_fatal = version.folder.rpartition("/")[0].endswith(root_suffix)
+    def dying_commit(versions: Versions, version: Version, **details: Any) -> None:
+        is_fatal = version.root.endswith(root_suffix)
         if after or not is_fatal:
-            commit(versions, version)
+            commit(versions, version, **details)
         if is_fatal:
             raise InterruptedError("stopped by the test")
 
-    with patch.object(Versions, "commit", dying_commit):
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
-            yield
+    with (
+        patch.object(Versions, "commit", dying_commit),
+        pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"),
+    ):
+        yield
 
 
 def _zoneless(result: DataFrame | pa.Table) -> pa.Table:

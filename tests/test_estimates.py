@@ -71,7 +71,8 @@ def test_sketches_hold_their_bounds_when_they_are_full(spark):
     )
     (row,) = rows_of(ad_share_quantiles(plan, directory_frame(spark), 2025))
     assert row["row_count"] == count
-    assert [100 * row[f"p{percent}"] for percent in PERCENTILES] == pytest.approx(PERCENTILES, abs=0.5)
+    ranks = [100 * row[f"p{percent}"] for percent in PERCENTILES]
+    assert ranks == pytest.approx(PERCENTILES, abs=0.5)
     counts = count_from_sketches(sketch_selling_articles(plan, directory_frame(spark), 2025), 2025)
     assert [row["articles"] for row in rows_of(counts)] == pytest.approx([100_001] * 6, rel=0.03)
 
@@ -98,5 +99,6 @@ def test_analogs_are_the_most_similar_of_the_subject(spark, data_dir):
             for place, best in enumerate(sorted(cosines.values(), reverse=True)[:5], start=1):
                 row = found.pop((article, place))
                 assert row["subject"] == subject
-                assert (row["similarity"], cosines.pop(row["analog"])) == pytest.approx((best, best))
+                assert row["similarity"] == pytest.approx(best)
+                assert cosines.pop(row["analog"]) == pytest.approx(best)
     assert not found

@@ -102,7 +102,7 @@ def test_iso_weeks_cross_year_ends(spark):
         (date(2021, 1, 3), date(2020, 12, 28), 2020),
     ]
     days = spark.createDataFrame([week[:1] for week in weeks], "day date")
-    assert [tuple(row) for row in days.select("day", week_start("day"), iso_year("day")).collect()] == weeks
+    assert days.select("day", week_start("day"), iso_year("day")).collect() == weeks
 
 
 def test_days_and_hours_are_utc_in_any_session(spark):
@@ -112,7 +112,8 @@ def test_days_and_hours_are_utc_in_any_session(spark):
 
 
 def test_a_ratio_needs_a_positive_divisor(spark):
-    cases = [(6, 3, 2.0), (6, 0, 0.0), (6, -3, 0.0), (6, None, 0.0), (None, 3, None), (None, 0, 0.0)]
+    cases = [(6, 3, 2.0), (6, 0, 0.0), (6, -3, 0.0), (6, None, 0.0)]
+    cases += [(None, 3, None), (None, 0, 0.0)]
     rows = spark.createDataFrame(cases, "n int, d int, wanted double")
     assert all(got == wanted for got, wanted in rows.select(ratio("n", "d"), "wanted").collect())
 

@@ -107,7 +107,8 @@ def test_a_plan_with_little_to_learn_from_is_still_scored(spark, target, first_d
     plan = plan_frame(spark, [plan_row("A", day, **cells) for day in days_from(first_day, 90)])
     predicted = at_first_origin(forecast_revenue(plan, TRIAL, target), "predicted")
     assert predicted == pytest.approx({"A": 140})
-    assert at_first_origin(assess_risk(plan, TRIAL, target), "risk") == pytest.approx({"A": 0.5}, 0.1)
+    risk = at_first_origin(assess_risk(plan, TRIAL, target), "risk")
+    assert risk == pytest.approx({"A": 0.5}, rel=0.1)
 
 
 def test_subjects_are_guessed_without_the_held_out_labels(spark, plan, sample_dir):
@@ -127,7 +128,8 @@ def test_subjects_are_guessed_without_the_held_out_labels(spark, plan, sample_di
     ]
     known = Counter(label for _, role, label in articles if role == "train")
     tested = [label for _, role, label in articles if role == "test"]
-    assert held_out_accuracy(suggestions) >= tested.count(max(known, key=known.get)) / len(tested) + 0.3
+    always_commonest = tested.count(max(known, key=known.get)) / len(tested)
+    assert held_out_accuracy(suggestions) >= always_commonest + 0.3
     guesses = values_of(suggestions, "article", "predicted", "confidence")
     assert all(subject in known and 0 <= confidence <= 1 for _, subject, confidence in guesses)
 
@@ -144,12 +146,14 @@ def test_segments_are_compact_and_settled(spark, sample_dir, target):
         """
         -- uses: year_rows
         SELECT greatest(least(sum(margin_forecast) / sum(revenue_fact), 1), -1),
-            least(sum(ads_fact) / sum(revenue_fact), 1), least(sum(revenue_fact) / sum(orders_fact), 1)
+            least(sum(ads_fact) / sum(revenue_fact), 1),
+            least(sum(revenue_fact) / sum(orders_fact), 1)
         FROM year_rows WHERE plan_month <= 9 AND article IS NOT NULL GROUP BY article
         HAVING sum(revenue_fact) > 0 AND sum(orders_fact) > 0 ORDER BY article
         """,
     )
-    rows = values_of(article_segments(spark, sample_dir, target=target), "article", *RATES, "segment")
+    segmented = article_segments(spark, sample_dir, target=target)
+    rows = values_of(segmented, "article", *RATES, "segment")
     points, segments = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
     assert points == pytest.approx(np.array(wanted))
     points /= points.std(axis=0)
@@ -163,5 +167,6 @@ def test_segments_are_compact_and_settled(spark, sample_dir, target):
 
 @pytest.mark.parametrize("margins", [[0.1], [0.1, 0.1], [0.1, 0.1, 0.7]])
 def test_fewer_distinct_articles_than_segments(spark, margins):
-    rates = spark.createDataFrame([("A", margin, 0.0, 1.0) for margin in margins], ["article", *RATES])
+    rows = [("A", margin, 0.0, 1.0) for margin in margins]
+    rates = spark.createDataFrame(rows, ["article", *RATES])
     assert len(set(values_of(assign_segments(rates), "segment"))) == len(set(margins))

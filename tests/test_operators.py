@@ -80,8 +80,9 @@ def test_neighbours_are_the_true_nearest(spark, cell_size):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     lists = defaultdict(list)
     for row in sorted(found, key=lambda row: row["place"]):
-        assert row["similarity"] == pytest.approx(units[int(row["id"])] @ units[int(row["neighbour"])])
-        lists[int(row["id"])].append(int(row["neighbour"]))
+        point, neighbour = int(row["id"]), int(row["neighbour"])
+        assert row["similarity"] == pytest.approx(units[point] @ units[neighbour])
+        lists[point].append(neighbour)
     for point, group in enumerate(groups):
         others = set(np.flatnonzero(groups == group)) - {point}
         best = np.sort(units[list(others)] @ units[point])[::-1][:5]
@@ -93,10 +94,10 @@ def test_no_text_within_one_edit_is_missed(spark):
     forms = ["".join(chars) for size in range(6) for chars in itertools.product("aя😀", repeat=size)]
     forms += ["ab" * 300, "ab" * 299 + "b"]
     chosen = random.Random(2).choices(forms, k=50) + ["", "a", forms[-2]]
-    queries, known = (
-        spark.createDataFrame([(f"{at:03}", form) for at, form in enumerate(side)], ["name", "form"])
-        for side in (forms, chosen)
-    )
+
+    def named(side):
+        rows = [(f"{number:03}", form) for number, form in enumerate(side)]
+        return spark.createDataFrame(rows, ["name", "form"])
 
     def cuts(text):
         return [text[:at] + text[at + 1 :] for at in range(len(text))]
@@ -106,7 +107,7 @@ def test_no_text_within_one_edit_is_missed(spark):
             return sum(a != b for a, b in zip(left, right))
         return 1 if left in cuts(right) or right in cuts(left) else 2
 
-    found = by_key(closest_within_one_edit(queries, known), "name")
+    found = by_key(closest_within_one_edit(named(forms), named(chosen)), "name")
     assert len(found) == len(forms)
     for name, row in found.items():
         form = forms[int(name)]

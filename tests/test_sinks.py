@@ -2,13 +2,21 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marginbook.sinks import KeyedTable, PartitionedTable, StoredTable, materialize
+from marginbook.sinks import (
+    KeyedTable,
+    PartitionedTable,
+    StoredTable,
+    Versions,
+    materialize,
+    scratch_scope,
+)
 from marginbook.sinks.workspace import shared_folder
 from tests.support import physical_plan, values_of
 
@@ -24,7 +32,8 @@ def content(table):
 def test_a_failed_write_leaves_the_old_table(spark, target):
     table = StoredTable(spark, target)
     table.replace(pairs(spark, (1, "old")))
-    failing = spark.range(100).selectExpr("INT(id) key", "IF(id = 99, raise_error('lost'), 'x') value")
+    fails_at_the_end = "IF(id = 99, raise_error('lost'), 'x') AS value"
+    failing = spark.range(100).selectExpr("INT(id) AS key", fails_at_the_end)
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.replace(failing)
     assert content(table) == [(1, "old")]
@@ -73,6 +82,26 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert rows.collect() == rows.collect()
 
 
+def test_a_scope_removes_its_own_scratch_files_only(spark):
+    def is_there(file):
+        return Path(urlparse(file).path).exists()
+
+    outside = materialize(spark.range(1)).inputFiles()
+    with scratch_scope():
+        inside = materialize(spark.range(1)).inputFiles()
+        assert all(map(is_there, inside))
+    assert all(map(is_there, outside)) and not any(map(is_there, inside))
+
+
+def test_the_newest_of_many_commits_is_found(spark, target):
+    versions = Versions(spark, target)
+    for number in range(19):
+        versions.commit(versions.begin(is_patch=number % 8 > 0), number=number)
+        assert [v.details["number"] for v in versions.current()] == [
+            *range(number // 8 * 8, number + 1)
+        ]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = {"spark.checkpoint.dir": "hdfs:///shared/"}

@@ -63,7 +63,7 @@ def test_shuffled_deliveries_and_stops(spark, awkward_dir, tmp_path, job, source
 
 
 def test_a_running_query_raises_updates_and_withdraws_an_alert(spark, tmp_path, target):
-    deliver(tmp_path, "sales_plan", arrow_table(SALES_PLAN, []))
+    (tmp_path / "sales_plan.parquet").mkdir()
     rows = stream_table(spark, str(tmp_path), SALES_PLAN)
     live = follow_low_stock(rows, DEFAULT_PERIOD, target, interval="100 milliseconds")
 
@@ -87,7 +87,8 @@ def test_a_late_change_joins_two_sessions(spark, tmp_path, target):
     def sessions_after(*minutes):
         edits = [change(m, m, "upsert", plan_row(f"A{m % 2}", None), editor_id=1) for m in minutes]
         deliver(tmp_path, "plan_changes", arrow_table(PLAN_CHANGES, edits))
-        sessions = follow_sessions(stream_table(spark, str(tmp_path), PLAN_CHANGES), target).finish()
+        changes = stream_table(spark, str(tmp_path), PLAN_CHANGES)
+        sessions = follow_sessions(changes, target).finish()
         return values_of(sessions, "session_start", "changes", "articles")
 
     def at(hour, minute):

@@ -104,7 +104,8 @@ def test_a_draft_follows_level_season_and_peers(spark):
         return plan_row(article, day, margin_forecast=30, ads_fact_text="10", **cells)
 
     veterans = [f"old-{number}" for number in range(45)]
-    rows = [selling(article, day) for article in veterans for day in days_from(date(2025, 1, 1), 288)]
+    year_so_far = days_from(date(2025, 1, 1), 288)
+    rows = [selling(article, day) for article in veterans for day in year_so_far]
     rows += [plan_row("new", day, revenue_plan=80) for day in days_from(date(2025, 10, 20), 10)]
     rows += [selling("withdrawn", day) for day in days_from(date(2025, 8, 1), 40)]
     rows += [selling("misspelt", date(2025, 10, 15))]
@@ -126,10 +127,11 @@ def test_an_earlier_draft_beats_the_hand_made_plan_without_seeing_the_future(spa
     mid_june = ReportPeriod(2025, date(2025, 6, 16))
     draft = draft_quarter(plan, directory, mid_june)
     outcome = by_article_day(plan).agg(*measure_sums("revenue_fact", "revenue_plan"))
+    rivals = ("drafted", "revenue_plan")
     months = (
         outcome.join(draft.selectExpr(*DAY_KEY, "revenue_plan AS drafted"), DAY_KEY)
         .groupBy("article", F.month("plan_date"))
-        .agg(*(F.expr(f"abs(sum({name} - revenue_fact)) {name}") for name in ("drafted", "revenue_plan")))
+        .agg(*(F.expr(f"abs(sum({name} - revenue_fact)) AS {name}") for name in rivals))
     )
     drafted, by_hand = months.selectExpr("sum(drafted)", "DOUBLE(sum(revenue_plan))").first()
     assert drafted < 0.9 * by_hand

@@ -184,6 +184,22 @@ def test_a_summary_is_published_in_order_and_once(spark, awkward_dir, target, jo
     assert_same_rows(spark.table(f"analytics.{job.__name__}"), first)
 
 
+def test_keys_can_be_shown_under_their_titles(spark, directory):
+    plan = plan_frame(spark, PLAN)
+    titled = publishing.with_titles(monthly.summarize_months(plan, directory, MID_JUNE))
+    assert titled.columns[:4] == ["артикул", "мес", "end_of_month", "предмет"]
+    titled = publishing.with_titles(weekly.summarize_weeks(plan, MID_JUNE))
+    assert titled.columns[:3] == ["год", "нед", "артикул"]
+
+
+def test_a_table_whose_files_are_gone_can_be_published_again(spark, directory, target):
+    plan = plan_frame(spark, PLAN)
+    publish([monthly.draft(plan, directory, MID_JUNE)], target)
+    spark.sql("ALTER TABLE analytics.monthly_summary SET LOCATION ?", [f"{target}/gone"])
+    (table,) = publish([monthly.draft(plan, directory, MID_JUNE)], f"{target} и другая папка")
+    assert table.count() == 5
+
+
 def test_a_strict_run_stops_on_just_the_cells_that_are_listed(spark, awkward_dir, target):
     plan = read_table(spark, awkward_dir, SALES_PLAN)
     directory = read_table(spark, awkward_dir, PRODUCT_DIRECTORY)

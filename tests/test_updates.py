@@ -126,7 +126,10 @@ def test_an_older_upsert_never_revives_a_deleted_day(spark, target):
 def test_a_backfill_resumes_and_replaces_single_runs(spark, target, monkeypatch, caplog):
     monkeypatch.setattr(backfill, "RUNS_PER_PASS", 2)
     years = {1: 2023, 2: 2025, 3: 2025, 4: None}
-    requests = [{"run_id": n, "report_year": y, "as_of": date(2025, 6, 1)} for n, y in years.items()]
+    requests = [
+        {"run_id": run_id, "report_year": year, "as_of": date(2025, 6, 1)}
+        for run_id, year in years.items()
+    ]
     passes = []
 
     def run(rows, redo=()):
@@ -149,7 +152,7 @@ def test_a_backfill_resumes_and_replaces_single_runs(spark, target, monkeypatch,
 
 def test_reloading_one_year_leaves_the_others(spark, target):
     def plan(stock):
-        rows = [plan_row("A", None, plan_year=year, stock_text=stock) for year in (2024, 2025, None)]
+        rows = [{"plan_year": year, "stock_text": stock} for year in (2024, 2025, None)]
         return plan_frame(spark, rows)
 
     load_typed_plan(plan("1"), target)
@@ -186,9 +189,9 @@ def test_sheets_reach_the_summary_through_a_stop_at_every_stage(spark, awkward_d
 
 def test_any_code_survives_the_export_and_a_new_export_replaces_it(spark, target):
     def export(codes):
-        plan = plan_frame(spark, [plan_row(c, date(2025, 1, 1), margin_plan=-0.0001) for c in codes])
+        rows = [plan_row(code, date(2025, 1, 1), margin_plan=-0.0001) for code in codes]
         directory = directory_frame(spark, *zip(codes, codes))
-        return export_grid(month_grid(plan, directory, 2025), target)
+        return export_grid(month_grid(plan_frame(spark, rows), directory, 2025), target)
 
     # Codes made up to trip a CSV reader.
     codes = [" А, б ", " ", '""', 'a;"b"', "a\\", "#a", "a\r\nb", "a\r", "article", "\N{BOM}a"]
