@@ -4,7 +4,7 @@ Both readings drop everything but ASCII digits and separators, so units, spaces
 A blank cell reads as 0. A rest that is no number, or too large, reads as null: it is unreadable.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,54 +12,46 @@ from pyspark.sql import functions as F
 AMOUNT = "decimal(18,4)"
 SPACES = " \N{NO-BREAK SPACE}"
 
-# The characters of a typed number that count.
+# The characters of a typed number that count, and what each reading makes of that rest.
 _KEPT = "0-9.,"
+_MONTHLY = "trim(TRAILING '.' FROM replace({rest}, ',', '.'))"
+_WEEKLY = "replace({rest}, ',', '')"
 
 
-def monthly_reading(text: Column | str) -> Column:
+def monthly_reading(column: str) -> Column:
     """A comma is a decimal point and trailing dots are dropped: ``'1 234,5 руб.'`` is 1234.5."""
-    return _monthly_amount(F.regexp_replace(text, f"[^{_KEPT}]+", ""))
+    return _amount(_MONTHLY, f"regexp_replace({column}, '[^{_KEPT}]+', '')")
 
 
-def weekly_reading(text: Column | str) -> Column:
+def weekly_reading(column: str) -> Column:
     """A comma is dropped and every dot stays: ``'12,5'`` is 125, ``'1.5 шт.'`` is unreadable."""
-    return _weekly_amount(F.regexp_replace(text, f"[^{_KEPT}]+", ""))
+    return _amount(_WEEKLY, f"regexp_replace({column}, '[^{_KEPT}]+', '')")
 
 
 def with_monthly_readings(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each measure as the `monthly_reading` of its column ``<measure>_text``."""
-    return _with_readings(rows, measures, _monthly_amount)
+    return _with_readings(rows, measures, _MONTHLY)
 
 
 def with_weekly_readings(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each measure as the `weekly_reading` of its column ``<measure>_text``."""
-    return _with_readings(rows, measures, _weekly_amount)
+    return _with_readings(rows, measures, _WEEKLY)
 
 
-def _with_readings(
-    rows: DataFrame, measures: Sequence[str], amount: Callable[[Column], Column]
-) -> DataFrame:
+def _with_readings(rows: DataFrame, measures: Sequence[str], reading: str) -> DataFrame:
     """Clean all of a row's cells in one pass of the pattern.
 
     With a pattern for each of a dozen cells, the code that Spark generates outgrows what the JVM
     will compile, and the scan runs at half speed.
     """
-    cells = ", ".join(f"replace(coalesce({name}_text, ''), ';')" for name in measures)
-    rests = F.split(F.regexp_replace(F.expr(f"concat_ws(';', {cells})"), f"[^{_KEPT};]+", ""), ";")
-    readings = {name: amount(F.get("_rests", index)) for index, name in enumerate(measures)}
-    return rows.withColumn("_rests", rests).withColumns(readings).drop("_rests")
+    cells = ", ".join(f"replace(coalesce({name}_text, ''), ';', '')" for name in measures)
+    rests = F.expr(f"split(regexp_replace(concat_ws(';', {cells}), '[^{_KEPT};]+', ''), ';')")
+    amounts = {name: _amount(reading, f"get(_rests, {at})") for at, name in enumerate(measures)}
+    return rows.withColumn("_rests", rests).withColumns(amounts).drop("_rests")
 
 
-def _monthly_amount(rest: Column) -> Column:
-    return _amount(F.rtrim(F.replace(rest, F.lit(","), F.lit(".")), F.lit(".")))
-
-
-def _weekly_amount(rest: Column) -> Column:
-    return _amount(F.replace(rest, F.lit(",")))
-
-
-def _amount(digits: Column) -> Column:
-    return F.coalesce(F.nullif(digits, F.lit("")), F.lit("0")).try_cast(AMOUNT)
+def _amount(reading: str, rest: str) -> Column:
+    return F.expr(f"try_cast(coalesce(nullif({reading.format(rest=rest)}, ''), '0') AS {AMOUNT})")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -70,9 +62,9 @@ def at_least_zero(value: Column | str) -> Column:
     return F.greatest(value, F.lit(0))
 
 
-def typed_number(text: Column | str) -> Column:
+def typed_number(column: str) -> Column:
     """The reading that all analyses use: the monthly one, with unreadable cells as 0."""
-    return or_zero(monthly_reading(text))
+    return or_zero(monthly_reading(column))
 
 
 def unsigned(amount: Column | str) -> Column:

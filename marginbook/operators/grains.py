@@ -83,9 +83,18 @@ def dated_rows(plan: DataFrame, since: date | None = None, before: date | None =
         wanted &= F.col("plan_date") >= since
     if before is not None:
         wanted &= F.col("plan_date") < before
+    if since is not None and before is not None and 0 < (before - since).days <= 366:
+        plan = plan.where(_ends_like_a_day_between(since, before))
     return with_plan_date(plan).where(wanted)
 
 
+def _ends_like_a_day_between(since: date, before: date) -> Column:
+    """A loose test of the typed month and year that, unlike the parsed date, reaches the scan."""
+    days = map(date.fromordinal, range(since.toordinal(), before.toordinal()))
+    endings = sorted({f"{day.month}.{day.year:04}" for day in days})
+    return F.expr(" OR ".join(f"endswith(date_text, '{ending}')" for ending in endings))
+
+
 def with_article(rows: DataFrame) -> DataFrame:
     """The rows that name an article."""
     return rows.where("article IS NOT NULL")

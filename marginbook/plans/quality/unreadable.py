@@ -49,12 +49,16 @@ def unreadable_cells(
     period: ReportPeriod = DEFAULT_PERIOD,
     target: str | None = None,
 ) -> DataFrame:
-    """Store and return every cell that would stop a strict run, and log each report's verdict."""
+    """Store and return every cell that would stop a strict run, and judge each report.
+
+    The `verdicts` are logged, and kept with the table's version.
+    """
     plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
     table = StoredTable(spark, f"{output_folder(spark, target)}/unreadable_cells")
-    table.replace(find_unreadable_cells(plan, period.year))
-    findings = table.read()
-    for report, verdict in verdicts(findings).items():
+    version = table.stage(find_unreadable_cells(plan, period.year))
+    judged = verdicts(table.rows_in(version))
+    table.versions.commit(version, verdicts=judged)
+    for report, verdict in judged.items():
         level = logging.INFO if verdict == "pass" else logging.WARNING
         log.log(level, "strict %s run for %s: %s", report, period.year, verdict)
-    return findings
+    return table.read()

@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marginbook.sinks import StoredTable, point_table_at
+from marginbook.sinks import StoredTable, Version, point_table_at
 
 SCHEMA = "analytics"
 
@@ -79,13 +81,18 @@ def publish(
     of files, so it is paid for only when a table is read in order.
     """
     spark = drafts[0].rows.sparkSession
-    checked = []
-    for draft in drafts:
-        store = StoredTable(spark, f"{target}/{draft.table}")
-        version = store.stage(draft.rows.sortWithinPartitions(draft.order))
-        checked.append((draft.table, store, version, _check_readable(draft, strict)))
-    for table, store, version, unreadable in checked:
-        store.versions.commit(version, unreadable_cells=unreadable)
+    stores = {draft.table: StoredTable(spark, f"{target}/{draft.table}") for draft in drafts}
+
+    def stage(draft: Draft) -> Version:
+        return stores[draft.table].stage(draft.rows.sortWithinPartitions(draft.order))
+
+    # Written side by side, each summary fills the cores that the other's last tasks leave idle.
+    with ThreadPoolExecutor(len(drafts)) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(stage), draft) for draft in drafts]
+    versions = [write.result() for write in writes]
+    unreadable = [_check_readable(draft, strict) for draft in drafts]
+    for (table, store), version, counts in zip(stores.items(), versions, unreadable):
+        store.versions.commit(version, unreadable_cells=counts)
         point_table_at(spark, f"{schema}.{table}", version, home=target)
     return [spark.table(f"{schema}.{draft.table}").orderBy(draft.order) for draft in drafts]
 

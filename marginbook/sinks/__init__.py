@@ -2,13 +2,14 @@
 
 from marginbook.sinks.catalog import point_table_at
 from marginbook.sinks.tables import KeyedTable, PartitionedTable, StoredTable
-from marginbook.sinks.versions import Versions
+from marginbook.sinks.versions import Version, Versions
 from marginbook.sinks.workspace import materialize, output_folder, scratch_scope
 
 __all__ = [
     "KeyedTable",
     "PartitionedTable",
     "StoredTable",
+    "Version",
     "Versions",
     "materialize",
     "output_folder",

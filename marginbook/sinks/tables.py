@@ -1,9 +1,10 @@
 """Parquet tables that are replaced as a whole, by key or by partition, each in one step."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,26 +28,27 @@ class StoredTable:
             raise FileNotFoundError(f"there is no table at {self.root}")
         return self._combine(versions)
 
-    def stage(self, rows: DataFrame, **details) -> Version:
+    def stage(self, rows: DataFrame, **details: Any) -> Version:
         """Write rows as a version that stays unseen until it is committed."""
         version = self.versions.begin(schema=rows.schema.jsonValue(), **details)
         self._write(rows, version.data)
         return version
 
+    def rows_in(self, version: Version) -> DataFrame:
+        """The rows that were written in one version, committed or not."""
+        schema = StructType.fromJson(version.details["schema"])
+        return self.spark.read.schema(schema).parquet(version.data)
+
     def replace(self, rows: DataFrame) -> None:
         self.versions.commit(self.stage(rows))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _rows(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.details["schema"])
-        return self.spark.read.schema(schema).parquet(version.data)
-
     def _combine(self, versions: list[Version]) -> DataFrame:
         if len(versions) > 1:
             raise ValueError(f"{self.root} has patches; open it as the kind of table that it is")
-        return self._rows(versions[0])
+        return self.rows_in(versions[0])
 
 
 class KeyedTable(StoredTable):
@@ -75,7 +77,7 @@ class KeyedTable(StoredTable):
             self.replace(self.read())
 
     def _combine(self, versions: list[Version]) -> DataFrame:
-        layers = [self._rows(version) for version in versions]
+        layers = [self.rows_in(version) for version in versions]
         if len(layers) == 1:
             return layers[0]
         replaced = [self._replaced_keys(*patch) for patch in zip(versions[1:], layers[1:])]
@@ -119,14 +121,13 @@ class PartitionedTable(StoredTable):
         for position, version in enumerate(versions):
             replaced_since = _partitions_of(versions[position + 1 :])
             if not (version.is_patch and _partitions_of([version]) <= replaced_since):
-                layers.append(self._rows(version).where(f"NOT {self._is_one_of(replaced_since)}"))
+                layers.append(self.rows_in(version).where(~self._is_one_of(replaced_since)))
         columns = StructType.fromJson(versions[-1].details["schema"]).names
         return reduce(DataFrame.unionByName, layers).select(columns)
 
-    def _is_one_of(self, values: Sequence[int | None] | set[int | None]) -> str:
-        listed = ", ".join(str(int(value)) for value in values if value is not None) or "NULL"
-        among_listed = f"coalesce({self.column} IN ({listed}), false)"
-        return f"IF({self.column} IS NULL, {None in values}, {among_listed})"
+    def _is_one_of(self, values: Collection[int | None]) -> Column:
+        is_listed = F.col(self.column).isin([value for value in values if value is not None])
+        return F.when(F.isnull(self.column), None in values).otherwise(is_listed)
 
 
 def _stacked(frames: list[DataFrame], alias: str) -> DataFrame:

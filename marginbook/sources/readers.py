@@ -29,15 +29,15 @@ def read_table(
     """
     path = _path(data_dir, table)
     rows = spark.read.schema(_schema_to_read(spark, path, table)).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _stored_bytes(rows) < cores * SMALLEST_SPLIT_BYTES:
-        # Runs of a file's rows stay together, so that they can still be summed before a shuffle.
-        rows = rows.repartition(cores, "_metadata.file_size", F.expr("_metadata.row_index DIV 256"))
-    return conform(rows, table)
+    return conform(_dealt_out(rows) if spread and _is_small(rows) else rows, table)
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: SourceTable, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    table: SourceTable,
+    spread: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Like `read_table`, but as a stream of the files that are there and of those that arrive.
 
@@ -45,15 +45,18 @@ def stream_table(
     """
     path = _path(data_dir, table)
     try:
-        reader = spark.readStream.schema(_schema_to_read(spark, path, table))
+        schema = _schema_to_read(spark, path, table)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        reader = spark.readStream.schema(table.schema)
+        schema = table.schema
     if not SharedPath(spark, path).is_folder():
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{table.name}.parquet}}"
-    return conform(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path), table)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    rows = reader.parquet(path)
+    is_spread = spread and _is_small(spark.read.schema(schema).parquet(path))
+    return conform(_dealt_out(rows) if is_spread else rows, table)
 
 
 def conform(rows: DataFrame, table: SourceTable) -> DataFrame:
@@ -71,8 +74,16 @@ def _path(data_dir: str, table: SourceTable) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def _stored_bytes(files: DataFrame) -> int:
-    return files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+def _is_small(files: DataFrame) -> bool:
+    stored_bytes = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return stored_bytes < files.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Runs of a file's rows stay together, so that they can still be summed before a shuffle."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    run = F.expr("hash(_metadata.file_name, _metadata.row_index DIV 256)")
+    return files.withColumn("_run", run).repartition(cores, "_run").drop("_run")
 
 
 def _find_columns(schema: T.StructType, table: SourceTable) -> dict[Field, T.StructField]:

@@ -28,6 +28,19 @@ _WELL_QUOTED_LINE = rf"\A{_CELL}(?:;{_CELL})*+\z"
 _INTEGER_COLUMNS = ["plan_year", "plan_month"]
 
 
+def files_as_sheets(files: DataFrame) -> DataFrame:
+    """UTF-8 files from Spark's ``binaryFile`` source, batch or stream, as rows of ``plan_sheets``.
+
+    A file keeps its id when it is uploaded again under the same path, and so replaces itself.
+    """
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+    )
+
+
 def sheet_lines(sheets: DataFrame) -> DataFrame:
     """One row per non-empty line below a title line, with the plan's columns and a ``verdict``.
 

@@ -57,7 +57,7 @@ def stream_monthly_summary(
 ) -> DataFrame:
     """Bring the streamed monthly summary up to date with new plan files, and return it."""
     return follow_monthly_summary(
-        stream_table(spark, data_dir, SALES_PLAN),
+        stream_table(spark, data_dir, SALES_PLAN, spread=True),
         read_table(spark, data_dir, PRODUCT_DIRECTORY),
         period,
         f"{output_folder(spark, target)}/live_monthly_summary/{period.label}",
@@ -71,5 +71,6 @@ def stream_weekly_summary(
     target: str | None = None,
 ) -> DataFrame:
     """Bring the streamed weekly summary up to date with new plan files, and return it."""
+    plan_rows = stream_table(spark, data_dir, SALES_PLAN, spread=True)
     root = f"{output_folder(spark, target)}/live_weekly_summary/{period.label}"
-    return follow_weekly_summary(stream_table(spark, data_dir, SALES_PLAN), period, root).finish()
+    return follow_weekly_summary(plan_rows, period, root).finish()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marginbook import DEFAULT_PERIOD
 from marginbook.jobs import JOBS
+from marginbook.operators.grains import dated_rows
 from marginbook.plans.loading.merges import merge_plan_changes
 from marginbook.plans.loading.typed_plan import typed_rows
 from marginbook.plans.summaries import backfill, monthly, weekly
@@ -88,6 +89,16 @@ def test_a_job_reads_only_its_columns(spark, sample_dir):
     assert re.findall(r"(\w+)#", scan[1]) == ["article", "date_text"]
 
 
+def test_a_range_of_days_narrows_the_scan(plan):
+    days = dated_rows(plan, date(2025, 10, 9), date(2025, 10, 16))
+    assert "StringEndsWith(date_text,10.2025)" in physical_plan(days)
+
+
+@pytest.mark.parametrize("job", ["audit_sample", "top_articles_by_return"])
+def test_a_subjects_list_is_cut_on_the_map_side(spark, sample_dir, job):
+    assert re.search("WindowGroupLimit .*, Partial", physical_plan(JOBS[job](spark, sample_dir)))
+
+
 def test_wide_reports_stay_small_enough_for_the_jvm_to_compile(spark, plan, directory, capsys):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         monthly.draft(plan, directory, DEFAULT_PERIOD).rows.explain("codegen")

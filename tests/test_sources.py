@@ -16,7 +16,7 @@ from marginbook.sources import (
     read_table,
     stream_table,
 )
-from marginbook.sources.sheets import sheet_lines
+from marginbook.sources.sheets import files_as_sheets, sheet_lines
 from tests.support import arrow_table, assert_same_rows, frame, plan_frame, plan_row, values_of
 
 ROW = plan_row("A", date(2025, 6, 1), margin_plan=1, stock_text="2", stock_ff_text="3")
@@ -93,3 +93,12 @@ def test_a_long_cell_full_of_quotes_is_read_whole(spark):
     quoted = note.replace('"', '""')
     lines = lines_of(spark, f'артикул;дата;остаток\nA;1.2.2025;"{quoted}"\n')
     assert values_of(lines, "stock_text") == [(note,)]
+
+
+def test_a_folder_of_files_serves_as_uploads(spark, tmp_path):
+    (tmp_path / "plan.csv").write_text("артикул;дата\nЯ;1.2.2025\n", encoding="utf-8-sig")
+    (tmp_path / "legacy.csv").write_text("артикул;дата\nЯ;1.2.2025\n", encoding="cp1251")
+    sheets = files_as_sheets(spark.read.format("binaryFile").load(str(tmp_path)))
+    assert values_of(conform(sheets, PLAN_SHEETS), "file_name") == [("legacy.csv",), ("plan.csv",)]
+    lines = values_of(sheet_lines(sheets), "verdict", "article")
+    assert lines == [("accepted", "Я"), ("bad_key", None)]
