@@ -34,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("marginbook", description="Plan-versus-fact sales reporting.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        purpose = inspect.getdoc(job).splitlines()[0]
+        purpose = inspect.getdoc(job).splitlines()[0].replace("`", "")
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("source", help="folder that holds the source tables as Parquet")
         command.add_argument("--output", help="new folder for the result; else its top is shown")

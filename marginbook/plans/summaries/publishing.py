@@ -1,6 +1,7 @@
 """Publishing summaries: write them aside, check what couldn't be read, then switch over."""
 
 import logging
+import threading
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ KEY_TITLES = {
 
 log = logging.getLogger(__name__)
 
+# Jobs in several threads may publish under one name; each must read back its own version.
+_switching = threading.Lock()
+
 
 class UnreadableCellsError(ValueError):
     """A strict run met numbers or dates that it can't read, and published nothing."""
@@ -91,10 +95,11 @@ def publish(
         writes = [pool.submit(inheritable_thread_target(spark)(stage), draft) for draft in drafts]
     versions = [write.result() for write in writes]
     unreadable = [_check_readable(draft, strict) for draft in drafts]
-    for (table, store), version, counts in zip(stores.items(), versions, unreadable):
-        store.versions.commit(version, unreadable_cells=counts)
-        point_table_at(spark, f"{schema}.{table}", version, home=target)
-    return [spark.table(f"{schema}.{draft.table}").orderBy(draft.order) for draft in drafts]
+    with _switching:
+        for (table, store), version, counts in zip(stores.items(), versions, unreadable):
+            store.versions.commit(version, unreadable_cells=counts)
+            point_table_at(spark, f"{schema}.{table}", version, home=target)
+        return [spark.table(f"{schema}.{draft.table}").orderBy(draft.order) for draft in drafts]
 
 
 def _check_readable(draft: Draft, strict: bool) -> dict[str, int]:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins that meet the catch-all article row by row rely on Spark splitting their partitions.
+    # Joins that meet a hot key row by row rely on Spark splitting their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The streams accept rows however late, so their state has to live outside the heap.
@@ -24,3 +24,8 @@ SETTINGS = {
 def build_session(name: str = "marginbook", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -14,10 +14,11 @@ from marginbook.sinks.versions import Version, Versions
 class StoredTable:
     """A table under ``root`` that is replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **layout: Any):
         self.spark = spark
         self.root = root
         self.versions = Versions(spark, root)
+        self._layout = layout
 
     def exists(self) -> bool:
         return bool(self.versions.current())
@@ -30,7 +31,7 @@ class StoredTable:
 
     def stage(self, rows: DataFrame, **details: Any) -> Version:
         """Write rows as a version that stays unseen until it is committed."""
-        version = self.versions.begin(schema=rows.schema.jsonValue(), **details)
+        version = self.versions.begin(schema=rows.schema.jsonValue(), **self._layout, **details)
         self._write(rows, version.data)
         return version
 
@@ -47,7 +48,7 @@ class StoredTable:
 
     def _combine(self, versions: list[Version]) -> DataFrame:
         if len(versions) > 1:
-            raise ValueError(f"{self.root} has patches; open it as the kind of table that it is")
+            raise ValueError(f"{self.root} has patches; read it through open_table")
         return self.rows_in(versions[0])
 
 
@@ -59,7 +60,7 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_patches: int = 24):
-        super().__init__(spark, root)
+        super().__init__(spark, root, keys=list(keys))
         self.keys = list(keys)
         self.max_patches = max_patches
 
@@ -101,7 +102,7 @@ class PartitionedTable(StoredTable):
     """A table with a folder for each value of an integer column, replaced folder by folder."""
 
     def __init__(self, spark: SparkSession, root: str, column: str):
-        super().__init__(spark, root)
+        super().__init__(spark, root, partition_column=column)
         self.column = column
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[int | None]) -> None:
@@ -130,6 +131,16 @@ class PartitionedTable(StoredTable):
         return F.when(F.isnull(self.column), None in values).otherwise(is_listed)
 
 
+def open_table(spark: SparkSession, root: str) -> StoredTable:
+    """The table that a job has stored under ``root``, of whichever kind it is."""
+    details = Versions(spark, root).newest().details
+    if "keys" in details:
+        return KeyedTable(spark, root, details["keys"])
+    if "partition_column" in details:
+        return PartitionedTable(spark, root, details["partition_column"])
+    return StoredTable(spark, root)
+
+
 def _stacked(frames: list[DataFrame], alias: str) -> DataFrame:
     numbered = (frame.withColumn("_layer", F.lit(number)) for number, frame in enumerate(frames))
     return reduce(DataFrame.unionByName, numbered).alias(alias)

@@ -1,11 +1,13 @@
 """Running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marginbook.session import is_local
 from marginbook.sinks import KeyedTable, scratch_scope
 
 
@@ -44,14 +46,30 @@ def keep_current(
             apply(batch, batch_number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.root}/checkpoint")
         .trigger(**trigger)
         .foreachBatch(process)
-        .start()
     )
-    return LiveTable(table, query)
+    with _state_partitions_for_machine(updates.sparkSession):
+        return LiveTable(table, writer.start())
+
+
+@contextmanager
+def _state_partitions_for_machine(spark: SparkSession) -> Iterator[None]:
+    """Start a local query with no more state partitions than cores; a cluster's setting stands.
+
+    Spark never merges the partitions of a stateful query, and each writes files for every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    if is_local(spark):
+        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
 
 
 def with_cached_batch(apply: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:

@@ -15,6 +15,7 @@ from marginbook.sinks import (
     StoredTable,
     Versions,
     materialize,
+    open_table,
     scratch_scope,
 )
 from marginbook.sinks.workspace import shared_folder
@@ -26,7 +27,7 @@ def pairs(spark, *rows):
 
 
 def content(table):
-    return values_of(table.read(), "key", "value")
+    return values_of(open_table(table.spark, table.root).read(), "key", "value")
 
 
 def test_a_failed_write_leaves_the_old_table(spark, target):
@@ -45,7 +46,7 @@ def test_a_reader_outlives_a_replacement(spark, target):
     reader, old_version = table.read(), table.versions.newest()
     table.replace(pairs(spark, (2, "new")))
     assert values_of(reader, "value") == [("old",)]
-    assert content(StoredTable(spark, target)) == [(2, "new")]
+    assert content(table) == [(2, "new")]
     assert table.versions.superseded() == [old_version.folder]
 
 
