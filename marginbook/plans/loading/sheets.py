@@ -36,7 +36,7 @@ def screen_sheets(sheets: DataFrame, root: str) -> DataFrame:
 
 def _replace_files(table: KeyedTable, lines: DataFrame, sheets: DataFrame) -> None:
     """Store lines in place of everything that the same files brought before."""
-    earlier = table.read().join(sheets, "file_id", "left_semi") if table.exists() else None
+    earlier = table.look_up(sheets.select("file_id")) if table.exists() else None
     table.upsert(lines, clear=earlier)
 
 

@@ -36,7 +36,7 @@ class StoredWeeks:
         changed = (pieces if touched is None else touched).select(weekly.PIECE_KEY).alias("changed")
         same_article = F.expr("stored.article <=> changed.article")
         bears_on = F.expr("stored.week <=> changed.week OR stored.month = changed.month")
-        own_pieces = self._pieces.read().alias("stored").join(changed, same_article, "left_semi")
+        own_pieces = self._pieces.look_up(changed.select("article"))
         weeks = weekly.week_totals(own_pieces).alias("stored")
         moved = weeks.join(changed, same_article & bears_on, "left_semi")
         self.summary.upsert(self._report_rows(moved), clear=touched)

@@ -1,7 +1,7 @@
 """Where results go: versioned Parquet tables, the catalog and the cluster's shared folder."""
 
 from marginbook.sinks.catalog import point_table_at
-from marginbook.sinks.tables import KeyedTable, PartitionedTable, StoredTable, open_table
+from marginbook.sinks.tables import KeyedTable, PartitionedTable, StoredTable, open_table, same_keys
 from marginbook.sinks.versions import Version, Versions
 from marginbook.sinks.workspace import materialize, output_folder, scratch_scope
 
@@ -15,5 +15,6 @@ __all__ = [
     "open_table",
     "output_folder",
     "point_table_at",
+    "same_keys",
     "scratch_scope",
 ]

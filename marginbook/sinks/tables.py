@@ -1,6 +1,6 @@
 """Parquet tables that are replaced as a whole, by key or by partition, each in one step."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from typing import Any
 
@@ -24,10 +24,10 @@ class StoredTable:
         return bool(self.versions.current())
 
     def read(self) -> DataFrame:
-        versions = self.versions.current()
-        if not versions:
-            raise FileNotFoundError(f"there is no table at {self.root}")
-        return self._combine(versions)
+        whole, *patches = self._current_versions()
+        if patches:
+            raise ValueError(f"{self.root} has patches; read it through open_table")
+        return self.rows_in(whole)
 
     def stage(self, rows: DataFrame, **details: Any) -> Version:
         """Write rows as a version that stays unseen until it is committed."""
@@ -46,10 +46,11 @@ class StoredTable:
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _combine(self, versions: list[Version]) -> DataFrame:
-        if len(versions) > 1:
-            raise ValueError(f"{self.root} has patches; read it through open_table")
-        return self.rows_in(versions[0])
+    def _current_versions(self) -> list[Version]:
+        versions = self.versions.current()
+        if not versions:
+            raise FileNotFoundError(f"there is no table at {self.root}")
+        return versions
 
 
 class KeyedTable(StoredTable):
@@ -77,19 +78,30 @@ class KeyedTable(StoredTable):
         if layers >= self.max_patches:
             self.replace(self.read())
 
-    def _combine(self, versions: list[Version]) -> DataFrame:
+    def read(self) -> DataFrame:
+        return self._current_rows(lambda layer: layer)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match a row of ``wanted``, whose columns are some or all of the keys.
+
+        They are picked before patches are applied, so a few keys cost a scan but no shuffle.
+        """
+        matches = same_keys(wanted.columns, "layer", "wanted")
+        return self._current_rows(
+            lambda layer: layer.alias("layer").join(wanted.alias("wanted"), matches, "left_semi")
+        )
+
+    def _current_rows(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = self._current_versions()
         layers = [self.rows_in(version) for version in versions]
         if len(layers) == 1:
-            return layers[0]
+            return pick(layers[0])
         replaced = [self._replaced_keys(*patch) for patch in zip(versions[1:], layers[1:])]
-        same_key = " AND ".join(f"stored.{key} <=> patch.{key}" for key in self.keys)
-        # Patch n follows layer n. Both sides are plain scans, so Spark can split a hot key.
-        kept = _stacked(layers[:-1], "stored").join(
-            _stacked(replaced, "patch"),
-            F.expr(f"{same_key} AND patch._layer >= stored._layer"),
-            "left_anti",
-        )
-        return kept.drop("_layer").unionByName(layers[-1])
+        stored, patch = pick(_stacked(layers[:-1])), _stacked(replaced)
+        # Patch n follows layer n. Its keys come straight from files, so Spark can split hot ones.
+        outdates = same_keys(self.keys, "stored", "patch") & F.expr("patch._layer >= stored._layer")
+        kept = stored.alias("stored").join(patch.alias("patch"), outdates, "left_anti")
+        return kept.drop("_layer").unionByName(pick(layers[-1]))
 
     def _replaced_keys(self, version: Version, rows: DataFrame) -> DataFrame:
         keys = rows.select(self.keys)
@@ -114,10 +126,8 @@ class PartitionedTable(StoredTable):
         """The partitions that `replace_partitions` has completed, empty ones too."""
         return _partitions_of(self.versions.current())
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(self.column).parquet(folder)
-
-    def _combine(self, versions: list[Version]) -> DataFrame:
+    def read(self) -> DataFrame:
+        versions = self._current_versions()
         layers = []
         for position, version in enumerate(versions):
             replaced_since = _partitions_of(versions[position + 1 :])
@@ -126,6 +136,9 @@ class PartitionedTable(StoredTable):
         columns = StructType.fromJson(versions[-1].details["schema"]).names
         return reduce(DataFrame.unionByName, layers).select(columns)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(self.column).parquet(folder)
+
     def _is_one_of(self, values: Collection[int | None]) -> Column:
         is_listed = F.col(self.column).isin([value for value in values if value is not None])
         return F.when(F.isnull(self.column), None in values).otherwise(is_listed)
@@ -141,9 +154,14 @@ def open_table(spark: SparkSession, root: str) -> StoredTable:
     return StoredTable(spark, root)
 
 
-def _stacked(frames: list[DataFrame], alias: str) -> DataFrame:
+def same_keys(keys: Sequence[str], left: str, right: str) -> Column:
+    """The condition that two aliased DataFrames agree in all keys, with null equal to null."""
+    return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in keys))
+
+
+def _stacked(frames: list[DataFrame]) -> DataFrame:
     numbered = (frame.withColumn("_layer", F.lit(number)) for number, frame in enumerate(frames))
-    return reduce(DataFrame.unionByName, numbered).alias(alias)
+    return reduce(DataFrame.unionByName, numbered)
 
 
 def _partitions_of(versions: list[Version]) -> set[int | None]:

@@ -10,7 +10,7 @@ from marginbook.functions.ratios import ratio
 from marginbook.operators.grains import dated_rows, measure_sums
 from marginbook.operators.subjects import with_subject
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
-from marginbook.sinks import KeyedTable, output_folder
+from marginbook.sinks import KeyedTable, output_folder, same_keys
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table, stream_table
 from marginbook.streaming.live import LiveTable, keep_current
 
@@ -54,7 +54,7 @@ def follow_window_totals(
     remembers the last batch in it, which keeps a batch that is delivered again from adding twice.
     """
     table = KeyedTable(plan_rows.sparkSession, root, _WINDOW_KEY)
-    same_window = F.expr(" AND ".join(f"added.{key} <=> stored.{key}" for key in _WINDOW_KEY))
+    same_window = same_keys(_WINDOW_KEY, "added", "stored")
 
     def add(batch: DataFrame, batch_number: int) -> None:
         totals = window_totals(batch, directory, period).withColumn("batch", F.lit(batch_number))

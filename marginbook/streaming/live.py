@@ -1,15 +1,17 @@
 """Running a stream into a stored table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marginbook.session import is_local
 from marginbook.sinks import KeyedTable, scratch_scope
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -52,24 +54,23 @@ def keep_current(
         .trigger(**trigger)
         .foreachBatch(process)
     )
-    with _state_partitions_for_machine(updates.sparkSession):
-        return LiveTable(table, writer.start())
+    spark = updates.sparkSession
+    return LiveTable(table, _start_locally(spark, writer) if is_local(spark) else writer.start())
 
 
-@contextmanager
-def _state_partitions_for_machine(spark: SparkSession) -> Iterator[None]:
-    """Start a local query with no more state partitions than cores; a cluster's setting stands.
+def _start_locally(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with no more state partitions than the machine has cores.
 
     Spark never merges the partitions of a stateful query, and each writes files for every batch.
     """
     setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    if is_local(spark):
+    with _starting:
+        configured = spark.conf.get(setting)
         spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, configured)
 
 
 def with_cached_batch(apply: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:

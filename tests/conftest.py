@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from marginbook.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def target(tmp_path: Path) -> str:
     return str(tmp_path / "target")

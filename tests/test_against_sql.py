@@ -1,25 +1,44 @@
 """Every job whose result can be stated exactly returns what its SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marginbook import crosscheck
 from marginbook.jobs import JOBS
-from tests.support import assert_same_rows, expected, write_tables
+from tests.support import assert_same_rows, expected
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case.
+
+    On small tables a job spends its time being planned, on one core, so several run at once.
+    """
+
+    def run(job, data_dir):
+        return JOBS[job](spark, data_dir).toArrow()
 
-STATED = sorted(crosscheck.statements())
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (job, tables): pool.submit(run, job, request.getfixturevalue(tables))
+            for job, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    wanted = expected(job, data_dir)
+@pytest.mark.parametrize("job", sorted(crosscheck.statements()))
+def test_job_matches_its_sql(results, request, job, tables):
+    wanted = expected(job, request.getfixturevalue(tables))
     assert wanted.num_rows > 0
-    assert_same_rows(JOBS[job](spark, data_dir), wanted)
+    assert_same_rows(results[job, tables].result(), wanted)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("job", sorted(JOBS))
-def test_job_runs_on_empty_tables(spark, tmp_path, job):
+def test_job_runs_on_empty_tables(results, job, tables):
     rows_without_data = {"number_reading_conflicts": 17}
-    result = JOBS[job](spark, write_tables(tmp_path))
-    assert len(result.collect()) == rows_without_data.get(job, 0)
+    assert results[job, tables].result().num_rows == rows_without_data.get(job, 0)

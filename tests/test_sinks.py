@@ -61,6 +61,9 @@ def test_upserts_replace_all_rows_of_their_keys(spark, target, max_patches):
     table.upsert(pairs(spark, (1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "n")))
     table.upsert(pairs(spark, (1, "x"), (None, "m")), clear=pairs(spark, (2, None)))
     assert content(table) == [(1, "x"), (3, "c"), (3, "c"), (None, "m")]
+    wanted = pairs(spark, (1, None), (1, None), (2, None), (None, None)).select("key")
+    assert values_of(table.look_up(wanted), "key", "value") == [(1, "x"), (None, "m")]
+    assert "Exchange hashpartitioning" not in physical_plan(table.look_up(materialize(wanted)))
     table.upsert(pairs(spark, (2, "back")))
     table.upsert(pairs(spark), clear=pairs(spark, (1, None), (None, None)))
     assert content(table) == [(2, "back"), (3, "c"), (3, "c")]

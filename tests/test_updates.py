@@ -18,6 +18,7 @@ from marginbook.plans.loading.sheets import import_sheets, line_quarantine
 from marginbook.plans.loading.typed_plan import load_typed_plan
 from marginbook.plans.summaries import backfill
 from marginbook.plans.summaries.incremental import update_monthly_summary, update_weekly_summary
+from marginbook.plans.summaries.restatements import find_restatements
 from marginbook.sinks import PartitionedTable, Versions
 from marginbook.sources import (
     DIRECTORY_CHANGES,
@@ -103,6 +104,13 @@ def test_only_the_months_left_and_entered_are_rewritten(spark, target):
     assert values_of(rewritten, "article", "plan_month") == [("A", 2), ("A", 3)]
 
 
+def test_restatements_show_months_that_go_change_and_come(spark):
+    plan, changes = plan_frame(spark, PLAN), frame(spark, PLAN_CHANGES, EDITS)
+    margins = find_restatements(plan, changes, DEFAULT_PERIOD).where("figure = 'margin_plan'")
+    moved = values_of(margins, "plan_month", "published", "restated")
+    assert moved == [(1, 10, None), (2, 100, 50), (3, None, 150)]
+
+
 def test_untouched_weeks_follow_their_month_plan_and_others_stay(spark, target):
     plan, changes = plan_frame(spark, PLAN), frame(spark, PLAN_CHANGES, EDITS)
     assert update_weekly_summary(plan, changes, DEFAULT_PERIOD, target).count() == 5
