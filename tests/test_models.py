@@ -18,7 +18,15 @@ from marginbook.models.subjects import held_out_accuracy, suggest_subjects
 from marginbook.models.training import Trial, load_model
 from marginbook.sinks import StoredTable
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table
-from tests.support import by_key, days_from, plan_frame, plan_row, query, values_of
+from tests.support import (
+    by_key,
+    days_from,
+    directory_frame,
+    plan_frame,
+    plan_row,
+    query,
+    values_of,
+)
 
 TRIAL = Trial.ending(DEFAULT_PERIOD)
 ORIGINS = "unnest([DATE '2025-08-04' + 7 * week::INT FOR week IN range(9)]) AS origin"
@@ -140,6 +148,14 @@ def test_subjects_are_guessed_without_the_held_out_labels(spark, plan, sample_di
     assert values_of(again, "article", "predicted") == [guess[:2] for guess in guesses]
 
 
+@pytest.mark.parametrize(("subject", "guess"), [("Mugs", ("Mugs", 1)), ("", (None, 0))])
+def test_a_directory_with_one_subject_or_none(spark, subject, guess):
+    plan = plan_frame(spark, [plan_row(code, None) for code in ("", "123", "new-1", None)])
+    directory = directory_frame(spark, *((f"mug-{number}", subject) for number in range(9)))
+    unlabelled = suggest_subjects(plan, directory).where("role = 'unlabelled'")
+    assert values_of(unlabelled, "predicted", "confidence") == [guess] * 3
+
+
 def test_segments_are_compact_and_settled(spark, sample_dir, target):
     wanted = query(
         sample_dir,

@@ -10,15 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from marginbook import DEFAULT_PERIOD, streaming
+from marginbook.plans.loading.merges import edit_quarantine
 from marginbook.sources import PLAN_CHANGES, SALES_PLAN, stream_table
 from marginbook.streaming.alerts import follow_low_stock
 from marginbook.streaming.editing import follow_sessions
+from marginbook.streaming.upserts import follow_plan_edits
 from tests.support import (
     arrow_table,
     assert_same_rows,
     change,
     expected,
     plan_row,
+    settings,
     stop_at_commit,
     values_of,
 )
@@ -83,6 +86,20 @@ def test_a_running_query_raises_updates_and_withdraws_an_alert(spark, tmp_path,
         live.query.stop()
 
 
+def test_a_backlog_is_worked_off_in_batches_and_quarantined_once(spark, tmp_path, target):
+    row = plan_row("A", date(2025, 10, 1))
+    unusable = change(1, 0, "upsert", plan_row("A", "never"))
+    for edit in (change(2, 9, "delete", row), change(3, 5, "upsert", row)):
+        deliver(tmp_path, "plan_changes", arrow_table(PLAN_CHANGES, [edit, unusable]))
+    changes = stream_table(spark, str(tmp_path), PLAN_CHANGES, files_per_batch=1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        live = follow_plan_edits(changes, target)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert values_of(live.finish(), "change_id", "is_deleted") == [(2, True)]
+    assert len(live.table.versions.current()) == 2
+    assert values_of(edit_quarantine(spark, target).read(), "reason") == [("bad_date",)]
+
+
 def test_a_late_change_joins_two_sessions(spark, tmp_path, target):
     def sessions_after(*minutes):
         edits = [change(m, m, "upsert", plan_row(f"A{m % 2}", None), editor_id=1) for m in minutes]
