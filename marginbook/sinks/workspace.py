@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which goes with the application or the `scratch_scope`."""
+    scratch = ScratchFolder(spark, f"{shared_folder(spark)}/marginbook")
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(scratch.remove)
+    return scratch.path
+
+
 def output_folder(spark: SparkSession, target: str | None) -> str:
-    """The folder for a job's tables: ``target``, or a new one in the shared folder."""
-    return target or f"{shared_folder(spark)}/marginbook/output-{uuid4().hex}"
+    """The folder for a job's tables: ``target``, or a `scratch_folder` for a trial run."""
+    return target or scratch_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,11 +46,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     way that lets a skewed join be split. The files go with the application or the `scratch_scope`.
     """
     spark = rows.sparkSession
-    scratch = ScratchFolder(spark, f"{shared_folder(spark)}/marginbook")
-    if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(scratch.remove)
-    rows.write.parquet(f"{scratch.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{scratch.path}/rows")
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
