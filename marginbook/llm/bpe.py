@@ -1,7 +1,7 @@
 """Byte-pair encoding that encodes the text which documents share only once.
 
 Texts are cut into content-defined chunks. Each distinct repeated chunk is encoded once in the whole
-corpus and joined back to its documents. A cut may fall inside a word, so the text around each join
+corpus and sent back to its documents. A cut may fall inside a word, so the text around each join
 is encoded again, in a widening window, until the window agrees with the tokens on both sides.
 
 A document that shares nothing is encoded where it is read and never shuffled.
@@ -9,6 +9,7 @@ A document that shares nothing is encoded where it is read and never shuffled.
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate, groupby
 from operator import itemgetter
 
@@ -22,7 +23,6 @@ from tokenizers import Tokenizer
 
 from marginbook.llm.chunking import SLICE_BYTES, Chunks, RepeatFilter, find_repeats
 from marginbook.llm.texts import bundles, flat_bytes, rows_in, slices, whole_text
-from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import materialize
 
 CHUNK_BYTES = 512
@@ -193,24 +193,26 @@ def _parts(texts: DataFrame, repeats: RepeatFilter, chunk_bytes: int) -> DataFra
         "number",
         "doc_id",
         "text",
-        F.when(F.col("is_shared"), F.unhex(F.sha2("text", 256))).alias("chunk"),
+        "is_shared",
     )
 
 
-def _with_shared_ids(parts: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """Add the ``packed_ids`` of shared chunks, each of which is encoded once."""
+def _with_shared_ids(parts: DataFrame, shipped: Broadcast) -> DataFrame:
+    """Add ``packed_ids`` to the shared chunks, whose copies are brought together and encoded once.
 
-    @F.arrow_udf("binary")
-    def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(tokenizer.value)
-        for texts in batches:
-            yield pa.array([encoder.encode(text.as_py()) for text in texts], pa.binary())
+    Spark splits the copies of a chunk that would overfill a task, and each share encodes it anew.
+    """
+
+    def encode_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_once = lru_cache(maxsize=1)(WordEncoder(shipped.value).encode)
+        for batch in batches:
+            ids = [encode_once(text.as_py()) for text in batch["text"]]
+            yield batch.append_column("packed_ids", pa.array(ids, pa.binary()))
 
-    shared = parts.where("chunk IS NOT NULL")
-    chunks = shared.select("chunk", "text").distinct().withColumn("packed_ids", packed_ids("text"))
-    reused = join_hot_keys(shared.drop("text"), materialize(chunks), ["chunk"])
-    every = parts.where("chunk IS NULL").unionByName(reused, allowMissingColumns=True)
-    return every.select("document", "number", "doc_id", "text", "packed_ids")
+    shared, own = (parts.where(each).drop("is_shared") for each in ("is_shared", "NOT is_shared"))
+    own = own.withColumn("packed_ids", F.lit(None).cast("binary"))
+    copies = shared.hint("rebalance", "text").sortWithinPartitions("text")
+    return own.union(copies.mapInArrow(encode_runs, own.schema))
 
 
 class Decoder:
