@@ -8,9 +8,10 @@ A document that shares nothing is encoded where it is read and never shuffled.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -26,47 +27,63 @@ from marginbook.llm.texts import bundles, flat_bytes, rows_in, slices, whole_tex
 from marginbook.sinks import materialize
 
 CHUNK_BYTES = 512
-CACHED_WORDS = 400_000
-LONGEST_CACHED_WORD = 64
+KNOWN_WORDS = 600_000
+LONGEST_KNOWN_WORD = 64
+WORDS_PER_CALL = 1000
 PACKED_ID = np.dtype("<u4")
 # No token reaches across the place before this space, so both sides can be encoded on their own.
 WORD_START = re.compile(r" (?=\S)")
 PROBE = "It's  a\n\n probe's 'tail , 12 345 e ́ ΟΔΟΣ İ\t x !? . "
 
 
-class WordEncoder(dict):
-    """Encodes texts into packed ids, and remembers a bounded number of words."""
+class WordEncoder:
+    """Encodes texts into packed ids, and keeps a bounded number of words as ``known``."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes] | None = None):
         self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode_afresh(f" {word}")
-        if len(word) <= LONGEST_CACHED_WORD:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        self.known = {} if known is None else known
 
     def encode(self, text: str) -> bytes:
         first, *words = WORD_START.split(text)
-        return self.encode_afresh(first) + b"".join(map(self.__getitem__, words))
+        pieces = list(map(self.known.get, words))
+        if missing := [at for at, piece in enumerate(pieces) if piece is None]:
+            for at, piece in zip(missing, self._learn([words[at] for at in missing])):
+                pieces[at] = piece
+        return self.encode_afresh(first) + b"".join(pieces)
 
     def encode_afresh(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids if text else []
         return np.array(ids, PACKED_ID).tobytes()
 
+    def _learn(self, words: list[str]) -> Iterator[bytes]:
+        """Encode many words, each after its space, in one call; a call costs as much as a word."""
+        for some in batched(words, WORDS_PER_CALL):
+            if len(self.known) > KNOWN_WORDS:
+                # Common words were met early, so the later half goes.
+                for _ in range(KNOWN_WORDS // 2):
+                    self.known.popitem()
+            encoding = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
+            packed, offsets = np.array(encoding.ids, PACKED_ID).tobytes(), encoding.offsets
+            start = characters = 0
+            for word in some:
+                characters += len(word) + 1
+                stop = bisect_left(offsets, (characters,)) * PACKED_ID.itemsize
+                if len(word) <= LONGEST_KNOWN_WORD:
+                    self.known[word] = packed[start:stop]
+                yield packed[start:stop]
+                start = stop
+
 
 def load_tokenizer(path: str) -> Tokenizer:
     """Read a ``tokenizers`` file, which only the submitting machine needs to have.
 
-    Truncation and padding are turned off. A tokenizer whose tokens depend on text beyond a word's
-    start, as with dropout or a prefix space, can't be encoded in chunks and is a ValueError.
+    Truncation, padding and post-processing are turned off. A tokenizer whose tokens depend on more
+    than their word, as with dropout or stripping, can't work in chunks and is a ValueError.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
     added = (f"{token.content} a  " for token in tokenizer.get_added_tokens_decoder().values())
     probe, encoder = PROBE + "".join(added), WordEncoder(tokenizer)
     is_random = getattr(tokenizer.model, "dropout", None)
@@ -89,22 +106,23 @@ def encode(
     ``docs`` is read three times and must give the same rows each time.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # Each Python worker has its own copy, so the words that it learns serve its later tasks too.
+    shipped = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     repeats = find_repeats(texts, chunk_bytes)
 
     def encode_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shipped.value)
+        encoder = WordEncoder(*shipped.value)
         unshared = (
             batch.filter(~shares) for batch, _, _, shares in _chunked(batches, repeats, chunk_bytes)
         )
         rows = ((doc_id, encoder.encode(text)) for doc_id, text in rows_in(unshared, "text"))
-        return _results(rows, shipped.value, with_decoded)
+        return _results(rows, encoder.tokenizer, with_decoded)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shipped.value)
+        encoder = WordEncoder(*shipped.value)
         documents = (zip(*parts) for _, parts in groupby(rows_in(batches, "text"), itemgetter(0)))
         rows = ((ids[0], join_parts(encoder, *parts)) for _, _, ids, *parts in documents)
-        return _results(rows, shipped.value, with_decoded)
+        return _results(rows, encoder.tokenizer, with_decoded)
 
     schema = "doc_id long, ids array<int>, packed_ids binary" + ", decoded string" * with_decoded
     parts = _with_shared_ids(materialize(_parts(texts, repeats, chunk_bytes)), shipped)
@@ -204,7 +222,7 @@ def _with_shared_ids(parts: DataFrame, shipped: Broadcast) -> DataFrame:
     """
 
     def encode_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_once = lru_cache(maxsize=1)(WordEncoder(shipped.value).encode)
+        encode_once = lru_cache(maxsize=1)(WordEncoder(*shipped.value).encode)
         for batch in batches:
             ids = [encode_once(text.as_py()) for text in batch["text"]]
             yield batch.append_column("packed_ids", pa.array(ids, pa.binary()))

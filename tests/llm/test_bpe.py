@@ -50,7 +50,7 @@ def test_only_the_joins_of_known_parts_are_encoded_again():
     known = [bpe.WordEncoder(tokenizer_of(FILES[0])).encode_afresh(part) for part in parts]
     encoder = bpe.WordEncoder(tokenizer_of(FILES[0]))
     assert bpe.join_parts(encoder, parts, known) == encoder.encode_afresh("".join(parts))
-    assert len(encoder) < 20
+    assert len(encoder.known) < 20
 
 
 def test_a_passage_has_the_same_chunks_wherever_it_stands(spark):
