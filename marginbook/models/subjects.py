@@ -2,27 +2,24 @@
 
 A naive Bayes classifier reads a few tokens per article: the leading letters of its code, which
 often abbreviate the subject, and bands of its price and buyout rate, which help where they don't.
+The model is a table of counts that is joined, so it knows every subject and token.
 """
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.codes import normal_form
+from marginbook.functions.numbers import or_zero
 from marginbook.operators.grains import measure, with_article
+from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import StoredTable, materialize, output_folder
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table
 
 # Labelled articles whose SHA-256 starts with one of these are kept from the model, to test it on.
 HELD_OUT_DIGITS = ("0", "1", "2")
-# The model holds a number per subject and token. It knows the commonest of each, which bounds its
-# size however many stray notes are typed into the subject column.
-MAX_SUBJECTS = 1_000
-MAX_TOKENS = 20_000
+SMOOTHING = 0.02
 
 log = logging.getLogger(__name__)
 
@@ -74,23 +71,54 @@ def suggest_subjects(plan: DataFrame, directory: DataFrame) -> DataFrame:
     """The ``predicted`` subject and its ``confidence`` for the test and the unlabelled articles."""
     articles = materialize(describe_articles(plan, directory))
     training, others = articles.where("role = 'train'"), articles.where("role != 'train'")
-    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    subjects = [row.label for row in commonest.take(MAX_SUBJECTS)]
-    described = ["article", "role", "label"]
-    if not subjects:
-        return others.selectExpr(*described, "STRING(NULL) AS predicted", "0D AS confidence")
-
-    names = F.lit(subjects)
-    numbered = training.withColumn("class", F.array_position(names, F.col("label")) - 1)
-    vectors = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_TOKENS)
-    vocabulary = vectors.fit(training)
-    learner = NaiveBayes(labelCol="class", smoothing=0.02)
-    model = learner.fit(vocabulary.transform(numbered.where("class >= 0")))
-    return model.transform(vocabulary.transform(others)).select(
-        *described,
-        F.get(names, F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    guesses = materialize(_classify(others.select("tokens").distinct(), training))
+    suggestions = join_hot_keys(others, guesses, ["tokens"], "left").fillna(0.0, "confidence")
+    return suggestions.select("article", "role", "label", "predicted", "confidence")
+
+
+def _classify(profiles: DataFrame, training: DataFrame) -> DataFrame:
+    """The likeliest label for each distinct list of ``tokens``; on a tie, the smallest.
+
+    A label's likelihood is a base, which depends only on how many tokens are ``known``, times a
+    gain from those that it was seen with. So a profile meets only the labels with which it shares a
+    token, and all others through the sum and the best of the bases.
+    """
+    token = F.explode("tokens").alias("token")
+    counts = materialize(training.select("label", token).groupBy("label", "token").count())
+    vocabulary = counts.select("token").distinct()
+    uses = join_hot_keys(profiles.select("tokens", token), vocabulary, ["token"], "left_semi")
+    known = uses.groupBy("tokens").agg(F.count("*").alias("known"))
+    profiles = materialize(profiles.join(known, "tokens", "left").fillna(0, "known"))
+
+    lengths = F.lit(profiles.agg(F.collect_set("known")).first()[0]).cast("array<bigint>")
+    unseen = SMOOTHING / (F.sum(F.size("tokens")) + SMOOTHING * vocabulary.count())
+    bases = materialize(
+        training.groupBy("label")
+        .agg(F.count("*").alias("articles"), unseen.alias("unseen"))
+        .withColumn("known", F.explode(lengths))
+        .selectExpr("label", "known", "articles * pow(unseen, known) AS base")
+    )
+
+    def likeliest(likelihood: str) -> Column:
+        return F.expr(f"min(struct(-{likelihood} AS negated, label))")
+
+    by_default = bases.groupBy("known").agg(
+        F.sum("base").alias("bases"), likeliest("base").alias("best_base")
+    )
+    gains = (
+        join_hot_keys(profiles.select("*", token), counts, ["token"])
+        .groupBy("tokens", "known", "label")
+        .agg(F.product(1 + F.col("count") / SMOOTHING).alias("gain"))
+    )
+    by_tokens = (
+        join_hot_keys(gains, bases, ["label", "known"])
+        .groupBy("tokens")
+        .agg(F.expr("sum(base * (gain - 1)) AS gained"), likeliest("base * gain").alias("best"))
     )
+    best = F.least("best", "best_base")
+    confidence = F.least(-best["negated"] / (F.col("bases") + or_zero("gained")), F.lit(1.0))
+    judged = join_hot_keys(profiles.join(by_tokens, "tokens", "left"), by_default, ["known"])
+    return judged.select("tokens", best["label"].alias("predicted"), confidence.alias("confidence"))
 
 
 def held_out_accuracy(suggestions: DataFrame) -> float | None:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -156,6 +157,14 @@ def test_a_directory_with_one_subject_or_none(spark, subject, guess):
     assert values_of(unlabelled, "predicted", "confidence") == [guess] * 3
 
 
+def test_each_of_many_subjects_can_be_predicted(spark):
+    prefixes = list(map("".join, product("dfgjlqrsuvw", repeat=3)))[:1200]
+    entries = [(f"{prefix}-{number}", prefix) for prefix in prefixes for number in range(8)]
+    plan = plan_frame(spark, [plan_row(f"{prefix}-99", None) for prefix in prefixes])
+    guesses = suggest_subjects(plan, directory_frame(spark, *entries)).where("role = 'unlabelled'")
+    assert values_of(guesses, "article", "predicted") == [(f"{p}-99", p) for p in prefixes]
+
+
 def test_segments_are_compact_and_settled(spark, sample_dir, target):
     wanted = query(
         sample_dir,
