@@ -16,6 +16,7 @@ SPACES = " \N{NO-BREAK SPACE}"
 _KEPT = "0-9.,"
 _MONTHLY = "trim(TRAILING '.' FROM replace({rest}, ',', '.'))"
 _WEEKLY = "replace({rest}, ',', '')"
+_LONE_NUMBER = r"\A[^0-9#]*+[0-9][0-9.,\pZ]*+[^0-9]*+\z"
 
 
 def monthly_reading(column: str) -> Column:
@@ -30,15 +31,23 @@ def weekly_reading(column: str) -> Column:
 
 def with_monthly_readings(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each measure as the `monthly_reading` of its column ``<measure>_text``."""
-    return _with_readings(rows, measures, _MONTHLY)
+    return _read_rests(_with_rests(rows, measures), measures, _MONTHLY)
 
 
 def with_weekly_readings(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each measure as the `weekly_reading` of its column ``<measure>_text``."""
-    return _with_readings(rows, measures, _WEEKLY)
+    return _read_rests(_with_rests(rows, measures), measures, _WEEKLY)
 
 
-def _with_readings(rows: DataFrame, measures: Sequence[str], reading: str) -> DataFrame:
+def with_each_reading(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each row twice, with the measures as the 'monthly' and the 'weekly' ``report`` read them."""
+    by_report = f"IF(report = 'monthly', {_MONTHLY}, {_WEEKLY})"
+    report = F.explode(F.lit(["monthly", "weekly"]))
+    twice = _with_rests(rows, measures).withColumn("report", report)
+    return _read_rests(twice, measures, by_report)
+
+
+def _with_rests(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Clean all of a row's cells in one pass of the pattern.
 
     With a pattern for each of a dozen cells, the code that Spark generates outgrows what the JVM
@@ -46,8 +55,12 @@ def _with_readings(rows: DataFrame, measures: Sequence[str], reading: str) -> Da
     """
     cells = ", ".join(f"replace(coalesce({name}_text, ''), ';', '')" for name in measures)
     rests = F.expr(f"split(regexp_replace(concat_ws(';', {cells}), '[^{_KEPT};]+', ''), ';')")
+    return rows.withColumn("_rests", rests)
+
+
+def _read_rests(rows: DataFrame, measures: Sequence[str], reading: str) -> DataFrame:
     amounts = {name: _amount(reading, f"get(_rests, {at})") for at, name in enumerate(measures)}
-    return rows.withColumn("_rests", rests).withColumns(amounts).drop("_rests")
+    return rows.withColumns(amounts).drop("_rests")
 
 
 def _amount(reading: str, rest: str) -> Column:
@@ -67,6 +80,11 @@ def typed_number(column: str) -> Column:
     return or_zero(monthly_reading(column))
 
 
+def lone_number(column: str) -> Column:
+    """The monthly reading of a cell with just one number; null for blanks, errors and dates."""
+    return F.when(F.col(column).rlike(_LONE_NUMBER), monthly_reading(column))
+
+
 def unsigned(amount: Column | str) -> Column:
     """The weekly reading of a cell that is stored as a number: no sign, and null as 0."""
     return or_zero(F.abs(amount))

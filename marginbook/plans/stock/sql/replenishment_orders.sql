@@ -1,22 +1,23 @@
--- uses: day_rows, last_stock
+-- uses: supply_entries as chosen_entries, settled_counts
 WITH days AS (
-    SELECT article, plan_date, plan_date - DATE '2025-10-16' AS ahead,
-        sum(stock) AS held, greatest(sum(sales_units), 0) AS units, max(unit_cost) AS cost,
-        sum(stock_ff) FILTER (regexp_matches(stock_ff_text, '[0-9]')) AS behind,
-        sum(stock_wb_transit) FILTER (regexp_matches(stock_wb_transit_text, '[0-9]')) AS on_sale
-    FROM day_rows WHERE ahead BETWEEN -28 AND 34 GROUP BY article, plan_date
+    SELECT article, ahead, max(unit_cost) AS cost,
+        greatest((min(sales_units)::DECIMAL(24, 4) + max(sales_units)) * 0.5, 0) AS units
+    FROM chosen_entries GROUP BY article, ahead
 ), needs AS (
     SELECT article, sum(units) FILTER (ahead >= 0) AS needed,
         sum(if(ahead BETWEEN 0 AND 13, units, 0)) AS needed_soon,
-        coalesce(stddev_pop(units) FILTER (ahead < 0 AND held > 0), 0) AS scatter,
-        arg_max(cost, ahead) FILTER (ahead < 0 AND cost > 0) AS last_cost
-    FROM days GROUP BY article
+        coalesce(stddev_pop(units) FILTER (ahead < 0 AND stock > 0), 0) AS scatter,
+        arg_max(cost, ahead) FILTER (ahead < 0 AND cost > 0) AS last_cost,
+        max(plan_date) FILTER (ahead < 0) AS stock_date
+    FROM days LEFT JOIN settled_counts USING (article, ahead) GROUP BY article
 )
 SELECT article, stock_date, stock::DOUBLE AS stock, needed::DOUBLE AS demand,
     ceil(1.65 * scatter * sqrt(35))::BIGINT AS safety_stock,
     greatest(ceil(needed + safety_stock - stock), 0)::BIGINT AS order_units,
     order_units * last_cost::DOUBLE AS order_cost,
-    if(behind + on_sale IS NULL, 0, greatest(least(floor(behind), ceil(needed_soon - on_sale)), 0))
-        ::BIGINT AS transfer_units
-FROM last_stock JOIN needs USING (article) JOIN days USING (article)
+    if(stock_ff + stock_wb_transit IS NULL, 0,
+        greatest(least(floor(stock_ff), ceil(needed_soon - stock_wb_transit)), 0))
+        ::BIGINT AS transfer_units,
+    disputed
+FROM needs JOIN settled_counts USING (article)
 WHERE plan_date = stock_date AND ahead >= -7 AND needed > 0 AND order_units + transfer_units > 0

@@ -1,11 +1,11 @@
 -- Units are numbered as they arrive; those beyond the number that has left are still there.
--- uses: day_rows, last_stock
+-- uses: past_entries as chosen_entries, settled_counts
 WITH steps AS (
-    SELECT article, DATE '2025-10-16' - plan_date AS age,
-        sum(stock) - lag(sum(stock), 1, 0) OVER (PARTITION BY article ORDER BY plan_date) AS step
-    FROM day_rows WHERE has_stock AND age > 0 GROUP BY article, plan_date
+    SELECT article, -ahead AS age, max(plan_date) OVER (PARTITION BY article) AS stock_date,
+        stock - lag(stock, 1, 0) OVER (PARTITION BY article ORDER BY plan_date) AS step
+    FROM settled_counts
 ), lots AS (
-    SELECT article, age,
+    SELECT article, age, stock_date,
         least(step, sum(greatest(step, 0)) OVER (PARTITION BY article ORDER BY age DESC)
             + sum(least(step, 0)) OVER (PARTITION BY article)) AS units
     FROM steps QUALIFY units > 0
@@ -15,4 +15,4 @@ SELECT article, stock_date, sum(units)::DOUBLE AS stock,
     sum(if(age BETWEEN 31 AND 90, units, 0))::DOUBLE AS units_to_90,
     sum(if(age > 90, units, 0))::DOUBLE AS units_over_90,
     sum(age * units::DOUBLE) / sum(units) AS mean_age_days, max(age)::INT AS oldest_days
-FROM lots JOIN last_stock USING (article) WHERE stock_date >= DATE '2025-10-09' GROUP BY ALL
+FROM lots WHERE stock_date >= DATE '2025-10-09' GROUP BY ALL

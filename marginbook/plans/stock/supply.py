@@ -1,21 +1,15 @@
 """Steering stock: what to order and to move now, and how long the present stock has lain."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.aggregates import total_where
-from marginbook.functions.numbers import at_least_zero, doubles, or_zero
+from marginbook.functions.numbers import at_least_zero, doubles, lone_number, or_zero
 from marginbook.functions.ratios import ratio
-from marginbook.operators.grains import (
-    article_timeline,
-    by_article_day,
-    filled_measure,
-    measure,
-    measure_sums,
-    where_filled,
-)
+from marginbook.operators.grains import article_timeline, by_article_day
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.sources import SALES_PLAN, read_table
 
@@ -23,6 +17,7 @@ from marginbook.sources import SALES_PLAN, read_table
 FRESH_DAYS = 7
 # Each age band with its first and its last day; the oldest is open.
 AGE_BANDS = {"units_to_30": (0, 30), "units_to_90": (31, 90), "units_over_90": (91, None)}
+LEVELS = ("stock", "stock_ff", "stock_wb_transit")
 
 
 @dataclass(frozen=True)
@@ -38,6 +33,35 @@ class SupplyPolicy:
     marketplace_days: int = 14
 
 
+def settled_days(plan: DataFrame, since: date | None, before: date) -> DataFrame:
+    """One set of figures per article and day, for decisions that a slip must not sway.
+
+    Copies of a row count once, and a cell that isn't one readable number is no figure. Where a day
+    was entered with different stocks it is ``disputed``, and of the lowest and the highest entry
+    the one holds that is nearer to the last undisputed count, or else the next; failing that, the
+    highest. Its ``units`` are the middle of those entered, and its ``unit_cost`` is the highest.
+    """
+    entry = F.when(F.isnotnull("stock"), F.struct(*LEVELS))
+    disputed = F.col("low.stock") != F.col("high.stock")
+    agreed = F.when(~disputed, F.col("low.stock"))
+    backwards = Window.partitionBy("article").orderBy(F.desc("plan_date"))
+    latest = F.last(agreed, ignorenulls=True)
+    nearby = F.coalesce(latest.over(article_timeline()), latest.over(backwards))
+    is_low_nearer = 2 * nearby < F.col("low.stock") + F.col("high.stock")
+    figures = plan.withColumns({name: lone_number(f"{name}_text") for name in LEVELS})
+    return (
+        by_article_day(figures, since, before)
+        .agg(
+            F.min(entry).alias("low"),
+            F.max(entry).alias("high"),
+            F.max(lone_number("unit_cost_text")).alias("unit_cost"),
+            at_least_zero(F.expr("(min(sales_units) + max(sales_units)) * 0.5")).alias("units"),
+        )
+        .withColumn("entry", F.when(is_low_nearer, F.col("low")).otherwise(F.col("high")))
+        .select("article", "plan_date", "entry.*", disputed.alias("disputed"), "unit_cost", "units")
+    )
+
+
 def plan_replenishment(
     plan: DataFrame, period: ReportPeriod, policy: SupplyPolicy = SupplyPolicy()
 ) -> DataFrame:
@@ -46,6 +70,7 @@ def plan_replenishment(
     An order has to last until the one after it arrives: it tops the stock up to the forecast sales
     of those days plus a ``safety_stock`` for their usual scatter. ``transfer_units`` come from the
     fulfilment warehouse, as far as it has them; they are 0 if a location's stock isn't filled in.
+    The figures are the `settled_days`; ``disputed`` tells that the stock had better be recounted.
     """
     horizon = policy.lead_days + policy.days_between_orders
     day = F.datediff("plan_date", F.lit(period.as_of))
@@ -53,17 +78,11 @@ def plan_replenishment(
     costed_on = F.when((day < 0) & (F.col("unit_cost") > 0), F.col("plan_date"))
     # Days without stock would pass for days without demand.
     shows_demand = day.between(-policy.history_days, -1) & (F.col("stock") > 0)
-    levels = ("stock", "stock_ff", "stock_wb_transit")
     reserve = or_zero("scatter") * policy.safety_factor * horizon**0.5
     can_transfer = F.isnotnull("stock_ff") & F.isnotnull("stock_wb_transit")
     transfer = F.expr("least(floor(stock_ff), ceil(marketplace_demand - stock_wb_transit))")
     return (
-        by_article_day(plan, period.days_ago(policy.history_days), period.days_ago(-horizon))
-        .agg(
-            *(F.sum(filled_measure(name)).alias(name) for name in levels),
-            F.max(measure("unit_cost")).alias("unit_cost"),
-            at_least_zero(F.sum("sales_units")).alias("units"),
-        )
+        settled_days(plan, period.days_ago(policy.history_days), period.days_ago(-horizon))
         .groupBy("article")
         .agg(
             F.max(counted_on).alias("stock_date"),
@@ -72,7 +91,7 @@ def plan_replenishment(
             total_where(day.between(0, policy.marketplace_days - 1), "units").alias(
                 "marketplace_demand"
             ),
-            *(F.max_by(name, counted_on).alias(name) for name in levels),
+            *(F.max_by(name, counted_on).alias(name) for name in (*LEVELS, "disputed")),
             F.max_by("unit_cost", costed_on).alias("unit_cost"),
         )
         .where((F.col("stock_date") >= period.days_ago(FRESH_DAYS)) & (F.col("demand") > 0))
@@ -88,6 +107,7 @@ def plan_replenishment(
             "order_units",
             F.expr("DOUBLE(order_units * unit_cost) AS order_cost"),
             "transfer_units",
+            "disputed",
         )
     )
 
@@ -99,8 +119,8 @@ def _whole_units(units: Column) -> Column:
 def age_stock(plan: DataFrame, period: ReportPeriod) -> DataFrame:
     """Each article's present stock by the days since it arrived, if the oldest goods go first.
 
-    The plan records no deliveries, so every rise in the counted stock is taken for one, and so is
-    an article's first count. The present stock consists of the latest of these.
+    The plan records no deliveries, so every rise in the stock of the `settled_days` is taken for
+    one, and so is an article's first count. The present stock consists of the latest of these.
     """
     timeline = article_timeline()
     lifetime = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -111,8 +131,8 @@ def age_stock(plan: DataFrame, period: ReportPeriod) -> DataFrame:
         for name, (first, last) in AGE_BANDS.items()
     ]
     return (
-        by_article_day(where_filled(plan, "stock"), before=period.as_of)
-        .agg(*measure_sums("stock"))
+        settled_days(plan, None, period.as_of)
+        .where("stock IS NOT NULL")
         .withColumn("arrived", at_least_zero(F.col("stock") - F.lag("stock", 1, 0).over(timeline)))
         .select(
             "article",
