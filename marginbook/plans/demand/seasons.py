@@ -5,9 +5,7 @@ per row are modelled as its own level times its subject's factor for the month,
 fitted in turn: a *sweep* sets every level given the factors, then every factor given the levels.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.aggregates import sums
@@ -19,8 +17,7 @@ from marginbook.sinks import materialize
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table
 
 SWEEPS = 20
-# A subject with more cells than this is fitted across the cluster instead of inside one task.
-MAX_CELLS_IN_TASK = 500_000
+MONTHS = range(1, 13)
 
 
 def order_cells(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -> DataFrame:
@@ -34,67 +31,40 @@ def order_cells(plan: DataFrame, directory: DataFrame, period: ReportPeriod) ->
     return with_subject(cells, directory)
 
 
-def fit_seasons(
-    cells: DataFrame, sweeps: int = SWEEPS, max_cells_in_task: int = MAX_CELLS_IN_TASK
-) -> DataFrame:
+def fit_seasons(cells: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """The ``seasonal_index`` of each subject and month, scaled to average 1 within the subject.
 
-    Subjects don't affect each other. Those measured to be small do all sweeps in one task each.
-    The others take a pass of joins and sums per sweep, in which no task holds a whole subject.
+    An article's cells share a row, which is stored once. A sweep streams past those rows and hands
+    on twelve sums per subject, so no task ever holds a whole subject.
     """
-    cells = materialize(cells)
-    large = cells.groupBy("subject").count().where(F.col("count") > max_cells_in_task)
-    if large.isEmpty():
-        factors = _fit_in_tasks(cells, sweeps)
-    else:
-        large = materialize(large)
-        of_small = join_hot_keys(cells, large, ["subject"], "left_anti")
-        of_large = join_hot_keys(cells, large, ["subject"], "left_semi")
-        factors = _fit_in_tasks(of_small, sweeps).unionByName(_fit_across_cluster(of_large, sweeps))
-    index = F.col("factor") / F.avg("factor").over(Window.partitionBy("subject"))
-    return factors.select("subject", "month", "articles", index.alias("seasonal_index"))
-
-
-def _fit_in_tasks(cells: DataFrame, sweeps: int) -> DataFrame:
-    def fit(subject: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        article = pd.factorize(rows["article"])[0]
-        month, months = pd.factorize(rows["month"])
-        orders, row_count = rows["orders"].to_numpy(), rows["row_count"].to_numpy()
-        factor = np.ones(len(months))
-        for _ in range(sweeps):
-            level = np.bincount(article, orders) / np.bincount(article, row_count * factor[month])
-            factor = np.bincount(month, orders) / np.bincount(month, row_count * level[article])
-        fitted = {"month": months, "articles": np.bincount(month), "factor": factor}
-        return pd.DataFrame({"subject": subject[0], **fitted})
-
-    schema = "subject string, month int, articles bigint, factor double"
-    return cells.groupBy("subject").applyInPandas(fit, schema)
+    articles = materialize(
+        cells.groupBy("subject", "article").agg(
+            *sums("orders"),
+            _by_month("sum(orders) FILTER (WHERE month = {month})").alias("month_orders"),
+            _by_month("sum(row_count) FILTER (WHERE month = {month})").alias("row_counts"),
+        )
+    )
+    exposure = " + ".join(f"coalesce(row_counts[{m - 1}] * factors[{m - 1}], 0)" for m in MONTHS)
+    refitted = _by_month("sum(month_orders[{at}]) / sum(row_counts[{at}] * level)").alias("factors")
 
+    def sweep(with_factors: DataFrame, *also: Column) -> DataFrame:
+        levelled = with_factors.withColumn("level", F.expr(f"orders / ({exposure})"))
+        return levelled.groupBy("subject").agg(refitted, *also)
 
-def _fit_across_cluster(cells: DataFrame, sweeps: int) -> DataFrame:
-    """An article's cells, twelve at most, share a row. So a sweep shuffles only partial sums."""
-    own_cells = F.collect_list(F.struct("month", "orders", "row_count")).alias("cells")
-    articles = materialize(cells.groupBy("subject", "article").agg(own_cells, *sums("orders")))
-    exposure = "aggregate(cells, 0D, (total, cell) -> total + cell.row_count * factors[cell.month])"
-    by_month = F.map_from_entries(F.collect_list(F.struct("month", "factor"))).alias("factors")
-    flat = F.map_from_arrays(F.lit(list(range(1, 13))), F.lit([1.0] * 12))
+    with_factors = articles.withColumn("factors", _by_month("1D"))
+    for _ in range(sweeps - 1):
+        with_factors = join_hot_keys(articles, sweep(with_factors), ["subject"])
+    fitted = sweep(with_factors, _by_month("count(row_counts[{at}])").alias("articles"))
+    months = fitted.withColumn("month", _by_month("{month}")).select(
+        "subject", F.inline(F.arrays_zip("month", "articles", "factors"))
+    )
+    index = F.col("factors") / F.avg("factors").over(Window.partitionBy("subject"))
+    return months.where("articles > 0").withColumn("seasonal_index", index).drop("factors")
 
-    def sweep(articles_with_factors: DataFrame) -> DataFrame:
-        return (
-            articles_with_factors.withColumn("level", F.expr(f"orders / {exposure}"))
-            .select("subject", "level", F.inline("cells"))
-            .groupBy("subject", "month")
-            .agg(
-                F.count("*").alias("articles"),
-                F.expr("sum(orders) / sum(row_count * level) AS factor"),
-            )
-        )
 
-    factors = sweep(articles.withColumn("factors", flat))
-    for _ in range(sweeps - 1):
-        per_subject = materialize(factors.groupBy("subject").agg(by_month))
-        factors = sweep(join_hot_keys(articles, per_subject, ["subject"]))
-    return factors
+def _by_month(formula: str) -> Column:
+    """An array of a formula for each ``month``, which stands ``at`` that place in such arrays."""
+    return F.array(*(F.expr(formula.format(month=month, at=month - 1)) for month in MONTHS))
 
 
 def seasonal_indices(

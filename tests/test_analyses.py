@@ -26,15 +26,8 @@ from marginbook.plans.quality.directory import match_spellings
 from marginbook.plans.stock.availability import find_dead_stock, find_stockouts, forecast_runouts
 from marginbook.plans.stock.levels import money_in_goods_by_day
 from marginbook.plans.stock.supply import SupplyPolicy, age_stock, plan_replenishment
-from marginbook.sources import (
-    DIRECTORY_CHANGES,
-    PLAN_CHANGES,
-    PRODUCT_DIRECTORY,
-    SALES_PLAN,
-    read_table,
-)
+from marginbook.sources import DIRECTORY_CHANGES, PLAN_CHANGES
 from tests.support import (
-    assert_same_rows,
     change,
     days_from,
     directory_frame,
@@ -198,7 +191,40 @@ def test_an_order_covers_demand_and_its_scatter(spark):
     plan = plan_frame(spark, [row | cells | {"unit_cost_text": "2,5"} for row in rows])
     policy = SupplyPolicy(lead_days=3, days_between_orders=1, safety_factor=1.5, marketplace_days=1)
     orders = plan_replenishment(plan, DEFAULT_PERIOD, policy)
-    assert values_of(orders, "*") == [("A", october(15), 20, 40, 6, 26, 65, 5)]
+    assert values_of(orders, "*") == [("A", october(15), 20, 40, 6, 26, 65, 5, False)]
+
+
+def with_slips(stock, slip_days, days, **cells):
+    """An article for each kind of slip, made up for the tests, in an otherwise steady stock."""
+    entries = {
+        "none": [stock],
+        "copied row": [stock, stock],
+        "entered again higher": [stock, f"{stock}0"],
+        "entered again lower": [stock, "1"],
+        "pasted date": ["07.04.2025"],
+        "thousands dot": ["1.000,0"],
+        "error mark": ["#ДЕЛ/0!"],
+    }
+    return [
+        plan_row(slip, day, stock_text=text, **cells)
+        for slip, texts in entries.items()
+        for day in days
+        for text in (texts if day in slip_days else [stock])
+    ]
+
+
+def test_no_slip_passes_for_a_delivery(spark):
+    rows = with_slips("100", [october(11)], days_from(date(2025, 4, 1), 198))
+    ages = age_stock(plan_frame(spark, rows), DEFAULT_PERIOD)
+    assert values_of(ages, "stock", "mean_age_days") == [(100, 198)] * 7
+
+
+@pytest.mark.parametrize(("stock", "wanted"), [("200", [(200, 350, 150)] * 7), ("1000", [])])
+def test_no_slip_changes_an_order(spark, stock, wanted):
+    rows = with_slips(stock, [october(15), october(20)], days_from(october(1), 60), sales_units=10)
+    orders = plan_replenishment(plan_frame(spark, rows), DEFAULT_PERIOD)
+    assert values_of(orders, "stock", "demand", "order_units") == wanted
+    assert orders.where("disputed != startswith(article, 'entered again')").isEmpty()
 
 
 def test_trailing_windows_count_calendar_days(spark):
@@ -248,11 +274,12 @@ def test_smoothing_follows_a_step_fast_and_a_flat_series_slowly(spark):
     assert values_of(fits, "alpha", "level") == [(0.1, 3), (0.9, pytest.approx(10))]
 
 
-@pytest.mark.parametrize("max_cells_in_task", [0, 60])
-def test_large_and_small_subjects_get_the_same_seasons(spark, sample_dir, max_cells_in_task):
-    plan = read_table(spark, sample_dir, SALES_PLAN)
-    cells = order_cells(plan, read_table(spark, sample_dir, PRODUCT_DIRECTORY), DEFAULT_PERIOD)
-    assert_same_rows(fit_seasons(cells, 4, max_cells_in_task), fit_seasons(cells, 4))
+def test_a_launch_is_not_taken_for_a_season(spark):
+    orders = {("old", 1): 10, ("old", 2): 30, ("old", 3): 20, ("new", 2): 900, ("new", 3): 600}
+    rows = [plan_row(code, date(2025, m, 1), orders_fact=n) for (code, m), n in orders.items()]
+    cells = order_cells(plan_frame(spark, rows), directory_frame(spark), DEFAULT_PERIOD)
+    fitted = values_of(fit_seasons(cells), "month", "articles", "seasonal_index")
+    assert fitted == [pytest.approx(row) for row in [(1, 1, 0.5), (2, 2, 1.5), (3, 2, 1)]]
 
 
 def test_the_freeze_goes_by_when_an_edit_was_logged(spark):
