@@ -1,20 +1,16 @@
-"""Exact nearest neighbours by cosine among short vectors, in groups of any size.
+"""Nearest neighbours by cosine among short vectors, at a fixed cost per point in any group.
 
-Comparing all of a group's pairs grows with the square of its size, so each group is cut up:
-
-1. Cells with too many points are cut at the quartiles of their widest axis until all are small.
-2. Each point finds its best neighbours in its own cell. The worst of them is the one to beat.
-3. Each point follows the cuts down to just those other cells that lie near enough to beat it.
-
-In few dimensions the number of such cells doesn't grow with the group. No candidate is passed over
-unless it provably can't be better, to within about 1e-8.
+Each of a few trees turns the vectors at random and cuts crowded cells at the quartiles of their
+widest axis until all are small. A point is compared, exactly, with the others in its cell of each
+tree: at most trees × cell size comparisons. Neighbours that one tree's cut parts mostly share a
+cell in another. A group that fits a single cell loses none.
 """
 
-from collections.abc import Iterator
+import json
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marginbook.operators.ordering import top_rows
@@ -22,49 +18,67 @@ from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import materialize
 
 CELL_SIZE = 2048
+TREES = 8
 
-_CELL_KEY = ["group", "cell"]
+_CELL_KEY = ["group", "tree", "cell"]
 _ROOT_CELL = 1
 _CUT_QUANTILES = [0.25, 0.5, 0.75]
 _CHILDREN = len(_CUT_QUANTILES) + 1
 # Each point is moved by less than this when cells are cut, so that equal points can be parted.
 _JITTER = 1e-9
-_BELOW_ANY_COSINE = -2.0
 
 
 def nearest_neighbours(
     points: DataFrame, dimensions: int, count: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """For each point, the ``count`` others of its group with the greatest cosine.
+    """For each point, the ``count`` others of its group with the greatest cosine found.
 
     ``points`` have a non-null ``group``, a unique text ``id`` and a non-zero ``vector``. The result
     has ``group``, ``id``, ``neighbour``, ``similarity`` and ``place``, which counts from 1.
     """
-    placed, cuts_by_depth = _cut_into_cells(_unit_points(points), dimensions, cell_size)
-    found = _search_cells(placed, placed.withColumn("to_beat", F.lit(_BELOW_ANY_COSINE)), count)
-    if cuts_by_depth:
-        found = materialize(found)
-        worst = F.when(F.count("*") == count, F.min("similarity")).alias("to_beat")
-        searchers = placed.join(found.groupBy("id").agg(worst), "id", "left")
-        visits = _visits(searchers.fillna(_BELOW_ANY_COSINE, "to_beat"), cuts_by_depth, dimensions)
-        found = found.unionByName(_search_cells(placed, visits, count))
-    return top_rows(found, ["group", "id"], [F.desc("similarity"), "neighbour"], count)
-
-
-def _unit_points(points: DataFrame) -> DataFrame:
-    return points.withColumn("length", F.sqrt(_sum_of_squares("vector"))).select(
-        "group",
-        F.lit(_ROOT_CELL).cast("bigint").alias("cell"),
-        "id",
-        F.transform("vector", lambda value: value / F.col("length")).alias("vector"),
-        (F.xxhash64("id") * (_JITTER / 2**63)).alias("jitter"),
+
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values("id")
+        vectors, wanted = np.stack(cell["vector"]), min(count, len(cell) - 1)
+        cosines = vectors @ vectors.T
+        np.fill_diagonal(cosines, -np.inf)
+        column = np.argpartition(-cosines, wanted, axis=1)[:, :wanted].ravel()
+        row = np.repeat(np.arange(len(cell)), wanted)
+        found = {"neighbour": cell["id"].to_numpy()[column], "similarity": cosines[row, column]}
+        return cell[["group", "id"]].iloc[row].assign(**found)
+
+    group_type = points.schema["group"].dataType.simpleString()
+    schema = f"group {group_type}, id string, neighbour string, similarity double"
+    found = forest_cells(points, dimensions, cell_size).applyInPandas(search, schema)
+    pairs = found.groupBy("group", "id", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return top_rows(pairs, ["group", "id"], [F.desc("similarity"), "neighbour"], count)
+
+
+def forest_cells(points: DataFrame, dimensions: int, cell_size: int = CELL_SIZE) -> GroupedData:
+    """The points as unit vectors, once for each tree as it turns them, grouped into cells."""
+    turns, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(TREES, dimensions, dimensions)))
+
+    def along(axis: Column) -> Column:
+        return _dot(axis, F.col("vector")) / F.col("length")
+
+    all_turns = F.from_json(F.lit(json.dumps(turns.tolist())), "array<array<array<double>>>")
+    turned = (
+        points.withColumn("length", F.sqrt(_dot(F.col("vector"), F.col("vector"))))
+        .select("*", F.posexplode(all_turns).alias("tree", "turn"))
+        .select(
+            "group",
+            "tree",
+            F.lit(_ROOT_CELL).cast("bigint").alias("cell"),
+            "id",
+            F.transform("turn", along).alias("vector"),
+            (F.xxhash64("id") * (_JITTER / 2**63)).alias("jitter"),
+        )
     )
+    return _cut_into_cells(turned, dimensions, cell_size).groupBy(_CELL_KEY)
 
 
-def _cut_into_cells(
-    points: DataFrame, dimensions: int, cell_size: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The points in their final cells, and for each depth the ``axis`` and ``cuts`` of its cells.
+def _cut_into_cells(points: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
+    """The points in their final cells.
 
     A cell is summed up by aggregates, so no task sees all of it. While cells are large they are
     few, and Spark broadcasts their cuts; once they are many, they are small.
@@ -77,91 +91,17 @@ def _cut_into_cells(
 
     widest = F.array_max(F.array(*map(spread_along, range(dimensions)))).alias("widest")
     child = F.array_size(F.filter("cuts", lambda cut: cut < _position(F.col("axis"))))
-    cuts_by_depth = []
     while True:
         points = materialize(points)
         if points.groupBy(_CELL_KEY).count().where(F.col("count") > cell_size).isEmpty():
-            return points, cuts_by_depth
+            return points
         cells = points.groupBy(_CELL_KEY).agg(F.count("*").alias("size"), widest)
         crowded = cells.where(F.col("size") > cell_size)
-        cuts_by_depth.append(materialize(crowded.select(*_CELL_KEY, "widest.axis", "widest.cuts")))
-        with_cuts = join_hot_keys(points, cuts_by_depth[-1], _CELL_KEY, "left")
+        cuts = materialize(crowded.select(*_CELL_KEY, "widest.axis", "widest.cuts"))
+        with_cuts = join_hot_keys(points, cuts, _CELL_KEY, "left")
         points = with_cuts.withColumn("cell", _child_cell(child)).drop("axis", "cuts")
 
 
-def _visits(searchers: DataFrame, cuts_by_depth: list[DataFrame], dimensions: int) -> DataFrame:
-    """A row for each point and other cell that could hold a better neighbour than ``to_beat``.
-
-    ``gaps`` holds the point's distance from the cell along each axis. Between unit vectors at
-    distance d the cosine is 1 - d²/2.
-    """
-    position = _position(F.col("axis"))
-    below = F.get("cuts", F.col("child") - 1) - position
-    above = position - F.get("cuts", "child")
-    outside = F.greatest(below, above)
-    narrowed = F.transform(
-        "gaps", lambda gap, axis: F.greatest(gap, F.when(axis == F.col("axis"), outside))
-    )
-    children = F.when(F.isnotnull("cuts"), F.lit(list(range(_CHILDREN))))
-    could_beat = 1 - _sum_of_squares("gaps") / 2 > F.col("to_beat") + _JITTER
-    visits = searchers.withColumnRenamed("cell", "home").withColumns(
-        {"cell": F.lit(_ROOT_CELL).cast("bigint"), "gaps": F.lit([0.0] * dimensions)}
-    )
-    for cuts in cuts_by_depth:
-        visits = (
-            join_hot_keys(visits, cuts, _CELL_KEY, "left")
-            .withColumn("child", F.explode_outer(children))
-            .withColumns({"gaps": narrowed, "cell": _child_cell(F.col("child"))})
-            .where(could_beat)
-            .drop("axis", "cuts", "child")
-        )
-    return visits.where("cell != home")
-
-
-def _search_cells(residents: DataFrame, visits: DataFrame, count: int) -> DataFrame:
-    """Each visit's best ``count`` residents of its cell, as far as they beat its ``to_beat``.
-
-    A cell's residents arrive first and are held; its visits, however many, stream past them.
-    """
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held_cell, held = None, None
-        for batch in batches:
-            for (*cell, is_visit), rows in batch.groupby(["group", "cell", "is_visit"], sort=False):
-                if not is_visit:
-                    held = pd.concat([held, rows]) if cell == held_cell else rows
-                    held_cell = cell
-                elif cell == held_cell:
-                    for start in range(0, len(rows), 1024):
-                        yield best_matches(rows.iloc[start : start + 1024], held)
-
-    def best_matches(visitors: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        cosines = np.stack(visitors["vector"]) @ np.stack(held["vector"]).T
-        own_column = pd.Index(held["id"]).get_indexer(visitors["id"])
-        at_home = np.flatnonzero(own_column >= 0)
-        cosines[at_home, own_column[at_home]] = -np.inf
-        to_beat = visitors["to_beat"].to_numpy()
-        hopeful = np.flatnonzero(cosines.max(axis=1) > to_beat)
-        wanted = min(count, len(held))
-        column = np.argpartition(cosines[hopeful], -wanted, axis=1)[:, -wanted:].ravel()
-        row = np.repeat(hopeful, wanted)
-        matches = visitors[["group", "id"]].iloc[row]
-        similarity = cosines[row, column]
-        matches = matches.assign(neighbour=held["id"].to_numpy()[column], similarity=similarity)
-        return matches[similarity > to_beat[row]]
-
-    point = [*_CELL_KEY, "id", "vector"]
-    group_type = residents.schema["group"].dataType.simpleString()
-    return (
-        residents.select(point)
-        .unionByName(visits.select(*point, "to_beat"), allowMissingColumns=True)
-        .withColumn("is_visit", F.isnotnull("to_beat"))
-        .repartition(*_CELL_KEY)
-        .sortWithinPartitions(*_CELL_KEY, "is_visit")
-        .mapInPandas(search, f"group {group_type}, id string, neighbour string, similarity double")
-    )
-
-
 def _position(axis: Column) -> Column:
     return F.get("vector", axis) + F.col("jitter")
 
@@ -171,5 +111,6 @@ def _child_cell(child: Column) -> Column:
     return F.coalesce(F.col("cell") * _CHILDREN + child, "cell")
 
 
-def _sum_of_squares(values: str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+def _dot(one: Column, other: Column) -> Column:
+    products = F.zip_with(one, other, lambda left, right: left * right)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

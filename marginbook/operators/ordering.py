@@ -16,16 +16,8 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int)
 
     Spark plans the filter as a partial group limit: every map task keeps its own first rows of
     each group, so the shuffle carries ``count`` rows per task and group, however large the group.
+    It does so for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if count > limit:
-        # Beyond its threshold Spark would sort whole groups, so each task's share is cut first.
-        shares = rows.withColumn("_share", F.spark_partition_id())
-        rows = _first_rows(shares, [*keys, "_share"], order, count).drop("_share", "place")
-    return _first_rows(rows, keys, order, count)
-
-
-def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 

@@ -1,9 +1,12 @@
 """Articles of one subject whose orders rose and fell alike, as models for each other's plans."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.operators.grains import closed_month_rows, with_article
+from marginbook.functions.dates import month_index
+from marginbook.operators.grains import closed_month_rows, dated_rows, with_article
 from marginbook.operators.neighbours import nearest_neighbours
 from marginbook.operators.subjects import with_subject
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
@@ -12,29 +15,38 @@ from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table
 MIN_MONTHS_WITH_ORDERS = 3
 
 
-def order_curves(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -> DataFrame:
-    """The orders of each closed month, at least 0, of articles with a subject and some history."""
-    months = ", ".join(
-        f"greatest(sum(orders_fact) FILTER (WHERE plan_month = {month}), 0)"
-        for month in range(1, period.closed_months + 1)
+def find_analogs(
+    plan: DataFrame, directory: DataFrame, period: ReportPeriod, count: int = 5
+) -> DataFrame:
+    """For each article, the most similar of its subject over the closed months of the year."""
+    rows = closed_month_rows(plan, period).withColumn("month", F.col("plan_month") - 1)
+    return _most_similar(rows, directory, period.closed_months, count)
+
+
+def find_recent_analogs(
+    plan: DataFrame, directory: DataFrame, period: ReportPeriod, months: int = 9, count: int = 5
+) -> DataFrame:
+    """Like `find_analogs`, but over the last closed ``months`` by date, whatever their year."""
+    month = month_index(F.lit(period.month_start)) - 1 - month_index("plan_date")
+    since = period.month_start - timedelta(days=31 * months)
+    rows = dated_rows(plan, since, period.month_start).withColumn("month", month)
+    return _most_similar(rows, directory, months, count)
+
+
+def _most_similar(rows: DataFrame, directory: DataFrame, months: int, count: int) -> DataFrame:
+    """Compare by their cosine the curves of orders, at least 0, over each ``month`` from 0."""
+    orders = ", ".join(
+        f"greatest(sum(orders_fact) FILTER (WHERE month = {month}), 0)" for month in range(months)
     )
-    months_with_orders = F.array_size(F.filter("curve", lambda orders: orders > 0))
     curves = (
-        with_article(closed_month_rows(plan, period))
+        with_article(rows)
         .groupBy("article")
-        .agg(F.expr(f"array({months})").cast("array<double>").alias("curve"))
-        .where(months_with_orders >= MIN_MONTHS_WITH_ORDERS)
+        .agg(F.expr(f"array({orders})").cast("array<double>").alias("curve"))
+        .where(F.array_size(F.filter("curve", lambda total: total > 0)) >= MIN_MONTHS_WITH_ORDERS)
     )
-    return with_subject(curves, directory).where("subject IS NOT NULL")
-
-
-def find_analogs(
-    plan: DataFrame, directory: DataFrame, period: ReportPeriod, count: int = 5
-) -> DataFrame:
-    """For each article, the others of its subject whose `order_curves` have the greatest cosine."""
-    curves = order_curves(plan, directory, period)
-    points = curves.selectExpr("subject AS `group`", "article AS id", "curve AS vector")
-    return nearest_neighbours(points, period.closed_months, count).selectExpr(
+    listed = with_subject(curves, directory).where("subject IS NOT NULL")
+    points = listed.selectExpr("subject AS `group`", "article AS id", "curve AS vector")
+    return nearest_neighbours(points, months, count).selectExpr(
         "id AS article", "place", "`group` AS subject", "neighbour AS analog", "similarity"
     )
 

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.aggregates import sums
-from marginbook.operators.grains import by_article_day, dated_rows, filled_measure, measure_sums
+from marginbook.operators.grains import by_article_day, filled_measure, measure_sums
 from marginbook.operators.skew import join_hot_keys
 from marginbook.operators.subjects import with_subject
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
-from marginbook.plans.assortment.analogs import find_analogs
+from marginbook.plans.assortment.analogs import find_recent_analogs
 from marginbook.plans.demand.seasons import fit_seasons, order_cells
 from marginbook.sinks import materialize
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table
@@ -23,7 +23,7 @@ from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table
 HISTORY_DAYS = 56
 # An article without a row in this many past days, or in any to come, has been withdrawn.
 WITHDRAWN_AFTER_DAYS = 14
-# A code that has no subject and fewer days than this is taken for a misspelling of another.
+# A code that has no subject and fewer days than this may be a launch, or a misspelling.
 MIN_DAYS_IF_UNLISTED = 7
 # The amounts of evidence at which an estimate counts for half, and its fallback for the rest.
 HALF_TRUST_DAYS = 14
@@ -49,13 +49,14 @@ def next_quarter(day: date) -> tuple[date, date]:
 def draft_quarter(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -> DataFrame:
     """Revenue, margin and ads for every live article on every day of the `next_quarter`.
 
-    ``history_days`` and ``analogs`` tell how much evidence stands behind an article's rows. No
-    fact dated ``as_of`` or later is used.
+    ``history_days`` and ``analogs`` tell how much evidence stands behind an article's rows, and
+    ``is_doubtful`` marks a code with so little that it may be a slip. No fact dated ``as_of`` or
+    later is used.
     """
     days = materialize(_recent_days(plan, directory, period))
     calendars = materialize(_subject_calendars(days, order_cells(plan, directory, period)))
     articles = materialize(_article_levels(days, calendars))
-    analogs = find_analogs(dated_rows(plan, before=period.as_of), directory, period)
+    analogs = find_recent_analogs(plan, directory, period)
     peers = _peer_rates(articles, analogs)
 
     trust = F.col("history_days") / (F.col("history_days") + HALF_TRUST_DAYS)
@@ -70,9 +71,8 @@ def draft_quarter(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -
     first, last = next_quarter(period.as_of)
     weekday_factor = F.coalesce(F.try_element_at("weekdays", F.weekday("plan_date")), F.lit(1.0))
     is_live = F.col("last_day") >= period.days_ago(WITHDRAWN_AFTER_DAYS)
-    is_real = F.isnotnull("subject") | (F.col("days") >= MIN_DAYS_IF_UNLISTED)
     return (
-        join_hot_keys(peers.where(is_live & is_real), calendars, ["subject"], "left")
+        join_hot_keys(peers.where(is_live), calendars, ["subject"], "left")
         .withColumns(estimates)
         .withColumn("plan_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn("revenue", F.col("level") * _season(F.month("plan_date")) * weekday_factor)
@@ -85,6 +85,7 @@ def draft_quarter(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -
             "round(revenue * ad_share, 2) AS ads_plan",
             "INT(history_days) AS history_days",
             "INT(analogs) AS analogs",
+            f"subject IS NULL AND days < {MIN_DAYS_IF_UNLISTED} AS is_doubtful",
         )
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marginbook.operators.components import connected_components
-from marginbook.operators.neighbours import nearest_neighbours
+from marginbook.operators.neighbours import forest_cells, nearest_neighbours
 from marginbook.operators.ordering import SlicedGroups, top_rows
 from marginbook.operators.spelling import closest_within_one_edit
 from tests.support import by_key, physical_plan, rows_of, settings, values_of
@@ -44,13 +44,11 @@ def test_sliced_windows_equal_whole_ones(spark, keys):
         assert sorted(sliced.rows.select(wanted.columns).collect()) == sorted(wanted.collect())
 
 
-@pytest.mark.parametrize("threshold", ["1000", "-1"])
-def test_top_rows_are_cut_before_a_group_meets(spark, threshold):
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
-        top = top_rows(skewed_rows(spark), ["key"], [F.desc("time")], 2)
-        assert values_of(top.where("key = 17"), "place", "time") == [(1, 599), (2, 598)]
-        assert top.count() == 80
-        assert "2, Partial" in physical_plan(top) or "SPARK_PARTITION_ID" in physical_plan(top)
+def test_top_rows_are_cut_before_a_group_meets(spark):
+    top = top_rows(skewed_rows(spark), ["key"], [F.desc("time")], 2)
+    assert values_of(top.where("key = 17"), "place", "time") == [(1, 599), (2, 598)]
+    assert top.count() == 80
+    assert "2, Partial" in physical_plan(top)
 
 
 def test_components_of_long_chains_hubs_and_cycles(spark):
@@ -66,8 +64,8 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     assert values_of(found, "node", "component") == sorted(wanted.items())
 
 
-@pytest.mark.parametrize("cell_size", [12, 150, 5000])
-def test_neighbours_are_the_true_nearest(spark, cell_size):
+@pytest.mark.parametrize(("cell_size", "recall"), [(40, 0.9), (150, 0.95), (5000, 1)])
+def test_neighbours_are_among_the_true_nearest(spark, cell_size, recall):
     generator = np.random.default_rng(3)
     vectors = generator.random((900, 5)) * (generator.random((900, 5)) < 0.7)
     vectors[:, 0] += 0.01
@@ -78,7 +76,7 @@ def test_neighbours_are_the_true_nearest(spark, cell_size):
         found = rows_of(nearest_neighbours(spark.createDataFrame(points), 5, 5, cell_size))
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    lists = defaultdict(list)
+    lists, hits = defaultdict(list), 0
     for row in sorted(found, key=lambda row: row["place"]):
         point, neighbour = int(row["id"]), int(row["neighbour"])
         assert row["similarity"] == pytest.approx(units[point] @ units[neighbour])
@@ -87,7 +85,25 @@ def test_neighbours_are_the_true_nearest(spark, cell_size):
         others = set(np.flatnonzero(groups == group)) - {point}
         best = np.sort(units[list(others)] @ units[point])[::-1][:5]
         assert len(set(lists[point]) & others) == len(lists[point])
-        assert units[lists[point]] @ units[point] == pytest.approx(best, abs=1e-8)
+        hits += sum(units[lists[point]] @ units[point] >= best.min(initial=1) - 1e-8)
+    assert hits >= recall * len(found)
+
+
+def test_one_large_group_keeps_its_recall_at_a_fixed_cost_per_point(spark):
+    vectors = np.random.default_rng(4).random((16_000, 9))
+    ids = [f"{number:05}" for number in range(len(vectors))]
+    table = pd.DataFrame({"group": 0, "id": ids, "vector": vectors.tolist()})
+    points = spark.createDataFrame(table)
+
+    def comparisons(some):
+        return forest_cells(some, 9, 400).count().selectExpr("sum(count * count)").first()[0]
+
+    assert comparisons(points) < 20 * comparisons(points.where("id < '01000'"))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    fifth_best = np.sort(units[:500] @ units.T)[:, -6]
+    neighbours = nearest_neighbours(points, 9, 5, 400)
+    found = values_of(neighbours.where("id < '00500'"), "id", "similarity")
+    assert sum(cosine >= fifth_best[int(point)] - 1e-9 for point, cosine in found) >= 0.9 * 2500
 
 
 def test_no_text_within_one_edit_is_missed(spark):

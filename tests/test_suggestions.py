@@ -115,12 +115,21 @@ def test_a_draft_follows_level_season_and_peers(spark):
     def amounts(article, day):
         return [draft[article, day][name] for name in ("revenue_plan", "margin_plan", "ads_plan")]
 
-    assert len(draft) == 46 * 90
+    assert len(draft) == 47 * 90
+    assert {article for (article, _), row in draft.items() if row["is_doubtful"]} == {"misspelt"}
     assert amounts("old-0", date(2026, 1, 15)) == pytest.approx([100, 30, 10], rel=0.01)
     assert amounts("old-0", date(2026, 2, 15)) == pytest.approx([200, 60, 20], rel=0.1)
     assert amounts("new", date(2026, 1, 15)) == pytest.approx([40, 12, 4], rel=0.01)
 
 
+def test_a_draft_made_in_february_finds_analogs_in_last_year(spark):
+    days = days_from(date(2024, 10, 1), 132)
+    rows = [plan_row(code, day, orders_fact=9, revenue_fact=9) for code in "ABC" for day in days]
+    directory = directory_frame(spark, *((code, "Mugs") for code in "ABC"))
+    draft = draft_quarter(plan_frame(spark, rows), directory, ReportPeriod(2025, date(2025, 2, 10)))
+    assert set(values_of(draft, "article", "analogs")) == {("A", 2), ("B", 2), ("C", 2)}
+
+
 def test_an_earlier_draft_beats_the_hand_made_plan_without_seeing_the_future(spark, sample_dir):
     plan = read_table(spark, sample_dir, SALES_PLAN)
     directory = read_table(spark, sample_dir, PRODUCT_DIRECTORY)
