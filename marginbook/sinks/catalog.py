@@ -1,24 +1,56 @@
 """Giving a published version a name in the catalog."""
 
+import json
+import logging
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from marginbook.files import SharedPath
 from marginbook.sinks.versions import Version
 
+log = logging.getLogger(__name__)
+
 
 def point_table_at(spark: SparkSession, name: str, version: Version, home: str) -> None:
-    """Make the table ``schema.table`` show a version of a `StoredTable`.
+    """Make the table ``schema.table`` show a version of a `StoredTable`, with all its columns.
 
-    An existing table is moved in a single catalog update rather than dropped and created, so it
-    is never missing. A schema that doesn't exist yet is created inside the folder ``home``.
+    A table of the same shape is moved in a single catalog update, so it is never missing. Any other
+    is defined anew. A schema that doesn't exist yet is created inside the folder ``home``.
     """
     location = SharedPath(spark, version.data).uri()
+    columns = StructType.fromJson(version.details["schema"])
     if spark.catalog.tableExists(name):
-        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, location])
-        return
+        if _has_shape(spark, name, columns):
+            spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, location])
+            return
+        _free_name(spark, name)
     schema = name.rpartition(".")[0]
     schema_location = SharedPath(spark, f"{home}/{schema}.db").uri()
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [schema, schema_location])
-    columns = StructType.fromJson(version.details["schema"])
     spark.catalog.createTable(name, path=location, source="parquet", schema=columns)
+
+
+def _has_shape(spark: SparkSession, name: str, columns: StructType) -> bool:
+    """Whether a table is external, plain Parquet with just these columns."""
+    described = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [name]).first()[0])
+    return (
+        described["type"] == "EXTERNAL"
+        and described.get("provider", "").lower() == "parquet"
+        and not described.keys() & {"partition_columns", "num_buckets"}
+        and spark.table(name).schema.simpleString() == columns.simpleString()
+    )
+
+
+def _free_name(spark: SparkSession, name: str) -> None:
+    """Dropping a managed table would delete its files, so that one is renamed instead."""
+    match spark.catalog.getTable(name).tableType:
+        case "VIEW":
+            spark.sql("DROP VIEW IDENTIFIER(?)", [name])
+        case "EXTERNAL":
+            spark.sql("DROP TABLE IDENTIFIER(?)", [name])
+        case _:
+            kept = f"{name}_replaced_{uuid4().hex[:8]}"
+            spark.sql("ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", [name, kept])
+            log.warning("the former %s is kept as %s", name, kept)
