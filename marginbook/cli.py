@@ -24,6 +24,7 @@ def _moment(text: str) -> datetime:
 JOB_OPTIONS = {
     "target": {"help": "folder for the job's tables; give the same one again to resume or update"},
     "strict": {"action": "store_true", "help": "stop on unreadable numbers and dates"},
+    "titled": {"action": "store_true", "help": "name the key columns as the planners do"},
     "redo": {"type": int, "nargs": "+", "metavar": "RUN_ID", "help": "stored runs to replace"},
     "years": {"type": int, "nargs": "+", "metavar": "YEAR", "help": "reload these years only"},
     "freeze": {"type": _moment, "required": True, "help": "time of the freeze; UTC unless it says"},

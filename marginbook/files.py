@@ -10,7 +10,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._to_hadoop(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_folder(self) -> bool:
@@ -20,6 +21,17 @@ class SharedPath:
         """Whether this is a folder with an entry of that name."""
         return self._files.exists(self._hadoop_path.suffix(f"/{name}"))
 
+    def names(self) -> list[str]:
+        """The entries of this folder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
+
+    def move_to(self, path: str) -> None:
+        """Give this file or folder another path. It is an error if that exists."""
+        target = self._to_hadoop(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._hadoop_path, target):
+            raise FileExistsError(path)
+
     def uri(self) -> str:
         """The path in full, as a catalog needs it."""
         return self._files.makeQualified(self._hadoop_path).toString()
@@ -44,14 +56,22 @@ class SharedPath:
             raise FileExistsError(self.path)
 
 
-class ScratchFolder(SharedPath):
-    """A folder that is made here under a new name, and goes with the application at the latest."""
+class NewFolder(SharedPath):
+    """A folder under a name that is made up here. Nothing else is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
-        self._files.mkdirs(self._hadoop_path)
-        self._files.deleteOnExit(self._hadoop_path)
+    def __init__(self, spark: SparkSession, parent: str, kind: str):
+        self.name = f"{kind}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._hadoop_path)
         self._files.delete(self._hadoop_path, True)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder that goes with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "scratch")
+        self._files.mkdirs(self._hadoop_path)
+        self._files.deleteOnExit(self._hadoop_path)

@@ -9,6 +9,7 @@ DATE_PATTERN = r"\A[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}\z"
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+SECONDS_PER_WEEK = 604_800
 
 
 def parse_date(text: Column | str) -> Column:
@@ -44,6 +45,11 @@ def time_slot(moment: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(moment) / seconds)
 
 
+def week_number(moment: str) -> str:
+    """SQL for the number of whole weeks from the epoch to a timestamp."""
+    return f"floor(unix_seconds({moment}) / {SECONDS_PER_WEEK})"
+
+
 def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(moment, SECONDS_PER_DAY).cast("int"))
 

@@ -3,6 +3,7 @@
 import calendar
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -12,14 +13,15 @@ class ReportPeriod:
     year: int
     as_of: date = field(default_factory=date.today)
 
+    @classmethod
+    def today(cls) -> Self:
+        """This year, as of this morning."""
+        today = date.today()
+        return cls(today.year, today)
+
     def days_ago(self, days: int) -> date:
         return self.as_of - timedelta(days=days)
 
-    @property
-    def label(self) -> str:
-        """A folder name that keeps apart what is stored for different periods."""
-        return f"{self.year}-as-of-{self.as_of}"
-
     @property
     def yesterday(self) -> date:
         return self.days_ago(1)

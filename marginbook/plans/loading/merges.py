@@ -6,9 +6,10 @@ so changes may come in any order and batches, and any number of times.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.functions.dates import week_number
 from marginbook.operators.edits import CHANGE_ORDER, article_changes, unusable_edits, usable_edits
-from marginbook.operators.grains import DAY_KEY, with_plan_date
-from marginbook.operators.merging import merge_newest, seed
+from marginbook.operators.grains import with_plan_date
+from marginbook.operators.merging import day_table, merge_newest, seed
 from marginbook.sinks import KeyedTable, output_folder
 from marginbook.sources import (
     DIRECTORY_CHANGES,
@@ -21,7 +22,8 @@ from marginbook.sources import (
 
 def edit_quarantine(spark: SparkSession, root: str) -> KeyedTable:
     """The edits that the merge under ``root`` couldn't apply, as logged and with the reason."""
-    return KeyedTable(spark, f"{root}/quarantine", ["change_id"])
+    keys = ["change_id", "changed_at"]
+    return KeyedTable(spark, f"{root}/quarantine", keys, week_number("changed_at"))
 
 
 def merge_plan_changes(plan: DataFrame, changes: DataFrame, root: str) -> DataFrame:
@@ -31,7 +33,7 @@ def merge_plan_changes(plan: DataFrame, changes: DataFrame, root: str) -> DataFr
     """
     spark = plan.sparkSession
     edit_quarantine(spark, root).upsert(unusable_edits(changes))
-    table = KeyedTable(spark, f"{root}/rows", DAY_KEY)
+    table = day_table(spark, f"{root}/rows")
     merged = _merge(table, with_plan_date(plan), usable_edits(changes))
     return merged.select(*SALES_PLAN.columns, "change_id")
 
@@ -56,7 +58,7 @@ def _merge(table: KeyedTable, base: DataFrame, changes: DataFrame) -> DataFrame:
 def plan_changes_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the log of edits into a stored copy of the plan, and return that copy."""
     return merge_plan_changes(
-        read_table(spark, data_dir, SALES_PLAN, spread=True),
+        read_table(spark, data_dir, SALES_PLAN),
         read_table(spark, data_dir, PLAN_CHANGES),
         f"{output_folder(spark, target)}/merged_plan",
     )

@@ -1,13 +1,16 @@
 """The year's plan and fact as spreadsheet files with a column for each month."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.files import SharedPath
 from marginbook.functions.aggregates import sums
 from marginbook.operators.grains import MONTH_KEY, year_rows
 from marginbook.operators.subjects import with_subject
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
-from marginbook.sinks import Versions, output_folder
+from marginbook.sinks import output_folder
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table
 
 MEASURES = ["margin_plan", "margin_forecast", "revenue_plan", "revenue_fact"]
@@ -44,18 +47,23 @@ def month_grid(plan: DataFrame, directory: DataFrame, year: int) -> DataFrame:
 
 
 def export_grid(grid: DataFrame, root: str) -> str:
-    """Write a `month_grid` as the export under ``root``, and return the folder of its files."""
-    exports = Versions(grid.sparkSession, root)
-    version = exports.begin()
-    grid.sortWithinPartitions("article", "measure").write.csv(version.data, **CSV_OPTIONS)
-    exports.commit(version)
-    return version.data
+    """Write a `month_grid` into the folder ``current`` under ``root``, and return that folder.
+
+    The files appear there only when all are written. Those that they replace go to ``_earlier``.
+    """
+    spark, current, name = grid.sparkSession, f"{root}/current", uuid4().hex
+    written = f"{root}/_writing/{name}"
+    grid.sortWithinPartitions("article", "measure").write.csv(written, **CSV_OPTIONS)
+    if SharedPath(spark, current).is_folder():
+        SharedPath(spark, current).move_to(f"{root}/_earlier/{name}")
+    SharedPath(spark, written).move_to(current)
+    return current
 
 
 def read_grid(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of the newest export under ``root``."""
+    """The rows of the current export under ``root``."""
     schema = ", ".join([*(f"{name} string" for name in LABELS), *(f"{a} double" for a in AMOUNTS)])
-    folder = Versions(spark, root).newest().data
+    folder = f"{root}/current"
     return spark.read.csv(folder, schema, multiLine=True, mode="FAILFAST", **CSV_OPTIONS)
 
 

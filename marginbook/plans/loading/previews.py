@@ -20,14 +20,14 @@ def preview_uploads(plan: DataFrame, sheets: DataFrame) -> DataFrame:
 
     A line replaces all rows of its day, so a single one can wipe out many rows of the catch-all
     article, and an old export can blank facts that were entered since: ``facts_lost`` counts those
-    days. Files that win no day change nothing and aren't listed.
+    days. A file that wins no day is listed with zeros.
     """
     lines = accepted_lines(sheet_lines(sheets)).select(*DAY_KEY, *UPLOAD_ORDER, *PREVIEWED)
     days = by_article_day(plan).agg(F.count("*").alias("row_count"), *sums(*PREVIEWED))
     steps = {name: or_zero(f"new.{name}") - or_zero(f"old.{name}") for name in PREVIEWED}
     changes = [F.sum(step).cast("double").alias(f"{name}_change") for name, step in steps.items()]
     loses_fact = F.isnull("new.revenue_fact") & F.isnotnull("old.revenue_fact")
-    return (
+    effects = (
         newest(lines, DAY_KEY, UPLOAD_ORDER)
         .alias("new")
         .join(days.alias("old"), DAY_KEY, "left")
@@ -40,6 +40,7 @@ def preview_uploads(plan: DataFrame, sheets: DataFrame) -> DataFrame:
             *changes,
         )
     )
+    return sheets.select("file_id").distinct().join(effects, "file_id", "left").fillna(0)
 
 
 def find_collisions(changes: DataFrame, sheets: DataFrame) -> DataFrame:

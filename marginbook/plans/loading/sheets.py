@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.operators.grains import DAY_KEY, with_plan_date
-from marginbook.operators.merging import merge_newest, seed
+from marginbook.operators.grains import with_plan_date
+from marginbook.operators.merging import day_table, merge_newest, seed
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.plans.summaries import monthly
 from marginbook.plans.summaries.publishing import publish
@@ -23,28 +23,25 @@ from marginbook.sources.sheets import (
 
 def line_quarantine(spark: SparkSession, root: str) -> KeyedTable:
     """The rejected lines of the load under ``root``: file, line number, text and reason."""
-    return KeyedTable(spark, f"{root}/quarantine", LINE_KEY)
+    return KeyedTable(spark, f"{root}/quarantine", ["file_id"])
 
 
 def screen_sheets(sheets: DataFrame, root: str) -> DataFrame:
     """Parse files once, quarantine their rejected lines and return the accepted ones."""
     text_if_rejected = F.when(F.col("verdict") != ACCEPTED, F.col("line_text"))
     lines = materialize(sheet_lines(sheets).withColumn("line_text", text_if_rejected))
-    _replace_files(line_quarantine(sheets.sparkSession, root), rejected_lines(lines), sheets)
+    line_quarantine(sheets.sparkSession, root).upsert(rejected_lines(lines), clear=sheets)
     return accepted_lines(lines)
 
 
-def _replace_files(table: KeyedTable, lines: DataFrame, sheets: DataFrame) -> None:
-    """Store lines in place of everything that the same files brought before."""
-    earlier = table.look_up(sheets.select("file_id")) if table.exists() else None
-    table.upsert(lines, clear=earlier)
-
-
 def import_sheets(sheets: DataFrame, root: str) -> DataFrame:
-    """Add the files' accepted lines to the table under ``root``, and return that table."""
-    table = KeyedTable(sheets.sparkSession, f"{root}/rows", LINE_KEY)
+    """Add the files' accepted lines to the table under ``root``, and return that table.
+
+    A file that comes again replaces everything that it brought before.
+    """
+    table = KeyedTable(sheets.sparkSession, f"{root}/rows", ["file_id"])
     accepted = screen_sheets(sheets, root)
-    _replace_files(table, accepted.select(*LINE_KEY, *SALES_PLAN.columns), sheets)
+    table.upsert(accepted.select(*LINE_KEY, *SALES_PLAN.columns), clear=sheets)
     return table.read()
 
 
@@ -68,7 +65,7 @@ def merge_sheets(plan: DataFrame, sheets: DataFrame, root: str) -> DataFrame:
     The last uploaded line of an article-day replaces all of that day's rows, with all its columns.
     """
     accepted = screen_sheets(sheets, root)
-    table = KeyedTable(plan.sparkSession, f"{root}/rows", DAY_KEY)
+    table = day_table(plan.sparkSession, f"{root}/rows")
     seed(table, with_plan_date(plan), accepted)
     merge_newest(table, accepted, UPLOAD_ORDER)
     return table.read().select(SALES_PLAN.columns)
@@ -91,12 +88,13 @@ def sheets_to_monthly_summary(
     period: ReportPeriod = DEFAULT_PERIOD,
     target: str | None = None,
     strict: bool = False,
+    titled: bool = False,
 ) -> DataFrame:
     """Upsert uploaded spreadsheets into a copy of the plan and publish its monthly summary."""
-    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
+    plan = read_table(spark, data_dir, SALES_PLAN)
     sheets = read_table(spark, data_dir, PLAN_SHEETS)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
     target = output_folder(spark, target)
     merged = merge_sheets(plan, sheets, f"{target}/plan_with_sheets")
-    (table,) = publish([monthly.draft(merged, directory, period)], target, strict)
+    (table,) = publish([monthly.draft(merged, directory, period).titled(titled)], target, strict)
     return table

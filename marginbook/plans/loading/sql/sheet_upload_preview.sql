@@ -9,7 +9,9 @@ WITH days AS (
     GROUP BY file_id, line_no
 )
 SELECT file_id, count(*) FILTER (old_rows = 0) AS days_added,
-    count(*) FILTER (old_rows > 0) AS days_replaced, sum(old_rows)::BIGINT AS rows_replaced,
-    count(*) FILTER (loses_fact) AS facts_lost, sum(margin)::DOUBLE AS margin_plan_change,
-    sum(planned)::DOUBLE AS revenue_plan_change, sum(earned)::DOUBLE AS revenue_fact_change
-FROM days GROUP BY file_id
+    count(*) FILTER (old_rows > 0) AS days_replaced,
+    coalesce(sum(old_rows), 0)::BIGINT AS rows_replaced, count(*) FILTER (loses_fact) AS facts_lost,
+    coalesce(sum(margin), 0)::DOUBLE AS margin_plan_change,
+    coalesce(sum(planned), 0)::DOUBLE AS revenue_plan_change,
+    coalesce(sum(earned), 0)::DOUBLE AS revenue_fact_change
+FROM (SELECT DISTINCT file_id FROM plan_sheets) LEFT JOIN days USING (file_id) GROUP BY file_id

@@ -2,7 +2,7 @@
 
 One pass over the plan serves many runs: it is summed per year first, and only the sums meet the
 requests. Each run is a partition of its own, so it can be replaced alone, and runs that are
-already stored are skipped.
+already stored for the same year and day are skipped.
 """
 
 import logging
@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.aggregates import sum_where, sums
 from marginbook.operators.grains import MONTH_KEY
 from marginbook.period import ReportPeriod
 from marginbook.plans.summaries import monthly, weekly
@@ -30,6 +29,10 @@ class Run(NamedTuple):
     run_id: int
     period: ReportPeriod
 
+    @property
+    def request(self) -> str:
+        return f"{self.period.year} as of {self.period.as_of}"
+
 
 def monthly_runs(plan: DataFrame, directory: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """The monthly summary of every run, under its ``run_id``."""
@@ -42,16 +45,8 @@ def monthly_runs(plan: DataFrame, directory: DataFrame, runs: Sequence[Run]) ->
         .groupBy("plan_year", "snapshot_day", *MONTH_KEY)
         .agg(*monthly.month_sums(is_snapshot_day))
     )
-    per_run = {"plan_year", "snapshot_day", *MONTH_KEY, *monthly.SNAPSHOTS}
-    is_own_snapshot = F.col("snapshot_day") == F.date_sub("as_of", 1)
-    totals = (
-        _for_each_run(parts.repartition("article"), runs)
-        .groupBy("run_id", "as_of", "plan_year", *MONTH_KEY)
-        .agg(
-            *sums(*(name for name in parts.columns if name not in per_run)),
-            *(sum_where(is_own_snapshot, name).alias(name) for name in monthly.SNAPSHOTS),
-        )
-    )
+    by_run = _for_each_run(parts.repartition("article"), runs)
+    totals = monthly.add_up_pieces(by_run, "run_id")
     return monthly.report_rows(totals, directory, "run_id")
 
 
@@ -69,10 +64,15 @@ def backfill(
     redo: Collection[int] = (),
 ) -> DataFrame:
     """Store the requested runs that the table lacks, and those in ``redo``; return the table."""
-    stored = table.replaced_partitions() - set(redo)
-    pending = [run for run in _complete_requests(requests) if run.run_id not in stored]
+    stored = dict(run for each in table.versions.current() for run in each.details.get("runs", []))
+    pending = [
+        run
+        for run in _complete_requests(requests)
+        if run.run_id in redo or stored.get(run.run_id) != run.request
+    ]
     for runs in batched(pending, RUNS_PER_PASS):
-        table.replace_partitions(summarize(runs), [run.run_id for run in runs])
+        done = [(run.run_id, run.request) for run in runs]
+        table.replace_partitions(summarize(runs), [run.run_id for run in runs], runs=done)
     if not table.exists():
         table.replace(summarize([]))
     return table.read()
@@ -103,7 +103,7 @@ def monthly_summary_backfill(
     spark: SparkSession, data_dir: str, target: str | None = None, redo: Collection[int] = ()
 ) -> DataFrame:
     """Store the monthly summary of every request in ``report_runs``, and return all runs."""
-    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
+    plan = read_table(spark, data_dir, SALES_PLAN)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
     root = f"{output_folder(spark, target)}/monthly_summary_runs"
     return backfill(
@@ -118,7 +118,7 @@ def weekly_summary_backfill(
     spark: SparkSession, data_dir: str, target: str | None = None, redo: Collection[int] = ()
 ) -> DataFrame:
     """Store the weekly summary of every request in ``report_runs``, and return all runs."""
-    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
+    plan = read_table(spark, data_dir, SALES_PLAN)
     root = f"{output_folder(spark, target)}/weekly_summary_runs"
     return backfill(
         PartitionedTable(spark, root, "run_id"),

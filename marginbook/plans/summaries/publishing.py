@@ -4,7 +4,8 @@ import logging
 import threading
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
@@ -71,6 +72,12 @@ class Draft:
     def order(self) -> list[Column]:
         return [F.asc_nulls_last(key) for key in self.keys]
 
+    def titled(self, is_wanted: bool = True) -> Self:
+        """The draft with its keys under the `KEY_TITLES`, for dashboards built on those."""
+        titles = KEY_TITLES if is_wanted else {}
+        keys = [titles.get(key, key) for key in self.keys]
+        return replace(self, keys=keys, rows=self.rows.withColumnsRenamed(titles))
+
 
 def publish(
     drafts: Sequence[Draft], target: str, strict: bool = False, schema: str = SCHEMA
@@ -109,8 +116,3 @@ def _check_readable(draft: Draft, strict: bool) -> dict[str, int]:
     if counts:
         log.warning("%s took unreadable cells as blank: %s", draft.table, counts)
     return counts
-
-
-def with_titles(summary: DataFrame) -> DataFrame:
-    """A summary with its keys under the `KEY_TITLES`, for dashboards that are built on those."""
-    return summary.withColumnsRenamed(KEY_TITLES)

@@ -28,14 +28,20 @@ def control_totals(summary: DataFrame, report: str, period_column: str) -> DataF
 
 
 def refresh_summaries(
-    plan: DataFrame, directory: DataFrame, period: ReportPeriod, target: str, strict: bool = False
+    plan: DataFrame,
+    directory: DataFrame,
+    period: ReportPeriod,
+    target: str,
+    strict: bool = False,
+    titled: bool = False,
 ) -> DataFrame:
     """Publish both summaries and return the `control_totals` of the published tables.
 
     A run that stops anywhere leaves each table whole, old or new; running again completes it.
     """
     drafts = [monthly.draft(plan, directory, period), weekly.draft(plan, period)]
-    months, weeks = publish(drafts, target, strict)
+    tables = publish([draft.titled(titled) for draft in drafts], target, strict)
+    months, weeks = (table.toDF(*draft.rows.columns) for table, draft in zip(tables, drafts))
     return control_totals(months, "monthly", "plan_month").unionByName(
         control_totals(weeks, "weekly", "week")
     )
@@ -47,8 +53,9 @@ def refresh_both_summaries(
     period: ReportPeriod = DEFAULT_PERIOD,
     target: str | None = None,
     strict: bool = False,
+    titled: bool = False,
 ) -> DataFrame:
     """Check the sources, publish both summaries and return control totals per period."""
-    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
+    plan = read_table(spark, data_dir, SALES_PLAN)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
-    return refresh_summaries(plan, directory, period, output_folder(spark, target), strict)
+    return refresh_summaries(plan, directory, period, output_folder(spark, target), strict, titled)

@@ -22,8 +22,15 @@ SETTINGS = {
 
 
 def build_session(name: str = "marginbook", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and partitions are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    """Start or join a session. Master, memory and partitions are left to ``spark-submit``.
+
+    A local session that names no number of shuffle partitions gets one per core, because Spark
+    never merges those of a stateful stream, and each writes files for every batch.
+    """
+    spark = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

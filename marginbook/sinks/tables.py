@@ -1,6 +1,7 @@
 """Parquet tables that are replaced as a whole, by key or by partition, each in one step."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import Any
 
@@ -8,7 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marginbook.files import SharedPath
 from marginbook.sinks.versions import Version, Versions
+from marginbook.sinks.workspace import materialize, scratch_scope
+
+BUCKETS_SETTING = "spark.marginbook.buckets"
+BUCKETS = 2
 
 
 class StoredTable:
@@ -56,58 +62,80 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table whose rows are replaced by key. Null is a key like any other.
 
-    An upsert writes only its own rows, however large the table is. A reader leaves out the rows
-    that a later upsert replaced, and after ``max_patches`` upserts the table is written anew.
+    It is partitioned by ``period``, an integer SQL expression of the keys, and by a hash of the
+    first key into ``spark.marginbook.buckets``, as set when the table is made. An upsert reads and
+    rewrites only the partitions of its keys; its commit names the versions that hold the rest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_patches: int = 24):
-        super().__init__(spark, root, keys=list(keys))
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], period: str = "0", **notes: Any
+    ):
+        super().__init__(spark, root, keys=list(keys), period=period, **notes)
         self.keys = list(keys)
-        self.max_patches = max_patches
+        self.period = period
+        stored = self.versions.newest().details if self.exists() else {}
+        self.buckets = stored.get("buckets") or int(spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None, **details: Any) -> None:
         """Remove the stored rows whose key is in ``rows`` or in ``clear``, and add ``rows``."""
-        layers = len(self.versions.current())
-        if not layers:
-            self.replace(rows)
+        if not self.exists():
+            self.versions.commit(self.stage(rows, **details))
             return
-        version = self.stage(rows, is_patch=True, clears=clear is not None)
-        if clear is not None:
-            clear.select(self.keys).write.parquet(f"{version.folder}/cleared")
-        self.versions.commit(version)
-        if layers >= self.max_patches:
-            self.replace(self.read())
+        with scratch_scope():
+            rows = materialize(rows)
+            keys = rows.select(self.keys)
+            if clear is not None:
+                keys = materialize(keys.union(clear.select(self.keys)).distinct())
+            if touched := self._partitions_of(keys, [self.period]):
+                before = self.versions.newest()
+                kept = _matching(self.rows_in(before, touched), keys, "left_anti")
+                after = self.stage(kept.unionByName(rows), **details)
+                holders = before.details["holders"].items()
+                untouched = {name: holder for name, holder in holders if name not in touched}
+                self.versions.commit(after, holders=untouched | after.details["holders"])
+
+    def look_up(self, wanted: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in all of its columns.
+
+        Those include the first key. Unless they also tell the period, ``periods`` are expressions
+        of them for all in which a match can lie. No other partitions are read.
+        """
+        partitions = self._partitions_of(wanted, periods or [self.period])
+        return _matching(self.rows_in(self.versions.newest(), partitions), wanted, "left_semi")
 
-    def read(self) -> DataFrame:
-        return self._current_rows(lambda layer: layer)
+    def read_since(self, period: int) -> DataFrame:
+        """The rows of that period and all later ones."""
+        version = self.versions.newest()
+        later = {name for name in version.details["holders"] if int(name.split("_")[0]) >= period}
+        return self.rows_in(version, later)
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match a row of ``wanted``, whose columns are some or all of the keys.
+    def stage(self, rows: DataFrame, **details: Any) -> Version:
+        version = super().stage(rows, buckets=self.buckets, **details)
+        entries = SharedPath(self.spark, version.data).names()
+        written = [name.removeprefix("part=") for name in entries if name.startswith("part=")]
+        version.details["holders"] = dict.fromkeys(written, version.name)
+        return version
 
-        They are picked before patches are applied, so a few keys cost a scan but no shuffle.
-        """
-        matches = same_keys(wanted.columns, "layer", "wanted")
-        return self._current_rows(
-            lambda layer: layer.alias("layer").join(wanted.alias("wanted"), matches, "left_semi")
-        )
+    def rows_in(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as of a version, or some of its partitions."""
+        folders = [
+            f"{replace(version, name=holder).data}/part={name}"
+            for name, holder in version.details["holders"].items()
+            if partitions is None or name in partitions
+        ]
+        schema = StructType.fromJson(version.details["schema"])
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def _current_rows(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        versions = self._current_versions()
-        layers = [self.rows_in(version) for version in versions]
-        if len(layers) == 1:
-            return pick(layers[0])
-        replaced = [self._replaced_keys(*patch) for patch in zip(versions[1:], layers[1:])]
-        stored, patch = pick(_stacked(layers[:-1])), _stacked(replaced)
-        # Patch n follows layer n. Its keys come straight from files, so Spark can split hot ones.
-        outdates = same_keys(self.keys, "stored", "patch") & F.expr("patch._layer >= stored._layer")
-        kept = stored.alias("stored").join(patch.alias("patch"), outdates, "left_anti")
-        return kept.drop("_layer").unionByName(pick(layers[-1]))
-
-    def _replaced_keys(self, version: Version, rows: DataFrame) -> DataFrame:
-        keys = rows.select(self.keys)
-        if not version.details["clears"]:
-            return keys
-        return keys.union(self.spark.read.schema(keys.schema).parquet(f"{version.folder}/cleared"))
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        placed = rows.withColumn("part", self._partition(self.period))
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+
+    def _partition(self, period: str) -> Column:
+        return F.expr(f"coalesce({period}, 0) || '_' || pmod(hash({self.keys[0]}), {self.buckets})")
+
+    def _partitions_of(self, rows: DataFrame, periods: Sequence[str]) -> set[str]:
+        names = rows.select(F.explode(F.array(*map(self._partition, periods))).alias("name"))
+        return set(names.agg(F.collect_set("name")).first()[0])
 
 
 class PartitionedTable(StoredTable):
@@ -117,14 +145,13 @@ class PartitionedTable(StoredTable):
         super().__init__(spark, root, partition_column=column)
         self.column = column
 
-    def replace_partitions(self, rows: DataFrame, values: Sequence[int | None]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Sequence[int | None], **details: Any
+    ) -> None:
         """Replace the given partitions by their share of ``rows``, even where that is empty."""
         share = rows.where(self._is_one_of(values))
-        self.versions.commit(self.stage(share, is_patch=self.exists(), partitions=list(values)))
-
-    def replaced_partitions(self) -> set[int | None]:
-        """The partitions that `replace_partitions` has completed, empty ones too."""
-        return _partitions_of(self.versions.current())
+        version = self.stage(share, is_patch=self.exists(), partitions=list(values), **details)
+        self.versions.commit(version)
 
     def read(self) -> DataFrame:
         versions = self._current_versions()
@@ -148,20 +175,16 @@ def open_table(spark: SparkSession, root: str) -> StoredTable:
     """The table that a job has stored under ``root``, of whichever kind it is."""
     details = Versions(spark, root).newest().details
     if "keys" in details:
-        return KeyedTable(spark, root, details["keys"])
+        return KeyedTable(spark, root, details["keys"], details["period"])
     if "partition_column" in details:
         return PartitionedTable(spark, root, details["partition_column"])
     return StoredTable(spark, root)
 
 
-def same_keys(keys: Sequence[str], left: str, right: str) -> Column:
-    """The condition that two aliased DataFrames agree in all keys, with null equal to null."""
-    return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in keys))
-
-
-def _stacked(frames: list[DataFrame]) -> DataFrame:
-    numbered = (frame.withColumn("_layer", F.lit(number)) for number, frame in enumerate(frames))
-    return reduce(DataFrame.unionByName, numbered)
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with null equal to null. Spark can split the hot keys of stored rows."""
+    agree = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns)
+    return rows.alias("stored").join(keys.alias("wanted"), F.expr(agree), how)
 
 
 def _partitions_of(versions: list[Version]) -> set[int | None]:

@@ -1,19 +1,23 @@
 """Replacing an output without a moment in which it is missing or half written.
 
 Each write goes to a new folder and counts only once a numbered file in ``commits`` names it. A job
-that stops early leaves a folder that nobody reads. Nothing is overwritten or deleted, so a reader
-that began on an older version can finish. An output has one writer at a time.
+that stops early leaves a folder that nobody reads. Nothing is overwritten, so a reader that began
+on an older version can finish. An output has one writer at a time.
+
+A long-running writer can clean up after itself: with ``spark.marginbook.keepVersions`` set, it
+removes the folders that it wrote once that many newest versions no longer need them.
 """
 
 import json
 from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from marginbook.files import SharedPath
+from marginbook.files import NewFolder, SharedPath
+
+KEEP_SETTING = "spark.marginbook.keepVersions"
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,11 @@ class Version:
         """Where the version's content is written."""
         return f"{self.folder}/data"
 
+    @property
+    def needs(self) -> set[str]:
+        """The names of this version and of those whose partitions it has taken over."""
+        return {self.name, *self.details.get("holders", {}).values()}
+
 
 class Versions:
     """The versions of one output, kept under ``root``."""
@@ -42,10 +51,14 @@ class Versions:
         self._spark = spark
         self._root = root.rstrip("/")
         self._commits = SharedPath(spark, f"{self._root}/commits")
+        self._written: dict[str, NewFolder] = {}
 
     def begin(self, is_patch: bool = False, **details: Any) -> Version:
         """Name a new version, to be written by the caller and then committed."""
-        return Version(self._root, f"v-{uuid4().hex}", is_patch, details)
+        folder = NewFolder(self._spark, self._root, "v")
+        if self._spark.conf.get(KEEP_SETTING, None):
+            self._written[folder.name] = folder
+        return Version(self._root, folder.name, is_patch, details)
 
     def commit(self, version: Version, **details: Any) -> None:
         """Make a fully written version the newest, with any details learned while writing it."""
@@ -55,6 +68,9 @@ class Versions:
             "details": version.details | details,
         }
         self._commit_file(self._count()).create(json.dumps(record))
+        if keep := self._spark.conf.get(KEEP_SETTING, None):
+            for name in self._written.keys() - self._needed(int(keep)):
+                self._written.pop(name).remove()
 
     def current(self) -> list[Version]:
         """The last whole version and the patches since, oldest first; none before any commit."""
@@ -73,9 +89,17 @@ class Versions:
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer open, for a retention policy to remove."""
-        committed = [self._read(number) for number in range(self._count())]
-        whole = [number for number, version in enumerate(committed) if not version.is_patch]
-        return [version.folder for version in committed[: max(whole, default=0)]]
+        needed, committed = self._needed(1), map(self._read, range(self._count()))
+        return [version.folder for version in committed if version.name not in needed]
+
+    def _needed(self, newest: int) -> set[str]:
+        """The names of the folders that the readers of so many newest versions open."""
+        names: set[str] = set()
+        for age, version in enumerate(map(self._read, reversed(range(self._count()))), 1):
+            names |= version.needs
+            if age >= newest and not version.is_patch:
+                break
+        return names
 
     def _count(self) -> int:
         """Commits are numbered from 0 without gaps, so a stream's many needn't be listed."""

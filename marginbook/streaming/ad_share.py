@@ -1,5 +1,7 @@
 """Each subject's ad share of revenue over sliding four-week windows, while plan rows arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,68 +10,72 @@ from marginbook.functions.dates import week_start
 from marginbook.functions.numbers import doubles
 from marginbook.functions.ratios import ratio
 from marginbook.operators.grains import dated_rows, measure_sums
+from marginbook.operators.stored_reports import first_report_day
 from marginbook.operators.subjects import with_subject
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
-from marginbook.sinks import KeyedTable, output_folder, same_keys
+from marginbook.sinks import KeyedTable, materialize, output_folder
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table, stream_table
 from marginbook.streaming.live import LiveTable, keep_current
 
 WINDOW_WEEKS = 4
 
+_DAY_KEY = ["subject", "day"]
 _WINDOW_KEY = ["subject", "window_start"]
 _TOTALS = ("row_count", "ads_fact", "revenue_fact")
 # Spark doesn't prune a stream's columns by what is done with its batches.
 _COLUMNS_READ = ["article", "date_text", "ads_fact_text", "revenue_fact"]
 
 
-def window_totals(plan: DataFrame, directory: DataFrame, period: ReportPeriod) -> DataFrame:
-    """Exact totals of past rows per subject and window. A window starts on every Monday."""
-    weeks = (
-        dated_rows(plan, before=period.as_of)
-        .groupBy("article", week_start("plan_date").alias("week_start"))
+def subject_totals(plan: DataFrame, directory: DataFrame, daily_from: date) -> DataFrame:
+    """Exact totals per subject and ``day``. Earlier days are summed under their week's Monday."""
+    is_early = F.col("plan_date") < daily_from
+    day = F.when(is_early, week_start("plan_date")).otherwise(F.col("plan_date"))
+    days = (
+        dated_rows(plan)
+        .groupBy("article", day.alias("day"))
         .agg(F.count("*").alias("row_count"), *measure_sums("ads_fact", "revenue_fact"))
     )
-    starts = F.array(*(F.date_sub("week_start", 7 * back) for back in range(WINDOW_WEEKS)))
-    in_windows = with_subject(weeks, directory).withColumn("window_start", F.explode(starts))
-    return in_windows.groupBy(_WINDOW_KEY).agg(*sums(*_TOTALS))
+    return with_subject(days, directory).groupBy(_DAY_KEY).agg(*sums(*_TOTALS))
 
 
-def ad_shares(totals: DataFrame) -> DataFrame:
-    """`window_totals` as they are reported, with ad spend over revenue."""
+def ad_shares(totals: DataFrame, period: ReportPeriod) -> DataFrame:
+    """The past `subject_totals` in windows that start on every Monday, with ads over revenue."""
+    starts = F.array(*(F.date_sub(week_start("day"), 7 * back) for back in range(WINDOW_WEEKS)))
     share = ratio("ads_fact", "revenue_fact").alias("drr_fact")
-    return totals.select(*_WINDOW_KEY, "row_count", *doubles("ads_fact", "revenue_fact"), share)
+    return (
+        totals.where(F.col("day") < period.as_of)
+        .withColumn("window_start", F.explode(starts))
+        .groupBy(_WINDOW_KEY)
+        .agg(*sums(*_TOTALS))
+        .select(*_WINDOW_KEY, "row_count", *doubles("ads_fact", "revenue_fact"), share)
+    )
 
 
-def follow_window_totals(
+def follow_subject_totals(
     plan_rows: DataFrame,
     directory: DataFrame,
     period: ReportPeriod,
     root: str,
     interval: str | None = None,
 ) -> LiveTable:
-    """Add each micro-batch's `window_totals` to those in the table under ``root``.
+    """Add each micro-batch's `subject_totals` to those under ``root``, which serve any later day.
 
     A streaming aggregate would have to join single rows to the directory first, and send all of
-    the catch-all article's to one task. So each batch is summed on its own instead. A stored row
-    remembers the last batch in it, which keeps a batch that is delivered again from adding twice.
+    the catch-all article's to one task. So each batch is summed on its own instead. The table
+    remembers the last batch in it, which keeps one that is delivered again from adding twice.
     """
-    table = KeyedTable(plan_rows.sparkSession, root, _WINDOW_KEY)
-    same_window = same_keys(_WINDOW_KEY, "added", "stored")
+    table = KeyedTable(plan_rows.sparkSession, root, _DAY_KEY, "year(day)")
+    first_day = first_report_day(plan_rows.sparkSession, root, period)
 
     def add(batch: DataFrame, batch_number: int) -> None:
-        totals = window_totals(batch, directory, period).withColumn("batch", F.lit(batch_number))
+        totals = subject_totals(batch, directory, first_day)
         if table.exists():
-            totals = (
-                totals.alias("added")
-                .join(table.read().alias("stored"), same_window, "left")
-                .where("stored.batch IS NULL OR stored.batch < added.batch")
-                .selectExpr(
-                    *(f"added.{key}" for key in _WINDOW_KEY),
-                    *(f"added.{name} + coalesce(stored.{name}, 0) AS {name}" for name in _TOTALS),
-                    "added.batch",
-                )
-            )
-        table.upsert(totals)
+            if table.versions.newest().details["batch"] >= batch_number:
+                return
+            added = materialize(totals)
+            both = added.union(table.look_up(added.select(_DAY_KEY)))
+            totals = both.groupBy(_DAY_KEY).agg(*sums(*_TOTALS))
+        table.upsert(totals, batch=batch_number)
 
     return keep_current(table, plan_rows.select(_COLUMNS_READ), add, interval)
 
@@ -81,10 +87,10 @@ def stream_subject_ad_share(
     target: str | None = None,
 ) -> DataFrame:
     """Bring the subjects' four-week ad shares up to date with new plan files, and return them."""
-    live = follow_window_totals(
+    live = follow_subject_totals(
         stream_table(spark, data_dir, SALES_PLAN),
         read_table(spark, data_dir, PRODUCT_DIRECTORY),
         period,
-        f"{output_folder(spark, target)}/live_ad_share/{period.label}",
+        f"{output_folder(spark, target)}/live_ad_share",
     )
-    return ad_shares(live.finish())
+    return ad_shares(live.finish(), period)

@@ -1,57 +1,66 @@
 """A live list of articles whose stock wouldn't cover two more weeks like the last one."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.aggregates import sum_where
 from marginbook.functions.numbers import doubles
 from marginbook.functions.ratios import ratio
-from marginbook.operators.grains import dated_rows, measure, where_filled, with_article
+from marginbook.operators.grains import DAY_KEY, by_article_day, measure_sums, where_filled
+from marginbook.operators.stored_reports import StoredReport, first_report_day
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
-from marginbook.sinks import KeyedTable, output_folder
+from marginbook.sinks import output_folder
 from marginbook.sources import SALES_PLAN, stream_table
-from marginbook.streaming.live import LiveTable, keep_current, with_cached_batch
+from marginbook.streaming.live import LiveTable, keep_report_current
 
 WEEKS_OF_COVER = 2
 
 
-def last_week(plan_rows: DataFrame, period: ReportPeriod) -> DataFrame:
-    """Each article's units of the 7 days before ``as_of``, and its stock on the latest of them.
+class StoredAlerts(StoredReport):
+    """The alerts, with the stock and units of each article and day that they follow from."""
 
-    Only rows with a stock figure count. The state is one entry per article, with a sum per day.
-    """
-    latest_first = [period.days_ago(days) for days in range(1, 8)]
-    stock = F.coalesce(*(sum_where(F.col("plan_date") == day, "stock") for day in latest_first))
-    return (
-        dated_rows(where_filled(with_article(plan_rows), "stock"), latest_first[-1], period.as_of)
-        .withColumn("stock", measure("stock"))
-        .groupBy("article")
-        .agg(
-            F.max("plan_date").alias("stock_date"),
-            stock.alias("stock"),
-            F.sum(measure("sales_units")).alias("week_units"),
+    SUMS = DAY_KEY, "year(plan_date) * 100 + month(plan_date)"
+    REPORT = ["article"], "0"
+
+    def _derive(self, sums: DataFrame) -> DataFrame:
+        """Judge the units of the 7 days before ``as_of`` against the latest stock in them."""
+        return (
+            sums.where(F.col("plan_date").between(self.period.days_ago(7), self.period.yesterday))
+            .groupBy("article")
+            .agg(
+                F.max("plan_date").alias("stock_date"),
+                F.max_by("stock", "plan_date").alias("stock"),
+                F.sum("sales_units").alias("week_units"),
+            )
+            .where(F.col("stock") < WEEKS_OF_COVER * F.col("week_units"))
+            .select(
+                "article",
+                "stock_date",
+                *doubles("stock", "week_units"),
+                ratio("7 * stock", "week_units").alias("days_of_cover"),
+                F.expr("IF(stock = 0, 'out', 'low') AS severity"),
+            )
         )
-    )
+
+    def _derive_affected(self, changed: DataFrame) -> DataFrame:
+        months = [f"{self.period.days_ago(days):%Y%m}" for days in (1, 7)]
+        return self._derive(self.sums.look_up(changed.select("article"), months))
 
 
 def follow_low_stock(
     plan_rows: DataFrame, period: ReportPeriod, root: str, interval: str | None = None
 ) -> LiveTable:
-    """Raise, update or withdraw the alert of every article that a micro-batch has rows for."""
-    table = KeyedTable(plan_rows.sparkSession, root, ["article"])
+    """Raise, update or withdraw the alert of every article that a micro-batch has rows for.
 
-    @with_cached_batch
-    def judge(changed: DataFrame) -> None:
-        alerts = changed.where(F.col("stock") < WEEKS_OF_COVER * F.col("week_units")).select(
-            "article",
-            "stock_date",
-            *doubles("stock", "week_units"),
-            ratio("7 * stock", "week_units").alias("days_of_cover"),
-            F.expr("IF(stock = 0, 'out', 'low') AS severity"),
-        )
-        table.upsert(alerts, clear=changed)
-
-    return keep_current(table, last_week(plan_rows, period), judge, interval)
+    Only rows with a stock figure count. The state has the days from a week before the first run on,
+    so a stream that is resumed on a later day reads only new files.
+    """
+    spark = plan_rows.sparkSession
+    since = first_report_day(spark, root, period) - timedelta(days=7)
+    days = by_article_day(where_filled(plan_rows, "stock"), since)
+    sums = days.agg(*measure_sums("stock", "sales_units"))
+    return keep_report_current(StoredAlerts(spark, root, period), sums, interval)
 
 
 def stream_low_stock_alerts(
@@ -61,5 +70,5 @@ def stream_low_stock_alerts(
     target: str | None = None,
 ) -> DataFrame:
     """Bring the list of low-stock alerts up to date with new plan files, and return it."""
-    root = f"{output_folder(spark, target)}/live_low_stock/{period.label}"
+    root = f"{output_folder(spark, target)}/live_low_stock"
     return follow_low_stock(stream_table(spark, data_dir, SALES_PLAN), period, root).finish()

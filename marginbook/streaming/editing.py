@@ -14,6 +14,7 @@ from marginbook.functions.dates import (
     parse_date,
     time_slot,
     utc_hour,
+    week_number,
 )
 from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import KeyedTable, materialize, output_folder
@@ -23,6 +24,7 @@ from marginbook.streaming.live import LiveTable, keep_current, with_cached_batch
 LATE_AFTER_SECONDS = 3_600
 SESSION_GAP_SECONDS = 1_800
 
+_GAP = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
 _SESSION_KEY = ["editor_id", "session_start"]
 _SLOT_KEY = ["editor_id", "slot"]
 
@@ -47,7 +49,7 @@ def follow_activity(changes: DataFrame, root: str, interval: str | None = None)
             F.count_if("is_unusable").alias("unusable"),
         )
     )
-    table = KeyedTable(changes.sparkSession, root, ["hour_start", "op"])
+    table = KeyedTable(changes.sparkSession, root, ["op", "hour_start"], week_number("hour_start"))
     return keep_current(table, hours, lambda changed, _: table.upsert(changed), interval)
 
 
@@ -57,12 +59,14 @@ def follow_sessions(changes: DataFrame, root: str, interval: str | None = None)
     The stream sums changes per editor, article and time slot as long as the gap, which spreads even
     the busiest editor over all tasks. A slot can't hold two sessions, so sessions follow from the
     slots alone. After each micro-batch, an editor's sessions are rebuilt from the earliest one that
-    a new change could join.
+    a new change could join; earlier weeks aren't read.
     """
     spark = changes.sparkSession
     activity_key = [*_SLOT_KEY, "article"]
-    stored_activity = KeyedTable(spark, f"{root}/activity", activity_key)
-    sessions = KeyedTable(spark, f"{root}/sessions", _SESSION_KEY)
+    slot_week = week_number(f"timestamp_seconds(slot * {SESSION_GAP_SECONDS})")
+    stored_activity = KeyedTable(spark, f"{root}/activity", activity_key, slot_week)
+    by_end = ["editor_id", "session_end"], week_number("session_end")
+    sessions = KeyedTable(spark, f"{root}/sessions", *by_end)
     activity = (
         changes.where("editor_id IS NOT NULL")
         .select("change_id", "changed_at", "editor_id", "op", "article")
@@ -80,10 +84,13 @@ def follow_sessions(changes: DataFrame, root: str, interval: str | None = None)
     @with_cached_batch
     def rebuild(changed: DataFrame) -> None:
         stored_activity.upsert(changed)
-        stored = sessions.read()
+        if changed.isEmpty():
+            return
+        stored = sessions.read_since(_first_week(changed, f"first_at - {_GAP}"))
         since = materialize(_rebuild_since(stored, changed))
         outdated = stored.join(since, "editor_id").where("session_start >= since")
-        of_editors = join_hot_keys(stored_activity.read(), since, ["editor_id"])
+        recent = stored_activity.read_since(_first_week(since, "since"))
+        of_editors = join_hot_keys(recent, since, ["editor_id"])
         sessions.upsert(_sessions(of_editors.where("first_at >= since")), clear=outdated)
 
     def store(changed: DataFrame, batch_number: int) -> None:
@@ -96,6 +103,10 @@ def follow_sessions(changes: DataFrame, root: str, interval: str | None = None)
     return keep_current(sessions, activity, store, interval)
 
 
+def _first_week(rows: DataFrame, moment: str) -> int:
+    return rows.selectExpr(f"min({week_number(moment)})").first()[0]
+
+
 def _within_gap(end: Column | str, start: Column | str) -> Column:
     return micros_between(end, start) <= SESSION_GAP_SECONDS * MICROS_PER_SECOND
 

@@ -1,17 +1,14 @@
 """Running a stream into a stored table."""
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from marginbook.session import is_local
+from marginbook.operators.stored_reports import StoredReport
 from marginbook.sinks import KeyedTable, scratch_scope
 
-_starting = threading.Lock()
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -54,23 +51,13 @@ def keep_current(
         .trigger(**trigger)
         .foreachBatch(process)
     )
-    spark = updates.sparkSession
-    return LiveTable(table, _start_locally(spark, writer) if is_local(spark) else writer.start())
-
+    return LiveTable(table, writer.start())
 
-def _start_locally(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with no more state partitions than the machine has cores.
 
-    Spark never merges the partitions of a stateful query, and each writes files for every batch.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    with _starting:
-        configured = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(setting, configured)
+def keep_report_current(stored: StoredReport, sums: DataFrame, interval: str | None) -> LiveTable:
+    """Bring a report to its day, and start correcting it with a streaming aggregate's updates."""
+    stored.catch_up()
+    return keep_current(stored.report, sums, with_cached_batch(stored.correct), interval)
 
 
 def with_cached_batch(apply: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:

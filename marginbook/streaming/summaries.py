@@ -1,18 +1,19 @@
 """Keeping the monthly and the weekly summary current while plan rows arrive.
 
 The streams run the same sums as the batch jobs. They have no watermark, because a row counts
-however late it comes; their state is one entry per article and period of a single year.
+however late it comes; their state is one entry per article and piece of a single year. It doesn't
+depend on the day, so a stream that is resumed on a later one reads only new files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.operators.grains import MONTH_KEY, year_rows
+from marginbook.operators.grains import year_rows
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.plans.summaries import monthly, weekly
-from marginbook.plans.summaries.stored_weeks import StoredWeeks
-from marginbook.sinks import KeyedTable, output_folder
+from marginbook.plans.summaries.stored import StoredMonths, StoredWeeks
+from marginbook.sinks import output_folder
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table, stream_table
-from marginbook.streaming.live import LiveTable, keep_current, with_cached_batch
+from marginbook.streaming.live import LiveTable, keep_report_current
 
 
 def follow_monthly_summary(
@@ -23,13 +24,10 @@ def follow_monthly_summary(
     interval: str | None = None,
 ) -> LiveTable:
     """Upsert the article-months that each micro-batch changes into the table under ``root``."""
-    table = KeyedTable(plan_rows.sparkSession, root, MONTH_KEY)
-    totals = monthly.month_totals(monthly.with_readings(year_rows(plan_rows, period.year)), period)
-
-    def upsert(changed: DataFrame, batch_number: int) -> None:
-        table.upsert(monthly.report_rows(changed, directory))
-
-    return keep_current(table, totals, upsert, interval)
+    months = StoredMonths(directory, root, period)
+    readings = monthly.with_readings(year_rows(plan_rows, period.year))
+    pieces = months.by_piece(readings).agg(*monthly.piece_sums())
+    return keep_report_current(months, pieces, interval)
 
 
 def follow_weekly_summary(
@@ -38,15 +36,7 @@ def follow_weekly_summary(
     """Upsert the weeks that each micro-batch changes, and those whose month plan it moves."""
     weeks = StoredWeeks(plan_rows.sparkSession, root, period)
     pieces = weekly.week_pieces(weekly.year_readings(plan_rows, period.year))
-    correct = with_cached_batch(weeks.correct)
-
-    def store(changed: DataFrame, batch_number: int) -> None:
-        if batch_number == 0:
-            weeks.replace(changed)
-        else:
-            correct(changed, batch_number)
-
-    return keep_current(weeks.summary, pieces, store, interval)
+    return keep_report_current(weeks, pieces, interval)
 
 
 def stream_monthly_summary(
@@ -57,10 +47,10 @@ def stream_monthly_summary(
 ) -> DataFrame:
     """Bring the streamed monthly summary up to date with new plan files, and return it."""
     return follow_monthly_summary(
-        stream_table(spark, data_dir, SALES_PLAN, spread=True),
+        stream_table(spark, data_dir, SALES_PLAN),
         read_table(spark, data_dir, PRODUCT_DIRECTORY),
         period,
-        f"{output_folder(spark, target)}/live_monthly_summary/{period.label}",
+        f"{output_folder(spark, target)}/live_monthly_summary/{period.year}",
     ).finish()
 
 
@@ -71,6 +61,6 @@ def stream_weekly_summary(
     target: str | None = None,
 ) -> DataFrame:
     """Bring the streamed weekly summary up to date with new plan files, and return it."""
-    plan_rows = stream_table(spark, data_dir, SALES_PLAN, spread=True)
-    root = f"{output_folder(spark, target)}/live_weekly_summary/{period.label}"
+    plan_rows = stream_table(spark, data_dir, SALES_PLAN)
+    root = f"{output_folder(spark, target)}/live_weekly_summary/{period.year}"
     return follow_weekly_summary(plan_rows, period, root).finish()

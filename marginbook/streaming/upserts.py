@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.edits import CHANGE_ORDER, unusable_edits, usable_edits
 from marginbook.operators.grains import DAY_KEY
-from marginbook.operators.merging import merge_newest
+from marginbook.operators.merging import day_table, merge_newest
 from marginbook.plans.loading.merges import edit_quarantine
 from marginbook.plans.loading.sheets import screen_sheets
-from marginbook.sinks import KeyedTable, output_folder
+from marginbook.sinks import output_folder
 from marginbook.sources import PLAN_CHANGES, PLAN_SHEETS, stream_table
 from marginbook.sources.schemas import PLAN_VALUES
 from marginbook.sources.sheets import LINE_KEY, UPLOAD_ORDER
@@ -21,7 +21,7 @@ from marginbook.streaming.live import LiveTable, keep_current
 
 def follow_plan_edits(changes: DataFrame, root: str, interval: str | None = None) -> LiveTable:
     """Keep each article-day's last edit. A deleted day stays, marked and without values."""
-    table = KeyedTable(changes.sparkSession, f"{root}/rows", DAY_KEY)
+    table = day_table(changes.sparkSession, f"{root}/rows")
     quarantine = edit_quarantine(changes.sparkSession, root)
     values = [F.expr(f"IF(is_deleted, NULL, {name}) AS {name}") for name in PLAN_VALUES]
     columns = [*DAY_KEY, "change_id", "changed_at", "is_deleted", *values]
@@ -35,7 +35,7 @@ def follow_plan_edits(changes: DataFrame, root: str, interval: str | None = None
 
 def follow_sheet_uploads(sheets: DataFrame, root: str, interval: str | None = None) -> LiveTable:
     """Keep each article-day's last uploaded line, and quarantine the lines that don't load."""
-    table = KeyedTable(sheets.sparkSession, f"{root}/rows", DAY_KEY)
+    table = day_table(sheets.sparkSession, f"{root}/rows")
     columns = [*DAY_KEY, *LINE_KEY, "uploaded_at", *PLAN_VALUES]
 
     def merge(batch: DataFrame, batch_number: int) -> None:

@@ -32,3 +32,10 @@ def test_a_refused_run_fails_and_publishes_nothing(spark, source, target):
     options = ["--year", "2024", "--target", target, "--strict"]
     assert main(["refresh_both_summaries", source, *options]) == 1
     assert not StoredTable(spark, f"{target}/monthly_summary").exists()
+
+
+def test_keys_can_be_published_under_their_titles(spark, source, target):
+    options = ["--year", "2024", "--target", target, "--titled"]
+    assert main(["refresh_both_summaries", source, *options]) == 0
+    assert values_of(spark.table("analytics.monthly_summary"), "артикул", "мес") == [("A", 4)]
+    assert spark.table("analytics.weekly_summary").columns[:3] == ["год", "нед", "артикул"]

@@ -19,7 +19,7 @@ from marginbook.sinks import (
     scratch_scope,
 )
 from marginbook.sinks.workspace import shared_folder
-from tests.support import physical_plan, values_of
+from tests.support import physical_plan, settings, values_of
 
 
 def pairs(spark, *rows):
@@ -55,9 +55,9 @@ def test_a_table_that_was_never_written_is_an_error(spark, target):
         StoredTable(spark, target).read()
 
 
-@pytest.mark.parametrize("max_patches", [2, 24])
-def test_upserts_replace_all_rows_of_their_keys(spark, target, max_patches):
-    table = KeyedTable(spark, target, ["key"], max_patches)
+@pytest.mark.parametrize("period", ["0", "-key"])
+def test_upserts_replace_all_rows_of_their_keys(spark, target, period):
+    table = KeyedTable(spark, target, ["key"], period)
     table.upsert(pairs(spark, (1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (None, "n")))
     table.upsert(pairs(spark, (1, "x"), (None, "m")), clear=pairs(spark, (2, None)))
     assert content(table) == [(1, "x"), (3, "c"), (3, "c"), (None, "m")]
@@ -67,7 +67,26 @@ def test_upserts_replace_all_rows_of_their_keys(spark, target, max_patches):
     table.upsert(pairs(spark, (2, "back")))
     table.upsert(pairs(spark), clear=pairs(spark, (1, None), (None, None)))
     assert content(table) == [(2, "back"), (3, "c"), (3, "c")]
-    assert len(table.versions.current()) <= max_patches
+    newest = table.versions.newest()
+    table.upsert(pairs(spark))
+    assert table.versions.newest() == newest
+    table.upsert(pairs(spark), clear=table.read())
+    assert content(table) == []
+
+
+def test_many_small_upserts_touch_one_partition_and_clean_up_only_their_own(spark, target):
+    earlier_run = KeyedTable(spark, target, ["key"], period="key")
+    earlier_run.upsert(pairs(spark, (1, "a"), (2, "b"), (3, "c")))
+    earlier_run.upsert(pairs(spark, (1, "x")))
+    untouched = set(earlier_run.read_since(2).inputFiles())
+    table = open_table(spark, target)
+    with settings(spark, {"spark.marginbook.keepVersions": "2"}):
+        for batch in range(30):
+            table.upsert(spark.sql(f"SELECT 1 AS key, '{batch}' AS value"))
+    assert content(table) == [(1, "29"), (2, "b"), (3, "c")]
+    assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
+    assert len(table.look_up(spark.sql("SELECT 1 AS key")).inputFiles()) == 1
+    assert len(list(Path(target).glob("v-*"))) == 2 + 2
 
 
 def test_partitions_are_replaced_alone(spark, target):

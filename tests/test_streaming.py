@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from marginbook import DEFAULT_PERIOD, streaming
+from marginbook import DEFAULT_PERIOD, ReportPeriod, streaming
 from marginbook.plans.loading.merges import edit_quarantine
 from marginbook.sources import PLAN_CHANGES, SALES_PLAN, stream_table
 from marginbook.streaming.alerts import follow_low_stock
@@ -21,7 +21,6 @@ from tests.support import (
     change,
     expected,
     plan_row,
-    settings,
     stop_at_commit,
     values_of,
 )
@@ -38,10 +37,10 @@ def deliver(inbox: Path, table: str, rows: pa.Table) -> None:
 @pytest.mark.parametrize(
     ("job", "source", "last_table"),
     [
-        ("stream_monthly_summary", "sales_plan", DEFAULT_PERIOD.label),
+        ("stream_monthly_summary", "sales_plan", "summary"),
         ("stream_weekly_summary", "sales_plan", "summary"),
-        ("stream_low_stock_alerts", "sales_plan", DEFAULT_PERIOD.label),
-        ("stream_subject_ad_share", "sales_plan", DEFAULT_PERIOD.label),
+        ("stream_low_stock_alerts", "sales_plan", "summary"),
+        ("stream_subject_ad_share", "sales_plan", "live_ad_share"),
         ("stream_plan_upserts", "plan_changes", "rows"),
         ("stream_change_activity", "plan_changes", "live_change_activity"),
         ("stream_edit_sessions", "plan_changes", "sessions"),
@@ -65,6 +64,22 @@ def test_shuffled_deliveries_and_stops(spark, awkward_dir, tmp_path, job, source
     assert_same_rows(catch_up(), result)
 
 
+@pytest.mark.parametrize(
+    "job", ["monthly_summary", "weekly_summary", "low_stock_alerts", "subject_ad_share"]
+)
+def test_a_stream_resumed_on_a_later_day_reads_no_file_again(spark, awkward_dir, tmp_path, job):
+    def catch_up(period):
+        return getattr(streaming, f"stream_{job}")(spark, str(tmp_path), period, f"{tmp_path}/out")
+
+    shutil.copy(f"{awkward_dir}/product_directory.parquet", tmp_path)
+    rows = pq.read_table(f"{awkward_dir}/sales_plan.parquet")
+    deliver(tmp_path, "sales_plan", rows)
+    catch_up(ReportPeriod(2025, DEFAULT_PERIOD.days_ago(2)))
+    (already_read,) = (tmp_path / "sales_plan.parquet").iterdir()
+    pq.write_table(rows[:0], already_read)
+    assert_same_rows(catch_up(DEFAULT_PERIOD), expected(f"stream_{job}", awkward_dir))
+
+
 def test_a_running_query_raises_updates_and_withdraws_an_alert(spark, tmp_path, target):
     (tmp_path / "sales_plan.parquet").mkdir()
     rows = stream_table(spark, str(tmp_path), SALES_PLAN)
@@ -92,11 +107,9 @@ def test_a_backlog_is_worked_off_in_batches_and_quarantined_once(spark, tmp_path
     for edit in (change(2, 9, "delete", row), change(3, 5, "upsert", row)):
         deliver(tmp_path, "plan_changes", arrow_table(PLAN_CHANGES, [edit, unusable]))
     changes = stream_table(spark, str(tmp_path), PLAN_CHANGES, files_per_batch=1)
-    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
-        live = follow_plan_edits(changes, target)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    live = follow_plan_edits(changes, target)
     assert values_of(live.finish(), "change_id", "is_deleted") == [(2, True)]
-    assert len(live.table.versions.current()) == 2
+    assert len(live.query.recentProgress) == 2
     assert values_of(edit_quarantine(spark, target).read(), "reason") == [("bad_date",)]
 
 

@@ -186,9 +186,9 @@ def test_a_summary_is_published_in_order_and_once(spark, awkward_dir, target, jo
 
 def test_keys_can_be_shown_under_their_titles(spark, directory):
     plan = plan_frame(spark, PLAN)
-    titled = publishing.with_titles(monthly.summarize_months(plan, directory, MID_JUNE))
+    titled = monthly.draft(plan, directory, MID_JUNE).titled().rows
     assert titled.columns[:4] == ["артикул", "мес", "end_of_month", "предмет"]
-    titled = publishing.with_titles(weekly.summarize_weeks(plan, MID_JUNE))
+    titled = weekly.draft(plan, MID_JUNE).titled().rows
     assert titled.columns[:3] == ["год", "нед", "артикул"]
 
 
@@ -244,3 +244,24 @@ def test_a_stop_between_the_two_tables_is_healed_by_a_rerun(spark, directory, ta
         refresh_summaries(plan, directory, MID_JUNE, target)
     assert spark.table("analytics.weekly_summary").count() == 1
     assert_same_rows(refresh_summaries(plan, directory, MID_JUNE, target), undisturbed)
+
+
+def test_tables_of_another_shape_are_defined_anew_and_others_never_dropped(
+    spark, directory, target, monkeypatch
+):
+    def published():
+        plan = plan_frame(spark, PLAN)
+        drafts = [monthly.draft(plan, directory, MID_JUNE), weekly.draft(plan, MID_JUNE)]
+        return publish(drafts, target, schema="inherited")
+
+    spark.sql("CREATE SCHEMA inherited")
+    former = spark.range(1).selectExpr("id AS article", "id AS old")
+    former.write.saveAsTable("inherited.monthly_summary")
+    former.write.saveAsTable("inherited.weekly_summary", "csv", partitionBy="old", path=target)
+    months, weeks = published()
+    assert (len(months.columns), len(weeks.columns), months.count()) == (44, 41, 5)
+    (kept,) = spark.catalog.listTables("inherited", "*replaced*")
+    assert spark.table(f"inherited.{kept.name}").count() == 1
+
+    monkeypatch.delattr("marginbook.sinks.catalog._free_name")
+    assert published()[0].count() == 5

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from marginbook import DEFAULT_PERIOD
+from marginbook import DEFAULT_PERIOD, ReportPeriod
 from marginbook.plans.loading import sheets_to_monthly_summary
 from marginbook.plans.loading.merges import (
     edit_quarantine,
@@ -14,12 +14,13 @@ from marginbook.plans.loading.merges import (
     merge_plan_changes,
 )
 from marginbook.plans.loading.month_grid import export_grid, month_grid, read_grid
+from marginbook.plans.loading.previews import preview_uploads
 from marginbook.plans.loading.sheets import import_sheets, line_quarantine
 from marginbook.plans.loading.typed_plan import load_typed_plan
-from marginbook.plans.summaries import backfill
+from marginbook.plans.summaries import backfill, monthly, weekly
 from marginbook.plans.summaries.incremental import update_monthly_summary, update_weekly_summary
 from marginbook.plans.summaries.restatements import find_restatements
-from marginbook.sinks import PartitionedTable, Versions
+from marginbook.sinks import KeyedTable, PartitionedTable, Versions
 from marginbook.sources import (
     DIRECTORY_CHANGES,
     PLAN_CHANGES,
@@ -91,16 +92,25 @@ EDITS = [
 ]
 
 
-def last_written(spark, root):
-    return spark.read.parquet(Versions(spark, root).newest().data)
+@pytest.fixture
+def upserted(monkeypatch):
+    """The rows of the last upsert into each table, by the table's name."""
+    seen, upsert = {}, KeyedTable.upsert
 
+    def recording_upsert(table, rows, **options):
+        seen[Path(table.root).name] = rows
+        upsert(table, rows, **options)
 
-def test_only_the_months_left_and_entered_are_rewritten(spark, target):
+    monkeypatch.setattr(KeyedTable, "upsert", recording_upsert)
+    return seen
+
+
+def test_only_the_months_left_and_entered_are_rewritten(spark, target, upserted):
     plan, changes = plan_frame(spark, PLAN), frame(spark, PLAN_CHANGES, EDITS)
     summary = update_monthly_summary(plan, directory_frame(spark), changes, DEFAULT_PERIOD, target)
     figures = values_of(summary, "article", "plan_month", "margin_plan")
     assert figures == [("A", 2, 50), ("A", 3, 150), ("A", 5, 40), ("B", 2, 7)]
-    rewritten = last_written(spark, f"{target}/summary")
+    rewritten = upserted["summary"]
     assert values_of(rewritten, "article", "plan_month") == [("A", 2), ("A", 3)]
 
 
@@ -111,13 +121,50 @@ def test_restatements_show_months_that_go_change_and_come(spark):
     assert moved == [(1, 10, None), (2, 100, 50), (3, None, 150)]
 
 
-def test_untouched_weeks_follow_their_month_plan_and_others_stay(spark, target):
+def test_untouched_weeks_follow_their_month_plan_and_others_stay(spark, target, upserted):
     plan, changes = plan_frame(spark, PLAN), frame(spark, PLAN_CHANGES, EDITS)
     assert update_weekly_summary(plan, changes, DEFAULT_PERIOD, target).count() == 5
-    rewritten = values_of(last_written(spark, f"{target}/summary"), "week", "percent_plan")
+    rewritten = values_of(upserted["summary"], "week", "percent_plan")
     assert rewritten == [(5, 2 / 200), (7, 3 / 200), (8, 0)]
 
 
+@pytest.mark.parametrize("report", ["monthly", "weekly"])
+def test_an_edit_on_the_next_day_keeps_earlier_ones_and_needs_only_its_month(spark, target, report):
+    rows = [*PLAN, *(plan_row("B", date(2025, 10, n), stock_ff_text=str(n)) for n in (14, 15, 16))]
+    plan, directory = plan_frame(spark, rows), directory_frame(spark)
+    next_day = ReportPeriod(2025, date(2025, 10, 17))
+    later = [change(3, 0, "upsert", PLAN[4] | {"margin_plan": 111})]
+
+    def update(plan, batch, period):
+        changes = frame(spark, PLAN_CHANGES, batch)
+        if report == "monthly":
+            return update_monthly_summary(plan, directory, changes, period, target)
+        return update_weekly_summary(plan, changes, period, target)
+
+    update(plan, EDITS, DEFAULT_PERIOD)
+    summary = update(plan.limit(0), later, next_day)
+    edited = plan_frame(spark, [*rows[1:3], *rows[5:], EDITS[1], *later])
+    if report == "monthly":
+        assert_same_rows(summary, monthly.summarize_months(edited, directory, next_day))
+        with pytest.raises(ValueError, match="another target"):
+            update(plan, later, ReportPeriod(2025, date(2025, 10, 15)))
+    else:
+        assert_same_rows(summary, weekly.summarize_weeks(edited, next_day))
+    for table in ("days", "sums"):
+        (rewritten,) = Path(Versions(spark, f"{target}/{table}").newest().data).glob("part=*")
+        assert rewritten.name.startswith("part=5_")
+
+
+def test_a_preview_lists_files_that_change_nothing(spark):
+    texts = ["артикул;дата\nC;1.1.2025", "артикул;дата\nC;1.1.2025", "no titles", None]
+    files = [
+        {"file_id": number, "uploaded_at": datetime(2025, 10, 20, number), "file_text": text}
+        for number, text in enumerate(texts)
+    ]
+    preview = preview_uploads(plan_frame(spark, PLAN), frame(spark, PLAN_SHEETS, files))
+    assert values_of(preview, "file_id", "days_added") == [(0, 0), (1, 1), (2, 0), (3, 0)]
+
+
 def test_an_older_upsert_never_revives_a_deleted_day(spark, target):
     plan = plan_frame(spark, PLAN[:1] * 2)
     unusable = [
@@ -154,7 +201,9 @@ def test_a_backfill_resumes_and_replaces_single_runs(spark, target, monkeypatch,
     with caplog.at_level(logging.WARNING):
         assert run(PLAN[:1]) == [(2, 10), (3, 10)]
     assert run(PLAN[1:2], redo=[2]) == [(2, 20), (3, 10)]
-    assert passes == [[1, 2], [3], [2]]
+    requests[2]["as_of"] = date(2025, 2, 1)
+    assert run(PLAN[2:3]) == [(2, 20), (3, 30)]
+    assert passes == [[1, 2], [3], [2], [3]]
     assert "run 4 is skipped" in caplog.text
 
 
@@ -208,5 +257,5 @@ def test_any_code_survives_the_export_and_a_new_export_replaces_it(spark, target
     grid = read_grid(spark, target).where("measure = 'margin_plan'")
     wanted = [(code, code, -0.0001, None) for code in sorted(codes)]
     assert values_of(grid, "article", "subject", "m01", "m02") == wanted
-    export(["new"])
+    assert Path(export(["new"])) == first_file.parent and not first_file.exists()
     assert values_of(read_grid(spark, target), "article") == [("new",)] * 4
