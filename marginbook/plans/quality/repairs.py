@@ -13,6 +13,8 @@ from marginbook.functions.dates import parse_date, week_start
 from marginbook.functions.evaluation import once_per_row
 from marginbook.functions.numbers import AMOUNT, monthly_reading, weekly_reading
 from marginbook.operators.grains import dated_rows, with_article
+from marginbook.operators.skew import join_hot_keys
+from marginbook.sinks import materialize
 from marginbook.sources import SALES_PLAN, read_table
 from marginbook.sources.schemas import TEXT_MEASURES
 
@@ -42,14 +44,14 @@ def odd_cells(plan: DataFrame) -> DataFrame:
     return odd.groupBy(CELL_KEY).agg(F.count("*").alias("row_count"))
 
 
-def plain_weeks(plan: DataFrame) -> DataFrame:
-    """Per article, column and week: each weekday's mean plain cell, and the decimal marks used."""
+def plain_weeks(plan: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per wanted article, column and week: each weekday's mean plain cell, and the marks."""
     sizes = ", ".join(f"avg(size) FILTER (WHERE weekday = {weekday})" for weekday in range(7))
     days = dated_rows(with_article(plan)).withColumns(
         {"week_start": week_start("plan_date"), "weekday": F.weekday("plan_date")}
     )
     return (
-        _cells(days, "week_start", "weekday")
+        join_hot_keys(_cells(days, "week_start", "weekday"), wanted, _WEEK_KEY, "left_semi")
         .where(F.col("cell_text").rlike(_PLAIN))
         .withColumn("size", monthly_reading("cell_text").cast("double"))
         .groupBy(_WEEK_KEY)
@@ -65,7 +67,7 @@ def _cells(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.unpivot(["article", *kept], CELLS, "column_name", "cell_text")
 
 
-def _with_context(odd: DataFrame, weeks: DataFrame) -> DataFrame:
+def _with_context(odd: DataFrame, plan: DataFrame) -> DataFrame:
     """Add what the plain cells around each odd one suggest; null where there are none.
 
     ``expected`` is their size, in which the nearest days count most. ``comma_share`` is the share
@@ -74,10 +76,11 @@ def _with_context(odd: DataFrame, weeks: DataFrame) -> DataFrame:
     days_away = F.abs(F.datediff("week_start", "plan_date") + F.col("weekday"))
     weight = F.when(F.isnotnull("size") & (days_away <= NEIGHBOUR_DAYS), F.pow(1 + days_away, -3))
     weeks_around = F.array(*(F.date_add(week_start("plan_date"), days) for days in (-7, 0, 7)))
+    dated = odd.withColumn("plan_date", parse_date("date_text"))
+    around = dated.withColumn("week_start", F.explode(weeks_around))
+    weeks = plain_weeks(plan, materialize(around.select(_WEEK_KEY).distinct()))
     return (
-        odd.withColumn("plan_date", parse_date("date_text"))
-        .withColumn("week_start", F.explode(weeks_around))
-        .join(weeks, _WEEK_KEY, "left")
+        join_hot_keys(around, weeks, _WEEK_KEY, "left")
         .select("*", F.posexplode_outer("sizes").alias("weekday", "size"))
         .groupBy(*CELL_KEY, "row_count")
         .agg(
@@ -142,7 +145,7 @@ def suggest_repairs(plan: DataFrame) -> DataFrame:
         .otherwise("ambiguous")
     )
     judged = (
-        _with_context(odd_cells(plan), plain_weeks(plan))
+        _with_context(materialize(odd_cells(plan)), plan)
         # The digit in an error mark such as #ДЕЛ/0! is no figure.
         .withColumn("compact", F.when(~F.col("cell_text").startswith("#"), compact))
         .withColumn("number", F.regexp_substr("compact", F.lit(_FIRST_NUMBER)))
@@ -163,4 +166,4 @@ def suggest_repairs(plan: DataFrame) -> DataFrame:
 
 def number_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the value meant by each unreadable or ambiguous typed number."""
-    return suggest_repairs(read_table(spark, data_dir, SALES_PLAN, spread=True))
+    return suggest_repairs(read_table(spark, data_dir, SALES_PLAN))

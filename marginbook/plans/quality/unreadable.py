@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.operators.grains import year_rows
+from marginbook.functions.numbers import with_each_reading
+from marginbook.operators.grains import with_plan_date
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.plans.summaries import monthly, weekly
 from marginbook.sinks import StoredTable, output_folder
 from marginbook.sources import SALES_PLAN, read_table
+from marginbook.sources.schemas import TEXT_MEASURES
 
 REPORTS = ("monthly", "weekly")
 
@@ -21,22 +23,22 @@ def find_unreadable_cells(plan: DataFrame, year: int) -> DataFrame:
 
     The tests are the summaries' own, so a report without findings is sure to run in strict mode.
     """
-    months = _cells(monthly.with_readings(year_rows(plan, year)), monthly.unreadable_conditions())
-    weeks = _cells(weekly.year_readings(plan, year), weekly.unreadable_conditions())
+    in_months = monthly.unreadable_conditions()
+    tested = [
+        f"'{name}', IF(IF(report = 'weekly', {test}, {in_months.get(name, 'false')}), {name}, NULL)"
+        for name, test in weekly.unreadable_conditions().items()
+    ]
+    cells = f"stack({len(tested)}, {', '.join(tested)}) AS (column_name, cell_text)"
     return (
-        months.withColumn("report", F.lit("monthly"))
-        .union(weeks.withColumn("report", F.lit("weekly")))
+        with_each_reading(with_plan_date(plan.where(F.col("plan_year") == year)), TEXT_MEASURES)
+        .where("report = 'weekly' OR plan_month BETWEEN 1 AND 12")
+        .selectExpr("report", "article", "date_text", cells)
+        .where("cell_text IS NOT NULL")
         .groupBy("report", "column_name", "article", "date_text", "cell_text")
         .agg(F.count("*").alias("row_count"))
     )
 
 
-def _cells(readings: DataFrame, conditions: dict[str, str]) -> DataFrame:
-    tested = ", ".join(f"'{name}', IF({test}, {name}, NULL)" for name, test in conditions.items())
-    cells = f"stack({len(conditions)}, {tested}) AS (column_name, cell_text)"
-    return readings.selectExpr("article", "date_text", cells).where("cell_text IS NOT NULL")
-
-
 def verdicts(findings: DataFrame) -> dict[str, str]:
     """'pass' or 'fail' for each report."""
     counts = findings.agg(*(F.count_if(F.col("report") == report) for report in REPORTS)).first()
@@ -53,7 +55,7 @@ def unreadable_cells(
 
     The `verdicts` are logged, and kept with the table's version.
     """
-    plan = read_table(spark, data_dir, SALES_PLAN, spread=True)
+    plan = read_table(spark, data_dir, SALES_PLAN)
     table = StoredTable(spark, f"{output_folder(spark, target)}/unreadable_cells")
     version = table.stage(find_unreadable_cells(plan, period.year))
     judged = verdicts(table.rows_in(version))

@@ -10,34 +10,20 @@ from marginbook.sources.schemas import MOMENT, TEXT, Field, SourceTable
 
 # Bounds the work of one micro-batch when a stream starts behind a long backlog.
 FILES_PER_BATCH = 1000
-# Spark doesn't cut files into smaller splits than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class SourceSchemaError(ValueError):
     """A source lacks a declared column, or holds it in a type that can't stand for it."""
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, table: SourceTable, spread: bool = False
-) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared columns.
-
-    Jobs that parse many typed columns ask to ``spread`` the rows. Parsing costs far more than
-    reading, so a table of a few megabytes would keep one or two cores busy while the rest idle. A
-    table that is large enough to give every core a split of its own is never shuffled for this.
-    """
+def read_table(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared columns."""
     path = _path(data_dir, table)
-    rows = spark.read.schema(_schema_to_read(spark, path, table)).parquet(path)
-    return conform(_dealt_out(rows) if spread and _is_small(rows) else rows, table)
+    return conform(spark.read.schema(_schema_to_read(spark, path, table)).parquet(path), table)
 
 
 def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    table: SourceTable,
-    spread: bool = False,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, data_dir: str, table: SourceTable, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Like `read_table`, but as a stream of the files that are there and of those that arrive.
 
@@ -54,9 +40,7 @@ def stream_table(
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{table.name}.parquet}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(path)
-    is_spread = spread and _is_small(spark.read.schema(schema).parquet(path))
-    return conform(_dealt_out(rows) if is_spread else rows, table)
+    return conform(reader.parquet(path), table)
 
 
 def conform(rows: DataFrame, table: SourceTable) -> DataFrame:
@@ -74,18 +58,6 @@ def _path(data_dir: str, table: SourceTable) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def _is_small(files: DataFrame) -> bool:
-    stored_bytes = files._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return stored_bytes < files.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
-
-
-def _dealt_out(files: DataFrame) -> DataFrame:
-    """Runs of a file's rows stay together, so that they can still be summed before a shuffle."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    run = F.expr("hash(_metadata.file_name, _metadata.row_index DIV 256)")
-    return files.withColumn("_run", run).repartition(cores, "_run").drop("_run")
-
-
 def _find_columns(schema: T.StructType, table: SourceTable) -> dict[Field, T.StructField]:
     by_name = {column.name: column for column in schema}
     found = {field: by_name.get(field.name, by_name.get(field.title)) for field in table.fields}

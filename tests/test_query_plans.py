@@ -11,10 +11,11 @@ from marginbook.jobs import JOBS
 from marginbook.operators.grains import dated_rows
 from marginbook.plans.loading.merges import merge_plan_changes
 from marginbook.plans.loading.typed_plan import typed_rows
+from marginbook.plans.quality.unreadable import find_unreadable_cells
 from marginbook.plans.summaries import backfill, monthly, weekly
 from marginbook.plans.summaries.incremental import update_monthly_summary
-from marginbook.sinks import KeyedTable
-from marginbook.sources import PLAN_CHANGES, PRODUCT_DIRECTORY, SALES_PLAN, read_table, readers
+from marginbook.sinks import KeyedTable, open_table
+from marginbook.sources import PLAN_CHANGES, PRODUCT_DIRECTORY, SALES_PLAN, read_table
 from tests.support import (
     change,
     directory_frame,
@@ -58,8 +59,7 @@ def directory(spark, sample_dir):
 
 
 @pytest.mark.parametrize("job", SINGLE_PLAN_JOBS)
-def test_the_plan_is_read_once_and_summed_before_any_shuffle(spark, sample_dir, monkeypatch, job):
-    monkeypatch.setattr(readers, "SMALLEST_SPLIT_BYTES", 0)
+def test_the_plan_is_read_once_and_summed_before_any_shuffle(spark, sample_dir, job):
     with settings(spark, NO_BROADCASTS):
         text = physical_plan(JOBS[job](spark, sample_dir))
     above_scan, _ = text.split("sales_plan.parquet")
@@ -83,6 +83,17 @@ def test_the_summaries_need_one_scan_and_two_shuffles_of_sums(spark, plan, direc
             assert "SortAggregate" not in text
 
 
+def test_unreadable_cells_of_both_reports_come_from_one_scan_and_cleaning(plan):
+    text = physical_plan(find_unreadable_cells(plan, 2025))
+    assert text.count("sales_plan.parquet") == text.count("regexp_replace") == 1
+
+
+def test_repairs_sum_only_the_weeks_around_odd_cells(spark, sample_dir):
+    text = physical_plan(JOBS["number_repair_suggestions"](spark, sample_dir))
+    above_scan, _ = text.split("sales_plan.parquet")
+    assert "LeftSemi" in above_scan.rpartition("Exchange")[2]
+
+
 def test_a_job_reads_only_its_columns(spark, sample_dir):
     text = physical_plan(JOBS["missing_plan_days"](spark, sample_dir))
     scan = re.search(r"FileScan parquet \[(.*?)\]", text)
@@ -126,17 +137,24 @@ def hot_edit(spark):
     return frame(spark, PLAN_CHANGES, [change(1, 0, "upsert", plan_row("hot", date(2025, 10, 2)))])
 
 
-def test_reading_a_merged_plan_splits_a_hot_day(spark, hot_plan, hot_edit, target):
+def test_merging_splits_a_hot_day(spark, hot_plan, hot_edit, target, monkeypatch):
+    plans, stage = [], KeyedTable.stage
+
+    def explaining_stage(table, rows):
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return stage(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "stage", explaining_stage)
     with settings(spark, TINY_PARTITIONS):
         merged = merge_plan_changes(hot_plan, hot_edit, target)
-        assert len(merged.collect()) == 30_001
-        assert "skew=true" in physical_plan(merged)
+    assert len(merged.collect()) == 30_001
+    assert "skew=true" in plans[-1] and "Join" not in physical_plan(merged)
 
 
-def test_an_incremental_update_splits_a_hot_month(spark, hot_plan, hot_edit, target, monkeypatch):
-    upserts = []
-    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows, clear: upserts.append(rows))
-    with settings(spark, TINY_PARTITIONS):
-        update_monthly_summary(hot_plan, directory_frame(spark), hot_edit, DEFAULT_PERIOD, target)
-        assert len(upserts[0].collect()) == 1
-        assert "skew=true" in physical_plan(upserts[0])
+def test_an_incremental_update_meets_a_hot_day_as_one_row(spark, hot_plan, hot_edit, target):
+    directory = directory_frame(spark)
+    summary = update_monthly_summary(hot_plan, directory, hot_edit, DEFAULT_PERIOD, target)
+    assert summary.count() == 20_001
+    days = open_table(spark, f"{target}/days").read().where("article = 'hot'")
+    assert sorted(row.row_count for row in days.collect()) == [1, 10_000]

@@ -23,13 +23,12 @@ ROW = plan_row("A", date(2025, 6, 1), margin_plan=1, stock_text="2", stock_ff_te
 
 
 @pytest.mark.parametrize("table", [SALES_PLAN, PRODUCT_DIRECTORY], ids=lambda table: table.name)
-@pytest.mark.parametrize("spread", [False, True])
-def test_spreadsheet_titles_serve_as_column_names(spark, tmp_path, table, spread):
+def test_spreadsheet_titles_serve_as_column_names(spark, tmp_path, table):
     rows = arrow_table(table, [ROW])
     titled = rows.rename_columns([field.title for field in table.fields])
     shuffled = titled.select(titled.column_names[::-1]).append_column("extra", [[1]])
     pq.write_table(shuffled, tmp_path / f"{table.name}.parquet")
-    assert_same_rows(read_table(spark, str(tmp_path), table, spread), rows)
+    assert_same_rows(read_table(spark, str(tmp_path), table), rows)
 
 
 @pytest.mark.parametrize("reader", [read_table, stream_table])
