@@ -108,7 +108,9 @@ class Block:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
         self.ids, self.vectors, self.projection = ids, vectors, projection
+        self.rough = (vectors / projection.longest).astype(np.float32)
         self.points = projection.of_vectors(vectors)
+        self.squares = _squared(self.points)
         self.tree = KdTree.fit(self.points, math.ceil(len(ids) / LEAF_ROWS))
         leaves = self.tree.leaf_of(self.points)
         ends = np.cumsum(np.bincount(leaves, minlength=len(self.tree)))
@@ -119,10 +121,15 @@ class Block:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``count`` other vectors found that reach ``floor``."""
         best, scores = np.empty(0, int), np.empty(0)
+        length = math.sqrt(query @ query)
+        unit, scale = (query / length).astype(np.float32), length * self.projection.longest
+        error = (len(query) + 4) * float(np.finfo(np.float32).eps)
         for rows, beyond in self._nearest_first(self.projection.of_queries(query)):
-            found = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-            is_good = (found >= floor) & (self.ids[rows] != query_id)
-            if is_good.any():
+            # Single precision, within its proven error, rules most rows out at half the traffic.
+            rows = rows[self.rough.take(rows, axis=0) @ unit >= floor / scale - error]
+            if len(rows):
+                found = np.einsum("ij,j->i", self.vectors[rows], query)
+                is_good = (found >= floor) & (self.ids[rows] != query_id)
                 best, scores = np.append(best, rows[is_good]), np.append(scores, found[is_good])
                 order = np.lexsort((self.ids[best], -scores))[:count]
                 best, scores = best[order], scores[order]
@@ -141,7 +148,8 @@ class Block:
             more = np.concatenate([self.members[leaf] for leaf in leaves[opened : 8 * opened + 4]])
             opened = 8 * opened + 4
             frontier = gaps[leaves[opened]] if opened < len(leaves) else np.inf
-            distances = np.append(distances, _squared(self.points.take(more, axis=0) - point))
+            products = self.points.take(more, axis=0) @ point
+            distances = np.append(distances, self.squares[more] - 2 * products + point @ point)
             order = np.argsort(distances)
             rows, distances = np.append(rows, more)[order], distances[order]
             # Rows beyond the nearest closed leaf have to wait, as it may hold nearer ones.

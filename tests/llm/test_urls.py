@@ -1,6 +1,5 @@
 """Judging urls. All hosts and pages are made up for these tests."""
 
-import math
 from itertools import combinations, pairwise
 
 import pyarrow as pa
