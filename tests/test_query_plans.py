@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook import DEFAULT_PERIOD
+from marginbook import DEFAULT_PERIOD, ReportPeriod
 from marginbook.jobs import JOBS
 from marginbook.operators.grains import dated_rows
 from marginbook.plans.loading.merges import merge_plan_changes
@@ -14,9 +14,12 @@ from marginbook.plans.loading.typed_plan import typed_rows
 from marginbook.plans.quality.unreadable import find_unreadable_cells
 from marginbook.plans.summaries import backfill, monthly, weekly
 from marginbook.plans.summaries.incremental import update_monthly_summary
+from marginbook.plans.summaries.restatements import find_restatements
 from marginbook.sinks import KeyedTable, open_table
 from marginbook.sources import PLAN_CHANGES, PRODUCT_DIRECTORY, SALES_PLAN, read_table
 from tests.support import (
+    NO_BROADCASTS,
+    TINY_PARTITIONS,
     change,
     directory_frame,
     frame,
@@ -26,13 +29,6 @@ from tests.support import (
     settings,
 )
 
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-# Makes a few kilobytes count as a skewed partition.
-TINY_PARTITIONS = NO_BROADCASTS | {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-}
 # The jobs that store nothing and have no intermediate results, so that one plan shows all.
 SINGLE_PLAN_JOBS = """
     ad_budget_overruns ad_response_fit approx_ad_share_quantiles article_spelling_matches
@@ -94,6 +90,12 @@ def test_repairs_sum_only_the_weeks_around_odd_cells(spark, sample_dir):
     assert "LeftSemi" in above_scan.rpartition("Exchange")[2]
 
 
+def test_all_sweeps_of_the_seasons_share_one_shuffle_of_the_articles(spark, sample_dir):
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        text = physical_plan(JOBS["seasonal_indices"](spark, sample_dir))
+    assert text.count("FileScan") == 2 and "Pandas" not in text
+
+
 def test_a_job_reads_only_its_columns(spark, sample_dir):
     text = physical_plan(JOBS["missing_plan_days"](spark, sample_dir))
     scan = re.search(r"FileScan parquet \[(.*?)\]", text)
@@ -152,6 +154,13 @@ def test_merging_splits_a_hot_day(spark, hot_plan, hot_edit, target, monkeypatch
     assert "skew=true" in plans[-1] and "Join" not in physical_plan(merged)
 
 
+def test_restatements_split_a_hot_month(spark, hot_plan, hot_edit):
+    with settings(spark, TINY_PARTITIONS):
+        restated = find_restatements(hot_plan, hot_edit, ReportPeriod(2025, date(2025, 12, 1)))
+        restated.collect()
+    assert "skew=true" in physical_plan(restated)
+
+
 def test_an_incremental_update_meets_a_hot_day_as_one_row(spark, hot_plan, hot_edit, target):
     directory = directory_frame(spark)
     summary = update_monthly_summary(hot_plan, directory, hot_edit, DEFAULT_PERIOD, target)
