@@ -20,10 +20,10 @@ from marginbook.llm.training import CLASSES, FOLDS, Calibration, LabelledSample,
 
 # Texts are compressed in blocks, or a long one would soon draw on itself and not the dictionary.
 BLOCK_BYTES = 512
-DICTIONARY_BYTES = 16 * 1024
+DICTIONARY_BYTES = 32 * 1024
 LEVEL = 3
 # Each text is judged as if it had this many typical bytes more, since a few words prove little.
-TYPICAL_BYTES = 100
+TYPICAL_BYTES = 40
 # A saving or loss per byte beyond this adds ever less certainty.
 CLEAR_RATE = 0.05
 

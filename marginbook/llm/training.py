@@ -14,6 +14,7 @@ CLASSES = (0, 1)
 FOLDS = 4
 # No text may take more than this part of a class's bytes, so that a few can't crowd out the rest.
 LARGEST_TEXT_SHARE = 1 / 16
+PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,8 @@ def fold_of() -> Column:
 class Calibration:
     """A rising logistic curve from a classifier's evidence to the probability of label 1.
 
-    It is fitted as in Platt, "Probabilistic Outputs for Support Vector Machines" (1999), whose
-    softened targets keep the slope finite where the classes don't overlap. Evidence beyond
-    ``clear`` counts by its logarithm, so that blatant cases don't flatten the curve for close ones.
+    Evidence beyond ``clear`` counts by its logarithm, so that blatant cases don't flatten the curve
+    for the close ones. A slight penalty keeps the slope finite where the classes don't overlap.
     """
 
     slope: float
@@ -102,8 +102,7 @@ class Calibration:
             return flat
         centre, scale = evidence.mean(), evidence.std()
         weights = len(labels) * np.where(labels, share / ones, (1 - share) / zeros)
-        targets = np.where(labels, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-        slope, intercept = _logistic_fit((evidence - centre) / scale, targets, weights)
+        slope, intercept = _logistic_fit((evidence - centre) / scale, labels, weights)
         if slope <= 0:
             return flat
         return cls(float(slope / scale), float(intercept - slope * centre / scale), clear)
@@ -118,13 +117,14 @@ def _logistic_fit(values: np.ndarray, targets: np.ndarray, weights: np.ndarray)
 
     def loss(line: np.ndarray) -> float:
         logits = design @ line
-        return weights @ (np.logaddexp(0, logits) - targets * logits)
+        return weights @ (np.logaddexp(0, logits) - targets * logits) + PENALTY * line @ line / 2
 
     line = np.zeros(2)
     for _ in range(100):
         fitted = np.exp(-np.logaddexp(0, -(design @ line)))
-        curvature = design.T * (weights * fitted * (1 - fitted)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (weights * (targets - fitted)))
+        curvature = design.T * (weights * fitted * (1 - fitted)) @ design + PENALTY * np.eye(2)
+        downhill = design.T @ (weights * (targets - fitted)) - PENALTY * line
+        step = np.linalg.solve(curvature, downhill)
         while loss(line + step) > loss(line):
             step /= 2
         line += step
