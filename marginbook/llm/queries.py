@@ -138,7 +138,7 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with a checksum of its text. The shards' bytes are level."""
     docs = read(spark, data_dir, "documents")
     summed = docs.select("doc_id", "text", F.crc32(text_bytes("text")).alias("text_crc32"))
-    return sharding.assign_shards(summed, SHARDS, keep=["doc_id", "text_crc32"]).select(
+    return sharding.assign_shards(summed, SHARDS, keep=["text_crc32"]).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -13,10 +13,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.texts import text_bytes
+from marginbook.operators.ordering import SlicedGroups
 from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import materialize
 
@@ -49,25 +50,28 @@ class Bins:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, keep: Sequence[str] = ("doc_id",), lanes: int = LANES
+    docs: DataFrame, shards: int, keep: Sequence[str] = (), lanes: int = LANES
 ) -> DataFrame:
     """Place every row of ``docs`` (doc_id, text), repeats and null ids included.
 
-    Returns the columns to ``keep``, then ``size`` (UTF-8 bytes plus 1), ``tokens`` (runs without
-    white space), ``shard`` and ``slot``, which replace kept columns of those names. Slots count a
-    shard's rows from 0 in a shuffled order that is the same in every run; only rows that agree in
-    id and text may swap. A null text is empty. A group is never split, so one that outweighs a
-    shard overfills it. ``lanes`` bounds the parallelism, and lanes × shards the rows collected.
+    Returns ``doc_id``, the columns to ``keep``, then ``size`` (UTF-8 bytes plus 1), ``tokens``
+    (runs without white space), ``shard`` and ``slot``, which replace kept columns of those names.
+    Slots count a shard's rows from 0 in a shuffled order that is the same in every run; only rows
+    that agree in id and text may swap. A null text is empty, and an empty table gives no rows. A
+    group is never split, so a very long or much-copied text that outweighs a shard overfills it.
+    ``lanes`` bounds the parallelism, and lanes × shards the rows that are collected.
     """
     if shards < 1 or lanes < 1:
         raise ValueError("shards and lanes must be positive")
-    kept = [docs[f"`{name}`"] for name in keep if name.lower() not in PLACEMENT]
+    names = dict.fromkeys(["doc_id", *keep])
+    kept = [f"`{name}`" for name in names if name.lower() not in PLACEMENT]
     data = text_bytes("text")
     rows = materialize(
         docs.select(
-            F.struct(F.lit(0).alias("slot"), *kept).alias("kept"),
+            F.struct(*kept).alias("kept"),
             F.unhex(F.md5(data)).alias("group"),
             F.xxhash64("doc_id", data).alias("draw"),
+            F.monotonically_increasing_id().alias("row"),
             (F.length(data).cast("long") + 1).alias("size"),
             F.regexp_count(data.cast("string"), F.lit(r"\S+")).cast("long").alias("tokens"),
             F.lit(1).alias("rows"),
@@ -77,8 +81,10 @@ def assign_shards(
     parcelled = materialize(_pack_lanes(materialize(groups), shards))
     shard_of = F.broadcast(_pack_parcels(parcelled, shards))
     placed = join_hot_keys(rows, parcelled.select("group", "parcel"), ["group"])
-    numbered = _with_slots(materialize(placed.join(shard_of, "parcel")), lanes)
-    return numbered.select(*(f"kept.`{name}`" for name in docs.select(kept).columns), *PLACEMENT)
+    # Shards are numbered in slices, so that no task sorts a whole shard or a much-repeated row.
+    sliced = SlicedGroups.of(placed.join(shard_of, "parcel"), ["shard"], ["draw", "row"])
+    numbered = sliced.with_row_number("place").rows.withColumn("slot", F.col("place") - 1)
+    return numbered.select(*(f"kept.{name}" for name in kept), *PLACEMENT)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, lanes: int = LANES) -> None:
@@ -126,14 +132,3 @@ def _pack_parcels(groups: DataFrame, shards: int) -> DataFrame:
     chosen = pa.array([bins.place(load) for load in loads[order]], pa.int32())
     placed = pa.table({"parcel": parcels["parcel"].to_numpy()[order], "shard": chosen})
     return groups.sparkSession.createDataFrame(placed)
-
-
-def _with_slots(rows: DataFrame, stretches: int) -> DataFrame:
-    """Number each shard's rows in stretches, so that no task sorts a whole shard or group."""
-    rows = rows.withColumn("stretch", F.pmod("draw", F.lit(stretches)))
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
-    counts = rows.groupBy("shard", "stretch").count()
-    offsets = counts.select("shard", "stretch", (so_far - F.col("count")).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("draw")) - 1
-    joined = rows.join(F.broadcast(offsets), ["shard", "stretch"])
-    return joined.withColumn("slot", F.col("offset") + place)
