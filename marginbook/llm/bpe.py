@@ -102,8 +102,8 @@ def encode(
 
     Returns a row for each row, repeats and null ids included: ``doc_id``, ``ids``, ``packed_ids``
     (the same as little-endian unsigned 32-bit integers) and, if asked for, the ``decoded`` ids. No
-    special tokens are added. A null text is empty and has no ids. Other columns are ignored.
-    ``docs`` is read three times and must give the same rows each time.
+    special tokens are added. A null text is empty and has no ids, an empty table gives no rows, and
+    other columns are ignored. ``docs`` is read three times and must give the same rows each time.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     # Each Python worker has its own copy, so the words that it learns serve its later tasks too.

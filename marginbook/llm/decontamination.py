@@ -58,9 +58,10 @@ def find_contamination(
     may be all in lower or all in upper case. An item shorter than ``window`` must appear whole.
 
     Returns ``doc_id``, ``item_id``, ``matched_tokens``, ``coverage``, ``changed_slots``, the lowest
-    ``consistency``, and the document's ``first_token`` that matches, from 0. Null and empty texts
-    match nothing. Repeated rows of ``docs`` are reported once, null ids as null, and equal items
-    under their smallest id. Other columns are ignored.
+    ``consistency``, and the document's ``first_token`` that matches, from 0. Texts are searched
+    to their end; null and empty texts, and empty tables, match nothing. Repeated rows of ``docs``
+    are reported once, null ids as null, and equal items under their smallest id. Other columns are
+    ignored.
     """
     matches = _matches(docs, benchmark, window, min_tokens, min_coverage, min_consistency)
     return matches.select("document.doc_id", *matches.columns[1:])

@@ -77,7 +77,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
 
     Every exact occurrence is reported. An inexact one gives way to an overlapping span of the same
     notice with fewer edits or, on a tie, an earlier start. A null text is empty and has no spans.
-    Other columns are ignored.
+    An empty table gives no rows, and other columns are ignored.
     """
     search = NoticeSearch(notices)
 

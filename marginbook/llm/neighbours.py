@@ -47,8 +47,8 @@ class VectorIndex:
 
         The regions are fitted on at most ``sample_rows`` vectors. Rows without an id, and vectors
         that are null, zero, hold a null or non-finite component, or differ in length from most,
-        take no part. An id stands for one vector, the smallest if its rows differ. Other columns
-        are ignored.
+        take no part. An id stands for one vector, the smallest if its rows differ. An empty table
+        gives an index in which nothing is found. Other columns are ignored.
         """
         usable = materialize(_usable(vectors))
         shapes = usable.groupBy(F.size("vector").alias("size")).agg(

@@ -17,7 +17,7 @@ def whole_text(text: Column | str) -> Column:
 
 def text_bytes(text: Column | str) -> Column:
     """The bytes of a text as they are stored; none for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    return F.concat_ws("", text).cast("binary")
 
 
 def row_key(docs: DataFrame) -> Column:

@@ -109,8 +109,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, scores: DataFrame) -> DataFra
     ``scores``, which come from `score_addresses`.
 
     Returns a row for each row, repeats and null ids included: ``page_id``, ``host``, ``path``,
-    ``rule``, ``verdict``, ``score`` and ``host_words``. A null url has an empty host and path.
-    Other columns are ignored.
+    ``rule``, ``verdict``, ``score`` and ``host_words``. A null or empty url has an empty host and
+    path, and a long one is judged whole. An empty table gives no rows. Other columns are ignored.
     """
     rows = pages.select("page_id", "url").withColumns(split_url("url")).drop("url")
     ruled = materialize(_fitting_rules(rows.select(ADDRESS).distinct(), rules))

@@ -68,7 +68,8 @@ def page_chunks(
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest ``page_id`` is a
     response and the others revisit it; smaller payloads are all responses. Null ids come last, one
     of tied rows is the response, and the repeats of a whole row revisit it at any size. A null html
-    is an empty payload and a null url is ``about:blank``. Other columns are ignored.
+    is an empty payload and a null url is ``about:blank``. A long payload just has more chunks, an
+    empty table gives none, and other columns are ignored.
     """
     payloads = pages.select("page_id", "url", text_bytes("html").alias("payload"))
     payloads = payloads.withColumns({"sha1": F.sha1("payload"), "size": F.length("payload")})
