@@ -54,7 +54,8 @@ def near_duplicate_groups(
 
     Returns a row for each row, repeats and null ids included: ``doc_id``, ``fingerprint`` and
     ``component_id``, the smallest id of the group, which is null only if all its ids are. Null and
-    empty texts have fingerprint zero and link like any other. Other columns are ignored.
+    empty texts have fingerprint zero and link like any other. An empty table gives no rows, and
+    other columns are ignored.
     """
     rows, groups = _grouped(docs, shingle_words, max_distance)
     joined = join_hot_keys(rows, groups, ["group"])
@@ -70,7 +71,9 @@ def drop_near_duplicates(
     rows that agree in id and text any one stays.
     """
     _, groups = _grouped(docs, shingle_words, max_distance)
-    keyed = docs.select(row_key(docs).alias("first"), F.struct("*").alias("whole"))
+    # With the very type of the stored keys, the join can reuse the shuffle of the aggregate.
+    key = row_key(docs).cast(groups.schema["first"].dataType)
+    keyed = docs.select(key.alias("first"), F.struct("*").alias("whole"))
     distinct = keyed.groupBy("first").agg(F.any_value("whole").alias("whole"))
     return distinct.join(groups, "first", "left_semi").select("whole.*")
 
