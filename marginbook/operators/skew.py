@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.sinks import materialize
+
 
 def join_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +21,26 @@ def join_hot_keys(
     packed = F.struct(*keys)
     packed_lookup = lookup.withColumn("_keys", packed).drop(*keys)
     return rows.withColumn("_keys", packed).join(packed_lookup, "_keys", how).drop("_keys")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `join_hot_keys`, but count the keys first and spread the hot ones by a salt.
+
+    Spark goes by compressed bytes, and so overlooks narrow rows that are nearly alike. Here a key
+    with more than one partition's share of the rows gets a salt per share, and its ``lookup`` row
+    is repeated for each. There are fewer such keys than partitions, so they are broadcast. The salt
+    is a hash of the row, which a task that is run again reproduces.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.count("*") * partitions / max(rows.count(), partitions)).alias("_salts")
+    hot = F.broadcast(materialize(rows.groupBy(*keys).agg(salts).where("_salts > 1")))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_hot_keys(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), count))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    return join_hot_keys(spread, repeated, [*keys, "_salt"], how).drop("_salt")

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from marginbook.operators.components import connected_components
 from marginbook.operators.neighbours import forest_cells, nearest_neighbours
 from marginbook.operators.ordering import SlicedGroups, top_rows
+from marginbook.operators.skew import join_salted
 from marginbook.operators.spelling import closest_within_one_edit
-from tests.support import by_key, physical_plan, rows_of, settings, values_of
+from tests.support import NO_BROADCASTS, by_key, physical_plan, rows_of, settings, values_of
 
 # Keeps Spark from merging the partitions of small data, which would leave nothing to split.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -44,6 +45,16 @@ def test_sliced_windows_equal_whole_ones(spark, keys):
         assert sorted(sliced.rows.select(wanted.columns).collect()) == sorted(wanted.collect())
 
 
+def test_a_salted_join_spreads_hot_keys_and_keeps_every_row(spark):
+    rows = spark.range(900).selectExpr("IF(id % 3 = 0, id, NULL) AS key", "id")
+    lookup = spark.sql("VALUES (NULL, 'hot'), (3L, 'cold'), (4L, 'unused') AS lookup(key, name)")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_salted(rows, lookup, ["key"], "left")
+        found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert Counter(row["name"] for row in found) == {"hot": 600, "cold": 1, None: 299}
+    assert len({row["task"] for row in found if row["name"] == "hot"}) > 2
+
+
 def test_top_rows_are_cut_before_a_group_meets(spark):
     top = top_rows(skewed_rows(spark), ["key"], [F.desc("time")], 2)
     assert values_of(top.where("key = 17"), "place", "time") == [(1, 599), (2, 598)]
