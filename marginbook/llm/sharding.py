@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.texts import text_bytes
 from marginbook.operators.ordering import SlicedGroups
-from marginbook.operators.skew import join_hot_keys
+from marginbook.operators.skew import join_salted
 from marginbook.sinks import materialize
 
 LANES = 256
@@ -80,7 +80,7 @@ def assign_shards(
     groups = _summed(rows, "group").withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(lanes)))
     parcelled = materialize(_pack_lanes(materialize(groups), shards))
     shard_of = F.broadcast(_pack_parcels(parcelled, shards))
-    placed = join_hot_keys(rows, parcelled.select("group", "parcel"), ["group"])
+    placed = join_salted(rows, parcelled.select("group", "parcel"), ["group"])
     # Shards are numbered in slices, so that no task sorts a whole shard or a much-repeated row.
     sliced = SlicedGroups.of(placed.join(shard_of, "parcel"), ["shard"], ["draw", "row"])
     numbered = sliced.with_row_number("place").rows.withColumn("slot", F.col("place") - 1)

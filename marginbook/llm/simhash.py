@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.texts import row_key, text_bytes
 from marginbook.operators.components import connected_components
-from marginbook.operators.skew import join_hot_keys
+from marginbook.operators.skew import join_hot_keys, join_salted
 from marginbook.sinks import materialize
 
 SHINGLE_WORDS = 3
@@ -58,7 +58,7 @@ def near_duplicate_groups(
     other columns are ignored.
     """
     rows, groups = _grouped(docs, shingle_words, max_distance)
-    joined = join_hot_keys(rows, groups, ["group"])
+    joined = join_salted(rows, groups, ["group"])
     return joined.select("row.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -175,7 +175,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     rows = materialize(docs.select(row_key(docs).alias("row"), hashed))
     components = connected_components(spanning_links(rows, max_distance), "node", "parent")
     components = materialize(components.withColumnRenamed("node", "fingerprint"))
-    joined = join_hot_keys(rows, components, ["fingerprint"], "left")
+    joined = join_salted(rows, components, ["fingerprint"], "left")
     group = F.coalesce("component", "fingerprint").alias("group")
     rows = materialize(joined.select("row", "fingerprint", group))
     first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"].alias("first")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.skew import join_hot_keys
+from marginbook.operators.skew import join_hot_keys, join_salted
 from marginbook.sinks import materialize
 
 ADDRESS = ["host", "path"]
@@ -62,7 +62,7 @@ def url_words(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
     addresses = materialize(urls.select([parts[name].alias(name) for name in ADDRESS]).distinct())
     hosts = materialize(_segmented_hosts(addresses.select("host").distinct(), vocabulary))
     worded = addresses.withColumn("path_words", _letter_runs(F.lower("path")))
-    return materialize(join_hot_keys(worded, hosts, ["host"]))
+    return materialize(join_salted(worded, hosts, ["host"]))
 
 
 def label_by_words(addresses: DataFrame, unwanted: Sequence[str]) -> DataFrame:
@@ -113,9 +113,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, scores: DataFrame) -> DataFra
     path, and a long one is judged whole. An empty table gives no rows. Other columns are ignored.
     """
     rows = pages.select("page_id", "url").withColumns(split_url("url")).drop("url")
-    ruled = materialize(_fitting_rules(rows.select(ADDRESS).distinct(), rules))
-    scored = materialize(scores.select(*ADDRESS, "score", "host_words"))
-    judged = join_hot_keys(join_hot_keys(rows, ruled, ADDRESS, "left"), scored, ADDRESS, "left")
+    ruled = _fitting_rules(rows.select(ADDRESS).distinct(), rules)
+    known = ruled.join(scores.select(*ADDRESS, "score", "host_words"), ADDRESS, "full")
+    judged = join_salted(rows, known, ADDRESS, "left")
     by_words = F.when(F.col("score") > 0.5, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce("verdict", by_words))
 

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marginbook.files import SharedPath
 from marginbook.llm.texts import bundles, record_batch, rows_in, text_bytes
-from marginbook.operators.skew import join_hot_keys
+from marginbook.operators.skew import join_salted
 from marginbook.sinks import materialize
 
 CHUNK_BYTES = 64 * 1024
@@ -155,7 +155,7 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
         "record_id AS original_id", "payload_bytes", "payload_digest", "page_id AS refers_to"
     )
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    resolved = join_hot_keys(revisits, originals, ["original_id"], "left")
+    resolved = join_salted(revisits, originals, ["original_id"], "left")
     pages = responses.unionByName(resolved, allowMissingColumns=True)
     return pages.drop("record_id", "original_id")
 
@@ -167,7 +167,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = materialize(pages.withColumns(marks))
     precedence = F.struct(F.isnull("page_id").alias("last"), "page_id", "record_id", "url", "row")
     firsts = rows.groupBy("likeness").agg(F.min(precedence).alias("first"), F.count("*").alias("n"))
-    joined = join_hot_keys(rows, materialize(firsts.where("n > 1")), ["likeness"], "left")
+    joined = join_salted(rows, materialize(firsts.where("n > 1")), ["likeness"], "left")
     is_revisit = F.col("row") != F.col("first.row")
     return joined.withColumns(
         {

@@ -1,15 +1,18 @@
 """A key that holds a third of all rows is split over tasks, and none of its rows are lost."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from marginbook.llm import queries, sharding
-from tests.support import TINY_PARTITIONS, physical_plan, settings
+from tests.llm.support import prose
+from tests.support import NO_BROADCASTS, settings
 
 ROWS = 9000
-# Keeps small intermediate results in several files, as large ones would be.
-MANY_TASKS = TINY_PARTITIONS | {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+# Without adaptive execution, nothing but the operators themselves can split a key.
+MANY_TASKS = NO_BROADCASTS | {
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "24",
 }
 
@@ -20,8 +23,9 @@ def hot_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("hot")
     content = "sha1(STRING(IF(id % 3 = 0, 0, id)))"
     rows = spark.range(ROWS, numPartitions=8)
-    docs = rows.selectExpr("id AS doc_id", f"{content} AS text")
-    pages = rows.selectExpr("id AS page_id", f"'x://a.test/' || {content} url", f"{content} html")
+    near_copy = f"'{prose(1, 2000)}' || id"
+    docs = rows.selectExpr("id AS doc_id", f"IF(id % 300 = 1, {near_copy}, {content}) AS text")
+    pages = rows.selectExpr("id AS page_id", f"'x://a.org/' || {content} url", f"{content} html")
     docs.write.parquet(f"{folder}/documents.parquet")
     pages.write.parquet(f"{folder}/pages.parquet")
     return str(folder)
@@ -36,12 +40,12 @@ def hot_dir(spark, tmp_path_factory):
     ],
     ids=["fingerprint", "payload", "url"],
 )
-def test_the_copies_meet_their_original_in_a_split_join(spark, hot_dir, query, is_hot):
+def test_the_copies_meet_their_original_in_many_tasks(spark, hot_dir, query, is_hot):
     with settings(spark, MANY_TASKS):
-        result = query(spark, hot_dir)
-        rows = result.collect()
-    assert (len(rows), sum(map(is_hot, rows))) == (ROWS, ROWS // 3)
-    assert "skew=true" in physical_plan(result)
+        rows = query(spark, hot_dir).withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in rows if is_hot(row))
+    assert (len(rows), tasks.total()) == (ROWS, ROWS // 3)
+    assert max(tasks.values()) < tasks.total() / 2
 
 
 def test_the_repeats_of_one_row_are_numbered_by_several_tasks(spark, hot_dir):
