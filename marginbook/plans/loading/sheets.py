@@ -8,7 +8,7 @@ from marginbook.operators.merging import day_table, merge_newest, seed
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.plans.summaries import monthly
 from marginbook.plans.summaries.publishing import publish
-from marginbook.sinks import KeyedTable, materialize, output_folder
+from marginbook.sinks import KeyedTable, lasting_folder, materialize, output_folder
 from marginbook.sources import PLAN_SHEETS, PRODUCT_DIRECTORY, SALES_PLAN, read_table
 from marginbook.sources.sheets import (
     ACCEPTED,
@@ -94,7 +94,7 @@ def sheets_to_monthly_summary(
     plan = read_table(spark, data_dir, SALES_PLAN)
     sheets = read_table(spark, data_dir, PLAN_SHEETS)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
-    target = output_folder(spark, target)
+    target = lasting_folder(spark, target)
     merged = merge_sheets(plan, sheets, f"{target}/plan_with_sheets")
     (table,) = publish([monthly.draft(merged, directory, period).titled(titled)], target, strict)
     return table

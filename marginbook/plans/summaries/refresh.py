@@ -7,7 +7,7 @@ from marginbook.functions.numbers import or_zero
 from marginbook.period import DEFAULT_PERIOD, ReportPeriod
 from marginbook.plans.summaries import monthly, weekly
 from marginbook.plans.summaries.publishing import publish
-from marginbook.sinks import output_folder
+from marginbook.sinks import lasting_folder
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table
 
 CONTROL_AMOUNTS = ("margin_plan", "margin_forecast", "revenue_plan", "revenue_fact")
@@ -58,4 +58,4 @@ def refresh_both_summaries(
     """Check the sources, publish both summaries and return control totals per period."""
     plan = read_table(spark, data_dir, SALES_PLAN)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
-    return refresh_summaries(plan, directory, period, output_folder(spark, target), strict, titled)
+    return refresh_summaries(plan, directory, period, lasting_folder(spark, target), strict, titled)

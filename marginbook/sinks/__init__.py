@@ -3,7 +3,7 @@
 from marginbook.sinks.catalog import point_table_at
 from marginbook.sinks.tables import KeyedTable, PartitionedTable, StoredTable, open_table
 from marginbook.sinks.versions import Version, Versions
-from marginbook.sinks.workspace import materialize, output_folder, scratch_scope
+from marginbook.sinks.workspace import lasting_folder, materialize, output_folder, scratch_scope
 
 __all__ = [
     "KeyedTable",
@@ -11,6 +11,7 @@ __all__ = [
     "StoredTable",
     "Version",
     "Versions",
+    "lasting_folder",
     "materialize",
     "open_table",
     "output_folder",

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,11 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return target or scratch_folder(spark)
 
 
+def lasting_folder(spark: SparkSession, target: str | None) -> str:
+    """Like `output_folder`, but never removed, since a catalog may go on pointing into it."""
+    return target or f"{shared_folder(spark)}/marginbook/published-{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
