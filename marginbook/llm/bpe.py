@@ -27,7 +27,7 @@ from marginbook.llm.texts import bundles, flat_bytes, rows_in, slices, whole_tex
 from marginbook.sinks import materialize
 
 CHUNK_BYTES = 512
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 300_000
 LONGEST_KNOWN_WORD = 64
 WORDS_PER_CALL = 1000
 PACKED_ID = np.dtype("<u4")

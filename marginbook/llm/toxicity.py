@@ -31,8 +31,8 @@ TOXIC_WORD_SHARE = 0.01
 NEUTRAL_WORDS = 30
 # Logarithms are summed as multiples of this, so that no rounding depends on a word's neighbours.
 LOG_UNIT = 1e-6
-SLICE_BYTES = 4 << 20
-BLOCK_NGRAMS = 1 << 20
+SLICE_BYTES = 2 << 20
+BLOCK_NGRAMS = 1 << 19
 
 
 @dataclass(frozen=True)
