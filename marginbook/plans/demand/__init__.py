@@ -1,5 +1,6 @@
 """Levels and seasons of demand, and the plan that follows from them."""
 
+from marginbook.plans.demand.buyout_lags import buyout_lag_curves
 from marginbook.plans.demand.daily_orders import (
     baseline_demand,
     daily_order_anomalies,
@@ -10,6 +11,7 @@ from marginbook.plans.demand.seasons import seasonal_indices
 
 __all__ = [
     "baseline_demand",
+    "buyout_lag_curves",
     "daily_order_anomalies",
     "next_quarter_plan_draft",
     "seasonal_indices",

@@ -40,7 +40,7 @@ SINGLE_PLAN_JOBS = """
     replenishment_orders revenue_by_subject_as_of rolling_ad_share sheet_upload_preview
     smoothed_demand split_week_attainment stock_aging stock_balance_check stock_runout_dates
     stockout_spells subject_period_rollup top_articles_by_return unit_cost_revaluations
-    year_end_outlook
+    year_end_outlook buyout_lag_curves
 """.split()
 
 
