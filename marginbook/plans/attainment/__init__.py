@@ -1,5 +1,6 @@
 """How far the plan has been met, and where it was wrong."""
 
+from marginbook.plans.attainment.rephasing import plan_rephasing
 from marginbook.plans.attainment.rollups import month_end_cash_calendar, subject_period_rollup
 from marginbook.plans.attainment.run_rates import (
     calendar_run_rate,
@@ -21,6 +22,7 @@ __all__ = [
     "month_end_cash_calendar",
     "month_to_date_attainment",
     "plan_accuracy",
+    "plan_rephasing",
     "split_week_attainment",
     "subject_period_rollup",
     "year_end_outlook",
