@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import materialize
 
 
@@ -94,3 +95,17 @@ class SlicedGroups:
         )
         joined = self._extended.join(F.broadcast(carried), slice_key, "left")
         return replace(self, _extended=joined.withColumn(name, value).drop("_carried"))
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact median of each group that has a non-null ``value``. The ``keys`` must not be null.
+
+    Of an even number it is the mean of the middle two, and decimals stay decimals. Spark's own
+    median holds a whole group in memory; here equal values are counted and then ranked in slices.
+    """
+    counts = materialize(rows.where(F.isnotnull(value)).groupBy(*keys, value).count())
+    totals = counts.groupBy(*keys).agg(F.sum("count").alias("_total"))
+    ranked = SlicedGroups.of(counts, keys, [value]).with_running_total("_through", F.col("count"))
+    is_middle = F.expr("_total BETWEEN 2 * (_through - count) AND 2 * _through")
+    middles = join_hot_keys(ranked.rows, totals, keys).where(is_middle)
+    return middles.groupBy(*keys).agg(F.avg(value).alias(value))

@@ -1,22 +1,6 @@
--- Each code's family is named by the smallest code that it can reach.
--- uses: year_rows
-WITH RECURSIVE links AS (
-    SELECT unnest([old_article, new_article]) AS here, unnest([new_article, old_article]) AS there
-    FROM article_renames WHERE old_article <> new_article
-), reached AS (
-    SELECT here AS article, here AS origin FROM links
-    UNION
-    SELECT there, origin FROM reached JOIN links ON here = article WHERE origin < there
-), members AS (
-    SELECT article, min(origin) AS family FROM reached GROUP BY article
-), families AS (
-    SELECT family, count(DISTINCT article) AS size,
-        first(new_article ORDER BY renamed_at DESC NULLS LAST, rename_id DESC) AS code
-    FROM members LEFT JOIN article_renames ON article = old_article AND old_article <> new_article
-    GROUP BY family
-)
+-- uses: year_rows, current_codes
 SELECT coalesce(code, article) AS current_article, plan_month, coalesce(size, 1) AS family_size,
     count(DISTINCT article) AS codes_used,
     sum(COLUMNS(['margin_plan', 'margin_forecast', 'revenue_plan', 'revenue_fact']))::DOUBLE
-FROM year_rows LEFT JOIN members USING (article) LEFT JOIN families USING (family)
+FROM year_rows LEFT JOIN current_codes USING (article)
 WHERE article IS NOT NULL GROUP BY 1, 2, 3

@@ -1,5 +1,6 @@
 """Getting data in and out: spreadsheets, change logs, the typed plan and exports."""
 
+from marginbook.plans.loading.consolidation import plan_consolidation
 from marginbook.plans.loading.merges import directory_merge, plan_changes_merge
 from marginbook.plans.loading.month_grid import month_grid_export
 from marginbook.plans.loading.previews import edit_upload_collisions, sheet_upload_preview
@@ -15,6 +16,7 @@ __all__ = [
     "edit_upload_collisions",
     "month_grid_export",
     "plan_changes_merge",
+    "plan_consolidation",
     "plan_typed_load",
     "sheet_import",
     "sheet_import_audit",
