@@ -55,5 +55,5 @@ class ReportPeriod:
         return min(max(self.open_month - 1, 0), 12)
 
 
-# What the jobs report on unless they are given a period: the morning the plan was last taken.
+# The morning the plan was last taken. Jobs that publish no summary report on it by default.
 DEFAULT_PERIOD = ReportPeriod(2025, date(2025, 10, 16))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook.operators.grains import with_plan_date
 from marginbook.operators.merging import day_table, merge_newest, seed
-from marginbook.period import DEFAULT_PERIOD, ReportPeriod
+from marginbook.period import ReportPeriod
 from marginbook.plans.summaries import monthly
 from marginbook.plans.summaries.publishing import publish
 from marginbook.sinks import KeyedTable, lasting_folder, materialize, output_folder
@@ -85,7 +85,7 @@ def sheet_import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheets_to_monthly_summary(
     spark: SparkSession,
     data_dir: str,
-    period: ReportPeriod = DEFAULT_PERIOD,
+    period: ReportPeriod | None = None,
     target: str | None = None,
     strict: bool = False,
     titled: bool = False,
@@ -94,6 +94,7 @@ def sheets_to_monthly_summary(
     plan = read_table(spark, data_dir, SALES_PLAN)
     sheets = read_table(spark, data_dir, PLAN_SHEETS)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
+    period = period or ReportPeriod.today()
     target = lasting_folder(spark, target)
     merged = merge_sheets(plan, sheets, f"{target}/plan_with_sheets")
     (table,) = publish([monthly.draft(merged, directory, period).titled(titled)], target, strict)

@@ -8,6 +8,7 @@ from marginbook.plans.summaries.incremental import (
 from marginbook.plans.summaries.monthly import monthly_summary
 from marginbook.plans.summaries.refresh import refresh_both_summaries
 from marginbook.plans.summaries.restatements import closed_month_restatements
+from marginbook.plans.summaries.takeover import summary_tables_takeover
 from marginbook.plans.summaries.weekly import weekly_summary
 
 __all__ = [
@@ -16,6 +17,7 @@ __all__ = [
     "monthly_summary_backfill",
     "monthly_summary_incremental",
     "refresh_both_summaries",
+    "summary_tables_takeover",
     "weekly_summary",
     "weekly_summary_backfill",
     "weekly_summary_incremental",

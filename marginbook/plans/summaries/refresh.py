@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.numbers import or_zero
-from marginbook.period import DEFAULT_PERIOD, ReportPeriod
+from marginbook.period import ReportPeriod
 from marginbook.plans.summaries import monthly, weekly
 from marginbook.plans.summaries.publishing import publish
 from marginbook.sinks import lasting_folder
@@ -50,7 +50,7 @@ def refresh_summaries(
 def refresh_both_summaries(
     spark: SparkSession,
     data_dir: str,
-    period: ReportPeriod = DEFAULT_PERIOD,
+    period: ReportPeriod | None = None,
     target: str | None = None,
     strict: bool = False,
     titled: bool = False,
@@ -58,4 +58,5 @@ def refresh_both_summaries(
     """Check the sources, publish both summaries and return control totals per period."""
     plan = read_table(spark, data_dir, SALES_PLAN)
     directory = read_table(spark, data_dir, PRODUCT_DIRECTORY)
+    period = period or ReportPeriod.today()
     return refresh_summaries(plan, directory, period, lasting_folder(spark, target), strict, titled)

@@ -5,7 +5,8 @@ from datetime import date
 
 import pytest
 
-from marginbook import ReportPeriod
+from marginbook import DEFAULT_PERIOD, ReportPeriod
+from marginbook.jobs import JOBS
 from marginbook.plans.quality.unreadable import find_unreadable_cells, verdicts
 from marginbook.plans.summaries import (
     monthly,
@@ -16,6 +17,7 @@ from marginbook.plans.summaries import (
 )
 from marginbook.plans.summaries.publishing import UnreadableCellsError, publish
 from marginbook.plans.summaries.refresh import refresh_summaries
+from marginbook.plans.summaries.takeover import take_over_summaries
 from marginbook.sources import PRODUCT_DIRECTORY, SALES_PLAN, read_table
 from tests.support import (
     assert_same_rows,
@@ -25,6 +27,7 @@ from tests.support import (
     plan_row,
     rows_of,
     values_of,
+    write_tables,
 )
 
 MID_JUNE = ReportPeriod(2025, date(2025, 6, 16))
@@ -178,9 +181,9 @@ def test_run_rates_of_february(spark, directory, as_of, monthly_factor, weekly_f
     [(monthly_summary, ["article", "plan_month"]), (weekly_summary, ["week", "article"])],
 )
 def test_a_summary_is_published_in_order_and_once(spark, awkward_dir, target, job, keys):
-    first = job(spark, awkward_dir, target=target)
+    first = job(spark, awkward_dir, DEFAULT_PERIOD, target)
     assert [tuple(row) for row in first.select(keys).collect()] == values_of(first, *keys)
-    job(spark, awkward_dir, target=target)
+    job(spark, awkward_dir, DEFAULT_PERIOD, target)
     assert_same_rows(spark.table(f"analytics.{job.__name__}"), first)
 
 
@@ -265,3 +268,39 @@ def test_tables_of_another_shape_are_defined_anew_and_others_never_dropped(
 
     monkeypatch.delattr("marginbook.sinks.catalog._free_name")
     assert published()[0].count() == 5
+
+
+def test_a_takeover_shows_nothing_of_the_former_tables(spark, directory, target):
+    plan = plan_frame(spark, PLAN)
+    first = take_over_summaries(plan, directory, MID_JUNE, target).toArrow()
+    former = spark.range(3).selectExpr("id AS `артикул`", "id AS old")
+    for name, kind in [("monthly_summary", "json"), ("weekly_summary", "parquet")]:
+        spark.sql(f"DROP TABLE analytics.{name}")
+        path = f"{target}-{kind}"
+        former.write.saveAsTable(f"analytics.{name}", kind, partitionBy="old", path=path)
+    checks = take_over_summaries(plan, directory, MID_JUNE, target)
+    assert_same_rows(checks, first)
+    months = checks.where("report = 'monthly' AND position <= 4")
+    assert values_of(months, "position", "column_name", "row_count", "total") == [
+        (1, "артикул", 5, None),
+        (2, "мес", 5, None),
+        (3, "end_of_month", 5, None),
+        (4, "предмет", 5, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("monthly_summary", "monthly_summary"),
+        ("weekly_summary", "weekly_summary"),
+        ("refresh_both_summaries", "weekly_summary"),
+        ("summary_tables_takeover", "monthly_summary"),
+        ("sheets_to_monthly_summary", "monthly_summary"),
+    ],
+)
+def test_publishing_reports_as_of_the_day_of_the_run(spark, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr(ReportPeriod, "today", lambda: ReportPeriod(2031, date(2031, 4, 11)))
+    rows = [plan_row("A", date(year, 4, 1), margin_plan=year) for year in (2025, 2031)]
+    JOBS[job](spark, write_tables(tmp_path, sales_plan=rows))
+    assert values_of(spark.table(f"analytics.{table}"), "margin_plan") == [(2031,)]

@@ -235,9 +235,9 @@ def test_a_file_loaded_again_replaces_its_own_lines(spark, target):
 def test_sheets_reach_the_summary_through_a_stop_at_every_stage(spark, awkward_dir, target):
     for table, after in [("quarantine", True), ("rows", True), ("monthly_summary", False)]:
         with stop_at_commit(table, after):
-            sheets_to_monthly_summary(spark, awkward_dir, target=target)
+            sheets_to_monthly_summary(spark, awkward_dir, DEFAULT_PERIOD, target)
         assert not Versions(spark, f"{target}/monthly_summary").current()
-    summary = sheets_to_monthly_summary(spark, awkward_dir, target=target)
+    summary = sheets_to_monthly_summary(spark, awkward_dir, DEFAULT_PERIOD, target)
     assert_same_rows(summary, expected("sheets_to_monthly_summary", awkward_dir))
     verdicts = expected("judged_lines", awkward_dir)["verdict"].to_pylist()
     quarantined = line_quarantine(spark, f"{target}/plan_with_sheets").read()
