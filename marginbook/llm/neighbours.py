@@ -147,17 +147,21 @@ def _search_block(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """One ``vector`` of finite, non-zero ``length`` for each ``id``."""
-    vector = F.col("embedding").cast("array<double>").alias("vector")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, each: total + each * each))
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), vector)
+    """One ``vector`` of finite, non-zero ``length`` for each ``id``.
+
+    Vectors in single precision are stored and shuffled as such, and widened only for arithmetic.
+    """
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    length = F.sqrt(F.expr("aggregate(vector, 0D, (total, x) -> total + DOUBLE(x) * DOUBLE(x))"))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & (length > 0) & (length < math.inf))
     return rows.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", length)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, projection: Projection) -> np.ndarray:
     flat = pa.chunked_array(vectors).combine_chunks().flatten()
-    return flat.to_numpy().reshape(len(vectors), len(projection.matrix) - 1)
+    return np.asarray(flat, np.float64).reshape(len(vectors), len(projection.matrix) - 1)
 
 
 def _parts_per_region(rows: DataFrame, regions: int, part_rows: int) -> list[int]:

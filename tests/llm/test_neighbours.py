@@ -85,6 +85,16 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert values_of(result, *result.columns) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 4, -1.0)]
 
 
+def test_single_precision_is_stored_as_such_and_scored_in_double(spark):
+    huge, tiny = 2.0**100, 2.0**-100
+    rows = [(0, [huge, 1]), (1, [huge, 0]), (2, [0, tiny]), (3, [2.0**-70, 1])]
+    vectors = table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
+    index = VectorIndex.build(vectors)
+    assert dict(index.rows.dtypes)["vector"] == "array<float>"
+    found = index.search(vectors_of(spark, rows[:1]), 20)
+    assert values_of(found, "vec_id", "score") == [(1, huge * huge), (2, tiny), (3, 2**30 + 1)]
+
+
 def test_an_empty_table_and_a_lone_vector_find_nothing(spark):
     for rows in ([], [(0, [1.0])]):
         vectors = vectors_of(spark, rows)
