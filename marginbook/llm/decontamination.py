@@ -4,6 +4,10 @@ Both sides are reduced to templates, in which such values are typed slots. Windo
 are joined by hash. Windows that line up form an alignment, which counts only if its slots were
 replaced consistently: one value of the item by one value throughout, and two names by two names.
 
+A stock phrase that many items share would pair each of them with every document that uses it. So
+an item's commonest windows, as far as they are too few for a match, are looked up only in the
+documents that its other windows have found. No match is lost by that.
+
 Everything here is built from Spark's own functions.
 """
 
@@ -111,7 +115,8 @@ def _matches(
     min_consistency: float,
 ) -> DataFrame:
     item_windows = materialize(_item_windows(benchmark, window))
-    hits = _document_windows(docs, item_windows).join(item_windows, ["hash", "pattern"])
+    found = materialize(_document_windows(docs, item_windows))
+    hits = _hits(found, materialize(_with_stock_phrases(item_windows, min_tokens, min_coverage)))
     consistent = _alignments(hits).where(F.col("consistency") >= min_consistency)
     pairs = consistent.select("document", "item", "shift", "consistency", F.inline("pairs"))
     changed = F.when(F.col("item_token") != F.col("token"), F.col("place"))
@@ -176,6 +181,36 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.withColumnsRenamed({"start": "item_start", "tokens": "item_tokens"})
 
 
+def _with_stock_phrases(item_windows: DataFrame, min_tokens: int, min_coverage: float) -> DataFrame:
+    """Mark as ``is_stock`` an item's most widely shared windows, while they can't make a match.
+
+    If a match needs n tokens, the limit is the n-th highest count of any window over a token. The
+    windows above it then cover fewer than n tokens.
+    """
+    counted = item_windows.join(item_windows.groupBy("hash").count(), "hash")
+    places = F.explode(F.expr("sequence(item_start, item_start + size(template) - 1)"))
+    needed = F.least(F.floor(F.col("item.length") * min_coverage), F.lit(min_tokens))
+    limit = F.get(F.sort_array(F.collect_list("count"), asc=False), needed.cast("int") - 1)
+    limits = (
+        counted.select("item", "count", places.alias("place"))
+        .groupBy("item", "place")
+        .agg(F.max("count").alias("count"))
+        .groupBy("item")
+        .agg(limit.alias("most"))
+    )
+    is_stock = F.expr("(count > most) IS TRUE")
+    return counted.join(limits, "item").withColumn("is_stock", is_stock).drop("count", "most")
+
+
+def _hits(found: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The equal windows of each document and item that share more than stock phrases."""
+    key = ["hash", "pattern"]
+    telling = found.join(item_windows.where("NOT is_stock"), key)
+    suspects = telling.select("document", "item").distinct()
+    wanted = suspects.join(item_windows.where("is_stock"), "item")
+    return telling.unionByName(found.join(wanted, ["document", *key]))
+
+
 def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The windows of documents whose hash occurs in the benchmark."""
     count, widths = item_windows.agg(F.count("*"), F.collect_set(F.size("template"))).first()

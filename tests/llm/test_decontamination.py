@@ -5,7 +5,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from marginbook.llm import queries
+from marginbook.llm import decontamination, queries
 from marginbook.llm.decontamination import drop_contaminated, find_contamination, with_template
 from tests.llm.support import documents, odd_documents, prose, run_sql, table
 from tests.support import by_key, physical_plan, settings, values_of
@@ -84,6 +84,29 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert values_of(kept, *kept.columns) == values_of(clean, *clean.columns)
 
 
+def test_a_stock_phrase_pairs_nothing_but_still_counts_in_a_match(spark, monkeypatch):
+    phrase, preface = "which of the following statements is the most accurate", prose(999, 15)
+    items = [(n, f"{phrase} q{chr(0x4E00 + n)} {prose(n, 12)}") for n in range(300)]
+    items += [(n, f"{preface} {prose(n, 12)}") for n in (300, 301)]
+    rows = [(n, f"{prose(n + 400, 20)} {phrase} today") for n in range(300)]
+    rows += [(300, items[7][1]), (301, " ".join(items[8][1].split()[:13])), (302, preface)]
+    paired, align = [], decontamination._alignments
+
+    def counting(hits):
+        paired.append(hits.select("document", "item").distinct().count())
+        return align(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    matches = find_contamination(documents(spark, rows), benchmark_of(spark, items))
+    assert values_of(matches, "doc_id", "item_id", "matched_tokens") == [
+        (300, 7, 22),
+        (301, 8, 13),
+        (302, 300, 15),
+        (302, 301, 15),
+    ]
+    assert paired == [4]
+
+
 def test_empty_tables_match_nothing(spark):
     assert find_contamination(documents(spark, []), benchmark_of(spark, ITEMS)).count() == 0
     docs = documents(spark, [(1, QUESTION)])
