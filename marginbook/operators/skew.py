@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from marginbook.functions.names import quoted
 from marginbook.sinks import materialize
 
 
@@ -41,6 +43,22 @@ def join_salted(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return join_hot_keys(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), count))
+    spread = salted(rows, F.pmod(_row_hash(rows.schema), count))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
     return join_hot_keys(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_hash(schema: StructType) -> Column:
+    """Spark hashes no maps or variants, so a row that holds any is hashed as text."""
+    columns = [quoted(name) for name in schema.names]
+    if _is_hashable(schema):
+        return F.xxhash64(*columns)
+    return F.xxhash64(F.struct(*columns).cast("string"))
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

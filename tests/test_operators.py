@@ -55,6 +55,22 @@ def test_a_salted_join_spreads_hot_keys_and_keeps_every_row(spark):
     assert len({row["task"] for row in found if row["name"] == "hot"}) > 2
 
 
+def test_a_salted_join_carries_columns_of_any_type_and_name(spark):
+    rows = spark.range(90).selectExpr(
+        "1 AS key",
+        "named_struct('row.id', id, 'tags', map('n', id)) AS `in.``quotes```",
+        "array(map('n', id)) AS maps",
+        "parse_json(STRING(id)) AS loose",
+    )
+    lookup = spark.sql("VALUES (1, 'hot') AS lookup(key, name)")
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_salted(rows, lookup, ["key"])
+        found = joined.selectExpr("maps[0].n", "INT(loose)", "spark_partition_id()").collect()
+    assert joined.dtypes == [*rows.dtypes, ("name", "string")]
+    assert sorted(row[:2] for row in found) == [(number, number) for number in range(90)]
+    assert len({task for *_, task in found}) > 2
+
+
 def test_top_rows_are_cut_before_a_group_meets(spark):
     top = top_rows(skewed_rows(spark), ["key"], [F.desc("time")], 2)
     assert values_of(top.where("key = 17"), "place", "time") == [(1, 599), (2, 598)]
