@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.functions.names import quoted
 from marginbook.llm.texts import text_bytes
 from marginbook.operators.ordering import SlicedGroups
 from marginbook.operators.skew import join_salted
@@ -64,7 +65,7 @@ def assign_shards(
     if shards < 1 or lanes < 1:
         raise ValueError("shards and lanes must be positive")
     names = dict.fromkeys(["doc_id", *keep])
-    kept = [f"`{name}`" for name in names if name.lower() not in PLACEMENT]
+    kept = [quoted(name) for name in names if name.lower() not in PLACEMENT]
     data = text_bytes("text")
     rows = materialize(
         docs.select(
@@ -88,7 +89,10 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, lanes: int = LANES) -> None:
-    """Write all columns as Parquet in new ``shard=N`` folders; each file is a run of slots."""
+    """Write all columns as Parquet in new ``shard=N`` folders; each file is a run of slots.
+
+    Further columns may have any name and type, maps and variants included.
+    """
     placed = assign_shards(docs, shards, docs.columns, lanes)
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
