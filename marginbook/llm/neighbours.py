@@ -8,7 +8,8 @@ something better, and it visits only their blocks.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.projections import Block, KdTree, Projection, chi_square_quantile
 from marginbook.operators.ordering import top_rows
+from marginbook.operators.skew import join_hot_keys
 from marginbook.sinks import materialize
 
 BLOCK_ROWS = 8192
@@ -27,12 +29,12 @@ SAMPLE_ROWS_PER_REGION = 16
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All usable vectors, stored with their ``region``, and the number of blocks of each region."""
+    """All usable vectors, stored with their ``region``."""
 
     rows: DataFrame
     projection: Projection
     regions: KdTree
-    blocks: list[int]
+    block_rows: int
 
     @classmethod
     def build(
@@ -67,7 +69,12 @@ class VectorIndex:
             return pa.array(regions.leaf_of(projection.of_vectors(_matrix(batch, projection))))
 
         rows = materialize(usable.withColumn("region", region_of("vector")))
-        return cls(rows, projection, regions, _parts_per_region(rows, len(regions), block_rows))
+        return cls(rows, projection, regions, block_rows)
+
+    @cached_property
+    def blocks(self) -> list[int]:
+        """The number of blocks of each region."""
+        return _parts_per_region(self.rows, len(self.regions), self.block_rows)
 
     def search(self, queries: DataFrame, count: int, confidence: float = 0.98) -> DataFrame:
         """The ``count`` largest inner products found for each of ``queries`` (vec_id, embedding).
@@ -79,6 +86,22 @@ class VectorIndex:
         """
         if count < 1 or not 0 < confidence < 1:
             raise ValueError("count must be positive and confidence between 0 and 1")
+        return self._contenders(count)._search(queries, count, confidence)
+
+    def _contenders(self, count: int) -> Self:
+        """The rows that can be among the best ``count`` of any query.
+
+        Equal vectors tie, and ties go to the smaller id. So a copy that follows ``count`` + 1
+        others always loses, even if one of them is the query, and needn't be compared.
+        """
+        digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in "ab"))
+        rows = self.rows.withColumn("digest", digest)
+        firsts = top_rows(rows.select("digest", "id"), ["digest"], ["id"], count + 1)
+        lasts = materialize(firsts.where(F.col("place") > count).selectExpr("digest", "id AS last"))
+        able = join_hot_keys(rows, lasts, ["digest"], "left").where("(id > last) IS NOT TRUE")
+        return replace(self, rows=able.select(self.rows.columns))
+
+    def _search(self, queries: DataFrame, count: int, confidence: float) -> DataFrame:
         projection, regions = self.projection, self.regions
         quantile = chi_square_quantile(projection.matrix.shape[1], confidence)
 

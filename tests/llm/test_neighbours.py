@@ -108,3 +108,17 @@ def test_the_sample_s_neighbours_are_nearly_all_those_of_sql(spark, sample_dir):
     hits = [(row, found[key]) for row, key in zip(exact, keys) if key in found]
     assert len(found) == len(exact) and len(hits) >= 0.95 * len(exact)
     assert all(hit["score"] == pytest.approx(row["score"], abs=1e-14) for row, hit in hits)
+
+
+def test_a_much_copied_vector_costs_few_comparisons_and_loses_no_neighbour(spark):
+    matrix = np.random.default_rng(5).integers(-99, 100, size=(900, 6)).astype(float)
+    matrix[::3] = 99
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    index = VectorIndex.build(vectors, block_rows=128)
+    assert (index.rows.count(), index._contenders(4).rows.count()) == (900, 605)
+    found = index.search(vectors.where("vec_id < 60"), 4, confidence=1 - 1e-9)
+    scores = matrix[:60] @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, kind="stable")[:, :4]
+    wanted = [(query, rank + 1, other) for (query, rank), other in np.ndenumerate(best)]
+    assert sorted(values_of(found, "query_id", "rank", "vec_id")) == wanted
