@@ -36,8 +36,10 @@ def closest_within_one_edit(queries: DataFrame, known: DataFrame) -> DataFrame:
         fields = [match, F.lit(distance).alias("distance"), candidates.alias("count")]
         return F.when(candidates > 0, F.struct(*fields))
 
+    # Spark takes the index to be as small as the known names, and would broadcast it. It has two
+    # rows for each of their letters.
     return (
-        probes.join(index, ["space", "key"], "left")
+        probes.join(index.hint("merge"), ["space", "key"], "left")
         .groupBy("name")
         .agg(F.coalesce(summary(is_equal, 0), summary(is_hit, 1)).alias("best"))
         .selectExpr("name", "best.match", "best.distance", "coalesce(best.count, 0) AS candidates")

@@ -56,8 +56,10 @@ def match_spellings(plan: DataFrame, directory: DataFrame) -> DataFrame:
 
     listed = with_article(directory).select("article").distinct()
     planned = with_article(plan).select("article").distinct()
+    # Both sides are shuffled by article already, so broadcasting one would save nothing.
+    marked = listed.withColumn("is_listed", F.lit(True)).hint("merge")
     # Spark would move an anti join below the distinct, and shuffle every plan row by its article.
-    looked_up = planned.join(listed.withColumn("is_listed", F.lit(True)), "article", "left")
+    looked_up = planned.join(marked, "article", "left")
     unlisted = looked_up.where("is_listed IS NULL")
     matches = closest_within_one_edit(spelled(unlisted), spelled(listed))
     return matches.withColumnsRenamed({"name": "article", "match": "matched_article"})

@@ -167,3 +167,9 @@ def test_an_incremental_update_meets_a_hot_day_as_one_row(spark, hot_plan, hot_e
     assert summary.count() == 20_001
     days = open_table(spark, f"{target}/days").read().where("article = 'hot'")
     assert sorted(row.row_count for row in days.collect()) == [1, 10_000]
+
+
+def test_spellings_are_matched_without_a_broadcast(spark, sample_dir):
+    matches = JOBS["article_spelling_matches"](spark, sample_dir)
+    assert matches.collect()
+    assert "Broadcast" not in physical_plan(matches)
