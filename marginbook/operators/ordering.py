@@ -107,5 +107,6 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("_total"))
     ranked = SlicedGroups.of(counts, keys, [value]).with_running_total("_through", F.col("count"))
     is_middle = F.expr("_total BETWEEN 2 * (_through - count) AND 2 * _through")
-    middles = join_hot_keys(ranked.rows, totals, keys).where(is_middle)
+    # Repeated keys compress so well that Spark would broadcast the totals of millions of groups.
+    middles = join_hot_keys(ranked.rows, totals.hint("merge"), keys).where(is_middle)
     return middles.groupBy(*keys).agg(F.avg(value).alias(value))

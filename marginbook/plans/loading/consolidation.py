@@ -17,7 +17,14 @@ from marginbook.operators.skew import join_hot_keys
 from marginbook.plans.history.renames import current_codes
 from marginbook.plans.quality.directory import match_spellings
 from marginbook.sinks import StoredTable, materialize, output_folder, scratch_scope
-from marginbook.sources import ARTICLE_RENAMES, PRODUCT_DIRECTORY, SALES_PLAN, read_table
+from marginbook.sizing import small_tasks
+from marginbook.sources import (
+    ARTICLE_RENAMES,
+    PRODUCT_DIRECTORY,
+    SALES_PLAN,
+    read_table,
+    table_bytes,
+)
 from marginbook.sources.schemas import DECIMAL_MEASURES, TEXT_MEASURES
 
 CATCH_ALL = "АССОРТИ-00/микс"
@@ -73,20 +80,15 @@ def product_days(plan: DataFrame, codes: DataFrame, catch_all: str = CATCH_ALL)
     ``disputed`` if a code other than ``catch_all`` had several versions. A measure that is blank or
     unreadable in all of them is null.
     """
-    versions = materialize(_versions(plan, codes))
-    counts = versions.where(F.col("mended_article") != catch_all).groupBy(CODE_DAY).count()
-    disputes = materialize(counts.where("count > 1").selectExpr(*CODE_DAY, "true AS disputed"))
-    agreed = join_hot_keys(versions, disputes, CODE_DAY, "left_anti")
-    settled = _settled(materialize(join_hot_keys(versions, disputes, CODE_DAY)))
-    return (
-        settled.unionByName(agreed.withColumn("disputed", F.lit(False)))
-        .groupBy(PRODUCT_DAY)
-        .agg(
-            F.sum("source_rows").alias("source_rows"),
-            F.bool_or("disputed").alias("disputed"),
-            *(_combined(name).cast("double").alias(name) for name in MEASURES),
-        )
+    rows = _with_repeats_marked(_coded_readings(plan, codes), PRODUCT_DAY)
+    # Most days have a single row, which needs no further shuffle.
+    single = rows.where("NOT is_repeated").select(
+        *PRODUCT_DAY,
+        F.lit(1).cast("long").alias("source_rows"),
+        F.lit(False).alias("disputed"),
+        *(_counted(name).cast("double").alias(name) for name in MEASURES),
     )
+    return _merged_days(rows.where("is_repeated"), catch_all).unionByName(single)
 
 
 def consolidate_plan(
@@ -118,22 +120,51 @@ def consolidate_plan(
 
 def plan_consolidation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return the plan as one row per product and day, under mended and current codes."""
-    return consolidate_plan(
-        read_table(spark, data_dir, SALES_PLAN),
-        read_table(spark, data_dir, PRODUCT_DIRECTORY),
-        read_table(spark, data_dir, ARTICLE_RENAMES),
-        f"{output_folder(spark, target)}/consolidated_plan",
-    )
+    with small_tasks(spark, table_bytes(spark, data_dir, SALES_PLAN)):
+        return consolidate_plan(
+            read_table(spark, data_dir, SALES_PLAN),
+            read_table(spark, data_dir, PRODUCT_DIRECTORY),
+            read_table(spark, data_dir, ARTICLE_RENAMES),
+            f"{output_folder(spark, target)}/consolidated_plan",
+        )
 
 
-def _versions(plan: DataFrame, codes: DataFrame) -> DataFrame:
-    """The distinct readings of each mended code and day, each with its ``source_rows``."""
+def _coded_readings(plan: DataFrame, codes: DataFrame) -> DataFrame:
+    """The measures of each usable row, with its day and its mended and current code."""
     usable = with_monthly_readings(dated_rows(plan.where("article != ''")), TEXT_MEASURES)
     filled = {name: F.when(has_digit(f"{name}_text"), F.col(name)) for name in TEXT_MEASURES}
     readings = usable.withColumns(filled).select("article", "plan_date", *MEASURES)
     own = {name: F.coalesce(name, "article") for name in ("mended_article", "current_article")}
     coded = join_hot_keys(readings, codes, ["article"], "left").withColumns(own)
-    return coded.groupBy(*CODE_DAY, *MEASURES).agg(F.count("*").alias("source_rows"))
+    return coded.select(*CODE_DAY, *MEASURES)
+
+
+def _with_repeats_marked(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Materialize rows with ``is_repeated``: whether another row has the same ``keys``.
+
+    The repeated keys grow with the plan and look small only while compressed, so they are shuffled.
+    """
+    repeated = rows.groupBy(keys).count().where("count > 1").hint("merge")
+    counted = join_hot_keys(rows, repeated, keys, "left")
+    return materialize(counted.withColumn("is_repeated", F.isnotnull("count")).drop("count"))
+
+
+def _merged_days(rows: DataFrame, catch_all: str) -> DataFrame:
+    """The `product_days` of `_coded_readings`, any number of which may share a day."""
+    distinct = rows.groupBy(*CODE_DAY, *MEASURES).agg(F.count("*").alias("source_rows"))
+    is_disputed = F.col("is_repeated") & (F.col("mended_article") != catch_all)
+    marked = _with_repeats_marked(materialize(distinct), CODE_DAY)
+    versions = marked.withColumn("disputed", is_disputed).drop("is_repeated")
+    return (
+        _settled(versions.where("disputed"))
+        .unionByName(versions.where("NOT disputed"))
+        .groupBy(PRODUCT_DAY)
+        .agg(
+            F.sum("source_rows").alias("source_rows"),
+            F.bool_or("disputed").alias("disputed"),
+            *(_combined(name).cast("double").alias(name) for name in MEASURES),
+        )
+    )
 
 
 def _settled(disputed: DataFrame) -> DataFrame:
@@ -152,5 +183,9 @@ def _settled(disputed: DataFrame) -> DataFrame:
     )
 
 
+def _counted(name: str) -> Column:
+    return F.when(F.col(name) > 0, F.col(name)) if name in RATES else F.col(name)
+
+
 def _combined(name: str) -> Column:
-    return F.avg(F.when(F.col(name) > 0, F.col(name))) if name in RATES else F.sum(name)
+    return F.avg(_counted(name)) if name in RATES else F.sum(name)

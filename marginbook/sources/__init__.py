@@ -1,6 +1,12 @@
 """Declared schemas and readers for the source tables and for uploaded spreadsheets."""
 
-from marginbook.sources.readers import SourceSchemaError, conform, read_table, stream_table
+from marginbook.sources.readers import (
+    SourceSchemaError,
+    conform,
+    read_table,
+    stream_table,
+    table_bytes,
+)
 from marginbook.sources.schemas import (
     ARTICLE_RENAMES,
     DIRECTORY_CHANGES,
@@ -23,4 +29,5 @@ __all__ = [
     "conform",
     "read_table",
     "stream_table",
+    "table_bytes",
 ]

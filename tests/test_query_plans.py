@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marginbook import DEFAULT_PERIOD, ReportPeriod
@@ -27,6 +28,8 @@ from tests.support import (
     plan_frame,
     plan_row,
     settings,
+    values_of,
+    write_tables,
 )
 
 # The jobs that store nothing and have no intermediate results, so that one plan shows all.
@@ -173,3 +176,23 @@ def test_spellings_are_matched_without_a_broadcast(spark, sample_dir):
     matches = JOBS["article_spelling_matches"](spark, sample_dir)
     assert matches.collect()
     assert "Broadcast" not in physical_plan(matches)
+
+
+def test_consolidation_broadcasts_nothing_that_has_a_row_per_day(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explaining_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining_write)
+    day = date(2025, 3, 1)
+    rows = [plan_row("A", day, stock_text=text, buyout_text="80") for text in ("1", "2", "2", "9")]
+    rows.append(plan_row("B", day, stock_text="0", buyout_text="0"))
+    days = JOBS["plan_consolidation"](spark, write_tables(tmp_path, sales_plan=rows))
+    assert values_of(days, "current_article", "source_rows", "disputed", "stock", "buyout") == [
+        ("A", 4, True, 2, 80),
+        ("B", 1, False, 0, None),
+    ]
+    # The slices' carried totals are fewer than the partitions, and have no packed key.
+    assert plans and not re.search("BroadcastExchange .*struct<[^>]*plan_date", "\n".join(plans))
