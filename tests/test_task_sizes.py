@@ -59,6 +59,8 @@ def one_file_per_task(monkeypatch):
     "job",
     [
         "plan_consolidation",
+        "stream_monthly_summary",
+        "stream_weekly_summary",
     ],
 )
 def test_a_bulky_plan_is_read_in_small_tasks(spark, bulky_dir, job):
@@ -75,3 +77,12 @@ def test_sizing_keeps_finer_settings_and_leaves_the_session_as_it_was(spark):
             assert (spark.conf.get(scan), spark.conf.get(partitions)) == ("512k", "1024")
             raise InterruptedError
         assert spark.conf.getAll == before
+
+
+def test_a_streamed_summary_keeps_its_state_outside_the_heap(spark, bulky_dir, target):
+    store = "spark.sql.streaming.stateStore.providerClass"
+    with settings(spark, {store: spark.conf.get(store)}):
+        spark.conf.unset(store)
+        JOBS["stream_monthly_summary"](spark, bulky_dir, target=target)
+    (first_batch,) = Path(target).glob("**/checkpoint/offsets/0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
