@@ -27,6 +27,7 @@ NEIGHBOUR_DAYS = 7
 HABIT_COST = 1.0
 DOUBT_COST = 0.5
 
+_ARTICLE_WEEK = ["article", "week_start"]
 _WEEK_KEY = ["article", "column_name", "week_start"]
 _UNIT = r"(?:₽|%|(?:руб|шт|проц)\.?)"
 _WHOLE = r"(?:[0-9]{1,12}|[0-9]{1,3}(?:\h[0-9]{3}){1,3})"
@@ -40,18 +41,16 @@ _OTHER_DIGITS = "０１２３４５６７８９٠١٢٣٤٥٦٧٨٩"
 
 def odd_cells(plan: DataFrame) -> DataFrame:
     """The typed cells that are neither plain nor blank, with the number of rows that hold each."""
-    odd = _cells(plan, "date_text").where(~F.col("cell_text").rlike(f"{_PLAIN}|{_BLANK}"))
+    cells = plan.unpivot(["article", "date_text"], CELLS, "column_name", "cell_text")
+    odd = cells.where(~F.col("cell_text").rlike(f"{_PLAIN}|{_BLANK}"))
     return odd.groupBy(CELL_KEY).agg(F.count("*").alias("row_count"))
 
 
 def plain_weeks(plan: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per wanted article, column and week: each weekday's mean plain cell, and the marks."""
     sizes = ", ".join(f"avg(size) FILTER (WHERE weekday = {weekday})" for weekday in range(7))
-    days = dated_rows(with_article(plan)).withColumns(
-        {"week_start": week_start("plan_date"), "weekday": F.weekday("plan_date")}
-    )
     return (
-        join_hot_keys(_cells(days, "week_start", "weekday"), wanted, _WEEK_KEY, "left_semi")
+        _wanted_cells(plan, wanted)
         .where(F.col("cell_text").rlike(_PLAIN))
         .withColumn("size", monthly_reading("cell_text").cast("double"))
         .groupBy(_WEEK_KEY)
@@ -63,8 +62,31 @@ def plain_weeks(plan: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _cells(rows: DataFrame, *kept: str) -> DataFrame:
-    return rows.unpivot(["article", *kept], CELLS, "column_name", "cell_text")
+def _wanted_cells(plan: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The cells of the wanted articles, columns and weeks, each with its ``weekday``.
+
+    A plan row meets the wanted columns of its week in one piece, with its cells as a single text.
+    Cell by cell, the shuffle would carry the keys eleven times. The wanted calendar weeks are few
+    enough to broadcast, so rows of other weeks aren't shuffled at all.
+    """
+    # A cell that holds the separator isn't plain, and stays so with another mark in its place.
+    texts = ", ".join(f"replace(coalesce({name}, ''), ';', '#')" for name in CELLS)
+    days = dated_rows(with_article(plan)).select(
+        "article",
+        week_start("plan_date").alias("week_start"),
+        F.weekday("plan_date").alias("weekday"),
+        F.expr(f"concat_ws(';', {texts}) AS cells"),
+    )
+    calendar = F.broadcast(wanted.select("week_start").distinct())
+    in_weeks = days.join(calendar, "week_start", "left_semi")
+    columns = wanted.groupBy(_ARTICLE_WEEK).agg(F.collect_set("column_name").alias("columns"))
+    position = F.array_position(F.lit(CELLS), F.col("column_name")).cast("int")
+    return (
+        join_hot_keys(in_weeks, columns.hint("merge"), _ARTICLE_WEEK)
+        .withColumn("column_name", F.explode("columns"))
+        .withColumn("cell_text", once_per_row(F.split_part("cells", F.lit(";"), position)))
+        .select(*_WEEK_KEY, "weekday", "cell_text")
+    )
 
 
 def _with_context(odd: DataFrame, plan: DataFrame) -> DataFrame:
@@ -78,9 +100,9 @@ def _with_context(odd: DataFrame, plan: DataFrame) -> DataFrame:
     weeks_around = F.array(*(F.date_add(week_start("plan_date"), days) for days in (-7, 0, 7)))
     dated = odd.withColumn("plan_date", parse_date("date_text"))
     around = dated.withColumn("week_start", F.explode(weeks_around))
-    weeks = plain_weeks(plan, materialize(around.select(_WEEK_KEY).distinct()))
+    weeks = plain_weeks(plan, around.select(_WEEK_KEY))
     return (
-        join_hot_keys(around, weeks, _WEEK_KEY, "left")
+        join_hot_keys(around, weeks.hint("merge"), _WEEK_KEY, "left")
         .select("*", F.posexplode_outer("sizes").alias("weekday", "size"))
         .groupBy(*CELL_KEY, "row_count")
         .agg(

@@ -196,3 +196,10 @@ def test_consolidation_broadcasts_nothing_that_has_a_row_per_day(spark, tmp_path
     ]
     # The slices' carried totals are fewer than the partitions, and have no packed key.
     assert plans and not re.search("BroadcastExchange .*struct<[^>]*plan_date", "\n".join(plans))
+
+
+def test_repairs_shuffle_plan_rows_rather_than_their_cells(spark, sample_dir):
+    with settings(spark, NO_BROADCASTS):
+        text = physical_plan(JOBS["number_repair_suggestions"](spark, sample_dir))
+    above_scan, _ = text.split("sales_plan.parquet")
+    assert "column_name" not in above_scan.rpartition("Exchange")[2]

@@ -61,6 +61,20 @@ def test_each_kind_of_slip_gets_its_repair(spark):
     } == {number: case[2:] for number, case in enumerate(REPAIRS)}
 
 
+def test_only_plain_cells_of_the_same_column_are_neighbours(spark):
+    days = days_from(date(2025, 6, 1), 3)
+    rows = [
+        plan_row("A", days[0], buyout_text="1;2;3", stock_text="40", unit_cost_text="7"),
+        plan_row("A", days[1], stock_text="#ЗНАЧ!", unit_cost_text="#ЗНАЧ!"),
+        plan_row("A", days[2], stock_text="9;00", stock_ff_text="500"),
+    ]
+    marks = suggest_repairs(plan_frame(spark, rows)).where("problem = 'no_number'")
+    assert values_of(marks, "column_name", "suggested_value") == [
+        ("stock_text", 40),
+        ("unit_cost_text", 7),
+    ]
+
+
 @pytest.mark.parametrize(
     ("corruption", "tolerance", "share"),
     [
