@@ -6,8 +6,10 @@ already stored for the same year and day are skipped.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from itertools import batched
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,13 @@ from marginbook.operators.grains import MONTH_KEY
 from marginbook.period import ReportPeriod
 from marginbook.plans.summaries import monthly, weekly
 from marginbook.sinks import PartitionedTable, output_folder
-from marginbook.sources import PRODUCT_DIRECTORY, REPORT_RUNS, SALES_PLAN, read_table
+from marginbook.sizing import small_tasks
+from marginbook.sources import PRODUCT_DIRECTORY, REPORT_RUNS, SALES_PLAN, read_table, table_bytes
 
 # The requests of a pass are part of its query. Further requests get further passes.
 RUNS_PER_PASS = 100
+# So many weekly summaries of a year take about as much memory as that year's plan rows.
+RUNS_PER_PLAN = 4
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +67,13 @@ def backfill(
     requests: DataFrame,
     summarize: Callable[[Sequence[Run]], DataFrame],
     redo: Collection[int] = (),
+    plan_bytes: int = 0,
 ) -> DataFrame:
-    """Store the requested runs that the table lacks, and those in ``redo``; return the table."""
+    """Store the requested runs that the table lacks, and those in ``redo``; return the table.
+
+    A task repeats its sums for every run of their year and sorts them by run to write them. So the
+    more runs share a year, and the more ``plan_bytes`` there are, the more tasks share the sums.
+    """
     stored = dict(run for each in table.versions.current() for run in each.details.get("runs", []))
     pending = [
         run
@@ -72,7 +82,9 @@ def backfill(
     ]
     for runs in batched(pending, RUNS_PER_PASS):
         done = [(run.run_id, run.request) for run in runs]
-        table.replace_partitions(summarize(runs), [run.run_id for run in runs], runs=done)
+        repeats = max(Counter(run.period.year for run in runs).values())
+        with small_tasks(table.spark, plan_bytes, ceil(repeats / RUNS_PER_PLAN)):
+            table.replace_partitions(summarize(runs), [run.run_id for run in runs], runs=done)
     if not table.exists():
         table.replace(summarize([]))
     return table.read()
@@ -111,6 +123,7 @@ def monthly_summary_backfill(
         read_table(spark, data_dir, REPORT_RUNS),
         lambda runs: monthly_runs(plan, directory, runs),
         redo,
+        table_bytes(spark, data_dir, SALES_PLAN),
     )
 
 
@@ -125,4 +138,5 @@ def weekly_summary_backfill(
         read_table(spark, data_dir, REPORT_RUNS),
         lambda runs: weekly_runs(plan, runs),
         redo,
+        table_bytes(spark, data_dir, SALES_PLAN),
     )

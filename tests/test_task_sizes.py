@@ -88,3 +88,13 @@ def test_a_streamed_summary_keeps_its_state_outside_the_heap(spark, bulky_dir, t
         JOBS["stream_monthly_summary"](spark, bulky_dir, target=target)
     (first_batch,) = Path(target).glob("**/checkpoint/offsets/0")
     assert "RocksDBStateStoreProvider" in first_batch.read_text()
+
+
+@pytest.mark.parametrize("job", ["weekly_summary_backfill", "monthly_summary_backfill"])
+def test_no_task_writes_much_more_than_one_runs_worth_of_rows(spark, bulky_dir, job):
+    with settings(spark, ONE_TASK | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        runs = JOBS[job](spark, bulky_dir)
+    tasks = runs.selectExpr("regexp_extract(input_file_name(), '/part-([0-9]+)') AS task")
+    written = [count for (count,) in values_of(tasks.groupBy("task").count(), "count")]
+    assert sum(written) == 12 * FILES * ROWS_PER_FILE
+    assert max(written) < 2 * FILES * ROWS_PER_FILE
