@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.dates import iso_year, parse_date
 from marginbook.functions.numbers import or_zero, with_monthly_readings
 from marginbook.sinks import PartitionedTable, output_folder
+from marginbook.sizing import small_tasks
 from marginbook.sources import SALES_PLAN, read_table
 from marginbook.sources.schemas import DECIMAL_MEASURES, TEXT_MEASURES
 
@@ -38,10 +39,12 @@ def load_typed_plan(
 ) -> DataFrame:
     """Store `typed_rows` by ``plan_year``: all of them, or only ``years`` while the others stay."""
     table = PartitionedTable(plan.sparkSession, root, "plan_year")
-    if years is None:
-        table.replace(typed_rows(plan))
-    else:
-        table.replace_partitions(typed_rows(plan), years)
+    # Each task sorts all that it has read by year before it writes.
+    with small_tasks(plan.sparkSession):
+        if years is None:
+            table.replace(typed_rows(plan))
+        else:
+            table.replace_partitions(typed_rows(plan), years)
     return table.read()
 
 

@@ -63,6 +63,7 @@ def one_file_per_task(monkeypatch):
         "stream_weekly_summary",
         "weekly_summary_incremental",
         "monthly_summary_incremental",
+        "plan_typed_load",
     ],
 )
 def test_a_bulky_plan_is_read_in_small_tasks(spark, bulky_dir, job):
